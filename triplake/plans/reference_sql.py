@@ -1,0 +1,33 @@
+"""Reference SQL for the named jobs, run by DuckDB over the source tables as views.
+
+Each ``sql/<name>.sql`` file states in plain SQL what the job of that name returns; tests compare
+the Spark job with it. A file may include the shared refine-repair-star definition by a line
+``-- include: trip_star``, which is replaced by ``sql/trip_star.sql`` (a list of CTEs).
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+_DIR = resources.files(__package__) / "sql"
+_SHARED = {"trip_star"}
+
+
+def _text(name: str) -> str:
+    return (_DIR / f"{name}.sql").read_text()
+
+
+def render(name: str) -> str:
+    out = []
+    for line in _text(name).splitlines():
+        if line.startswith("-- include: "):
+            out.append(_text(line.split(":", 1)[1].strip()).rstrip())
+        else:
+            out.append(line)
+    return "\n".join(out) + "\n"
+
+
+def reference_sql() -> dict[str, str]:
+    """SQL of every job that has one, by job name."""
+    names = sorted(p.name[:-4] for p in _DIR.iterdir() if p.name.endswith(".sql"))
+    return {n: render(n) for n in names if n not in _SHARED}

@@ -1,0 +1,25 @@
+"""Every job with reference SQL returns the same multiset of rows as DuckDB does over the tables."""
+
+import pytest
+
+from triplake.plans import jobs
+from triplake.plans.reference_sql import reference_sql
+
+from .frames import assert_same, duck, duck_rows, spark_rows
+
+SQL = reference_sql()
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_matches_reference_sql(spark, sf0001, name):
+    df = getattr(jobs, name)(spark, sf0001)
+    expected = duck_rows(duck(sf0001), SQL[name], df.columns)
+    assert_same(spark_rows(df), expected)
+
+
+@pytest.mark.parametrize("name", ["avg_monthly_total_amount", "avg_hourly_passengers", "build_star",
+                                  "refine_yellow_upsert", "amount_outliers", "land_from_control"])
+def test_matches_reference_sql_larger(spark, sf001, name):
+    df = getattr(jobs, name)(spark, sf001)
+    expected = duck_rows(duck(sf001), SQL[name], df.columns)
+    assert_same(spark_rows(df), expected)

@@ -26,6 +26,9 @@ from ..model import DIM_TRIP_TIME, DIM_VENDOR, FACT_TRIP, FLEETS, PERIOD_COLUMNS
 RAW, REFINED, TRUSTED = "raw", "refined", "trusted"
 LAYERS = (RAW, REFINED, TRUSTED)
 STAR_TABLES = {"dim_vendor": DIM_VENDOR, "dim_trip_time": DIM_TRIP_TIME, "fact_trip": FACT_TRIP}
+# Star tables stored hash-bucketed on the trip-time key, so the fact-to-time join of every report
+# reads both sides already co-partitioned and runs without a shuffle.
+BUCKETED = {"dim_trip_time": "trip_time_id", "fact_trip": "trip_time_id"}
 
 
 def _columns_ddl(schema: T.StructType) -> str:
@@ -35,10 +38,14 @@ def _columns_ddl(schema: T.StructType) -> str:
 class Lake:
     """A lake rooted at ``root`` whose tables live in catalog databases named ``<prefix>_<layer>``."""
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, prefix: str | None = None,
+                 buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix or f"lake_{uuid.uuid4().hex[:10]}"
+        # Bucket count of the star tables; it is fixed when they are created. By default it follows
+        # the session's shuffle partitions, which a cluster sizes to its data.
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     # -- names and locations -------------------------------------------------------------------
 
@@ -54,12 +61,14 @@ class Lake:
     # -- registration ----------------------------------------------------------------------------
 
     def _create(self, layer: str, table: str, schema: T.StructType, location: str,
-                partitioned: bool = False, comment: str | None = None) -> None:
+                partitioned: bool = False, comment: str | None = None, bucket_by: str | None = None) -> None:
         cols = schema
         if partitioned:
             cols = T.StructType(schema.fields + [T.StructField(c, T.IntegerType(), True)
                                                  for c in PERIOD_COLUMNS])
         parts = f" PARTITIONED BY ({', '.join(PERIOD_COLUMNS)})" if partitioned else ""
+        if bucket_by:
+            parts += f" CLUSTERED BY ({bucket_by}) INTO {self.buckets} BUCKETS"
         note = f" COMMENT '{comment}'" if comment else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} ({_columns_ddl(cols)}) "
@@ -82,7 +91,7 @@ class Lake:
                 self._create(REFINED, f.raw_table, f.refined_schema, self.location(REFINED, f.raw_table),
                              comment=f"{f.name} trips, one row per vendor and trip times")
         for table, schema in STAR_TABLES.items():
-            self._create(TRUSTED, table, schema, self.location(TRUSTED, table))
+            self._create(TRUSTED, table, schema, self.location(TRUSTED, table), bucket_by=BUCKETED.get(table))
         for f in fleets:
             self.recover(f)
 
@@ -135,7 +144,11 @@ class Lake:
     def _insert(self, layer: str, table: str, df: DataFrame, overwrite: bool) -> None:
         name = self.name(layer, table)
         target = self.spark.table(name).columns
-        df.select(*target).write.insertInto(name, overwrite=overwrite)
+        rows = df.select(*target)
+        if layer == TRUSTED and table in BUCKETED:
+            # One task per bucket, so each write adds one file per bucket, not one per task and bucket.
+            rows = rows.repartition(self.buckets, BUCKETED[table])
+        rows.write.insertInto(name, overwrite=overwrite)
         self.spark.catalog.refreshTable(name)
 
     def overwrite(self, layer: str, table: str, df: DataFrame) -> None:

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from ..model import DEFAULT_EXCLUDED, FLEETS, Fleet, fleet
 from ..sources.folder import SOURCE_FILE, SourceFolder, file_month, file_year, parse_source_file, \
     source_file_name
-from ..sources.lake import Lake
+from ..sources.lake import RAW, Lake
 
 log = logging.getLogger(__name__)
 
@@ -96,10 +96,10 @@ def land(source: SourceFolder, lake: Lake, periods: Sequence[tuple[Fleet, int, i
 def landed_counts(lake: Lake, plan: dict[str, list[tuple[int, int]]] | None = None) -> DataFrame:
     """Rows per (fleet, source year, source month) stored in raw, for the given periods or all."""
     frames = []
-    names = plan.keys() if plan is not None else [n for n, f in FLEETS.items() if lake.exists("raw", f.raw_table)]
+    names = plan.keys() if plan is not None else [n for n, f in FLEETS.items() if lake.stored(RAW, f.raw_table)]
     for name in names:
         f = fleet(name)
-        raw = lake.spark.read.parquet(lake.location("raw", f.raw_table))
+        raw = lake.spark.read.parquet(lake.location(RAW, f.raw_table))
         if plan is not None:
             wanted = F.lit(False)
             for y, m in plan[name]:

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -56,8 +57,17 @@ class Lake:
         return f"{self.root}/{layer}/{table}"
 
     def exists(self, layer: str, table: str) -> bool:
+        """The table is registered in the catalog."""
         return self.spark.catalog.tableExists(self.name(layer, table))
 
+    def stored(self, layer: str, table: str) -> bool:
+        """Data files of the table exist at its location, registered or not."""
+        try:
+            self.spark.read.parquet(self.location(layer, table)).schema
+            return True
+        except AnalysisException:
+            return False
+
     # -- registration ----------------------------------------------------------------------------
 
     def _create(self, layer: str, table: str, schema: T.StructType, location: str,

@@ -23,3 +23,18 @@ def test_matches_reference_sql_larger(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
     expected = duck_rows(duck(sf001), SQL[name], df.columns)
     assert_same(spark_rows(df), expected)
+
+
+ODD = ["refine_yellow", "refine_green", "repair_yellow", "repair_green", "build_star", "dim_vendor",
+       "dim_trip_time", "avg_monthly_total_amount", "avg_hourly_passengers", "hourly_passengers",
+       "monthly_total_amount", "out_of_sample_audit", "out_of_sample_complement", "star_integrity",
+       "fact_id_collisions", "duplicate_report", "reversal_pairs", "amount_outliers", "null_profile",
+       "out_of_period_by_file", "quarantine_out_of_period", "drift_cast_failures", "land_from_control",
+       "land_periods", "refine_yellow_upsert", "may_hourly_mean_passengers", "scan_declared_fhv"]
+
+
+@pytest.mark.parametrize("name", [n for n in ODD if n in SQL])
+def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+    df = getattr(jobs, name)(spark, odd)
+    expected = duck_rows(duck(odd), SQL[name], df.columns)
+    assert_same(spark_rows(df), expected)

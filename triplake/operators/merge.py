@@ -24,19 +24,28 @@ def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
     return kept.unionByName(updates.select(*stored.columns))
 
 
-def missing_copies(new: DataFrame, stored: DataFrame) -> DataFrame:
+COPY_CHUNK = 100_000
+
+
+def missing_copies(new: DataFrame, stored: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
     """Rows of ``new`` to append to ``stored`` so each distinct row then appears as many times as
     the larger of its two counts; rows compare over all columns with NULL equal to NULL.
 
     Both sides are first reduced to (distinct row, count), so the join compares each distinct row
-    once; the needed extra copies are then generated from the count.
+    once. The extra copies of a row are then generated in chunks of at most ``chunk`` rows, and the
+    chunks are spread over tasks before they expand, so a row repeated a billion times is written by
+    many tasks, not one.
     """
     cols = new.columns
     n = new.groupBy(*cols).agg(F.count(F.lit(1)).alias("_new"))
     s = stored.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_old"))
     s = s.select(*[F.col(c).alias(f"_s_{c}") for c in cols], "_old")
     cond = [n[c].eqNullSafe(s[f"_s_{c}"]) for c in cols]
-    joined = n.join(s, cond, "left").withColumn("_extra", F.col("_new") - F.coalesce("_old", F.lit(0)))
-    return (joined.where(F.col("_extra") > 0)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_extra").cast("int"))))
-            .select(*cols))
+    extra = (n.join(s, cond, "left")
+             .select(*cols, (F.col("_new") - F.coalesce("_old", F.lit(0))).alias("_extra"))
+             .where(F.col("_extra") > 0))
+    chunks = extra.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0), ((F.col("_extra") - 1) / chunk).cast("long"))))
+    spread = chunks.repartition(*cols, "_chunk")
+    size = F.least(F.lit(chunk).cast("long"), F.col("_extra") - F.col("_chunk") * chunk)
+    return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size))).select(*cols)

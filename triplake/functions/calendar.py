@@ -16,7 +16,8 @@ def calendar_parts(prefix: str, ts: str) -> dict[str, Column]:
 
 
 def _ts(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    # From text, so no session or Python time zone can shift the bound.
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def within(ts: str | Column, period: Period) -> Column:

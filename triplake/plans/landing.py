@@ -61,10 +61,16 @@ class Landing:
     missing: list[tuple[str, int, int]] = field(default_factory=list)
 
 
+def available_periods(source: SourceFolder, f: Fleet) -> set[tuple[int, int]]:
+    """(year, month) of every monthly file of fleet ``f`` present in the source folder."""
+    return {(p[1], p[2]) for p in map(parse_source_file, source.files(f.source_table)) if p}
+
+
 def land(source: SourceFolder, lake: Lake, periods: Sequence[tuple[Fleet, int, int]],
-         on_missing: str = "fail") -> Landing:
+         on_missing: str = "fail", available: dict[str, set[tuple[int, int]]] | None = None) -> Landing:
     """Land the given periods; a period without a file fails the run (``on_missing="fail"``,
-    before any write) or is reported and skipped (``"skip"``)."""
+    before any write) or is reported and skipped (``"skip"``). ``available`` may pass the periods
+    already known to have files, by fleet name."""
     by_fleet: dict[str, list[tuple[int, int]]] = {}
     for f, y, m in periods:
         by_fleet.setdefault(f.name, []).append((y, m))
@@ -72,7 +78,9 @@ def land(source: SourceFolder, lake: Lake, periods: Sequence[tuple[Fleet, int, i
     plan = {}
     for name, wanted in by_fleet.items():
         f = fleet(name)
-        present = {(p[1], p[2]) for p in map(parse_source_file, source.files(f.source_table)) if p}
+        present = (available or {}).get(name)
+        if present is None:
+            present = available_periods(source, f)
         absent = [(name, y, m) for y, m in wanted if (y, m) not in present]
         missing += absent
         keep = sorted({(y, m) for y, m in wanted if (y, m) in present})
@@ -125,12 +133,9 @@ def land_available(source: SourceFolder, lake: Lake, fleets: Sequence[Fleet],
                    exclude: Iterable[tuple[int, int]] = DEFAULT_EXCLUDED) -> DataFrame:
     """Land every period that has a source file, except excluded ones."""
     excluded = set(exclude)
-    periods = []
-    for f in fleets:
-        for p in filter(None, map(parse_source_file, source.files(f.source_table))):
-            if (p[1], p[2]) not in excluded:
-                periods.append((f, p[1], p[2]))
-    return land(source, lake, periods).landed
+    available = {f.name: available_periods(source, f) for f in fleets}
+    periods = [(f, y, m) for f in fleets for y, m in sorted(available[f.name]) if (y, m) not in excluded]
+    return land(source, lake, periods, available=available).landed
 
 
 # -- control table ------------------------------------------------------------------------------

@@ -17,16 +17,22 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; set to a new local folder only in local mode."""
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
+    if base:
+        return base.rstrip("/")
+    try:
         sc = spark.sparkContext
-        base = sc.getCheckpointDir()
-        if not base:
-            if not sc.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-            base = tempfile.mkdtemp(prefix="triplake-")
-            sc.setCheckpointDir(base)
-            spark.conf.set("spark.checkpoint.dir", base)
-    return base.rstrip("/")
+    except Exception:
+        sc = None
+    if sc is not None and sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+    if not master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    base = tempfile.mkdtemp(prefix="triplake-")
+    if sc is not None:
+        sc.setCheckpointDir(base)
+    spark.conf.set("spark.checkpoint.dir", base)
+    return base
 
 
 def work_dir(spark: SparkSession, name: str = "run") -> str:

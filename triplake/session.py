@@ -38,3 +38,26 @@ def shared_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str = "run") -> str:
     """A new, unique folder under the shared checkpoint folder for one job run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cluster_conf(input_bytes: int, partition_bytes: int = 256 * 1024 ** 2, min_partitions: int = 200) -> dict:
+    """Session settings sized for reading ``input_bytes`` of Parquet on a cluster.
+
+    Shuffle partitions are sized so each holds about ``partition_bytes`` before adaptive execution
+    coalesces small ones; adaptive execution also splits skewed join partitions and turns joins
+    whose measured side is small into broadcasts. Bucketed star tables take the shuffle partition
+    count of the session they are created in. Streams keep their key state in RocksDB, on local
+    disk of each executor, instead of executor memory.
+    """
+    partitions = max(min_partitions, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.sources.bucketing.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }

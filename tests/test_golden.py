@@ -123,3 +123,12 @@ def test_derived_star_equals_stored_star(spark, lake, scratch):
     for a, b in ((derived.fact, stored.fact), (derived.dim_vendor, stored.dim_vendor),
                  (derived.dim_trip_time, stored.dim_trip_time)):
         assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+
+
+def test_empty_period_gives_one_null_row(lake):
+    from triplake.model import Period
+
+    star = pipeline.stored_star(lake)
+    rows = reports.avg_monthly_revenue(star, "yellow_taxi", Period.months(2030, 1, 5)).collect()
+    assert rows == [(None,)]
+    assert reports.hourly_passenger_totals(star, Period.months(2030, 1, 5)).collect() == []

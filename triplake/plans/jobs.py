@@ -196,10 +196,9 @@ def quarantine_out_of_period(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = new_lake(spark)
     lake.register((YELLOW,))
     screened = quality.screen_periods(src.scan(YELLOW.source_table), YELLOW.pickup, YELLOW.dropoff)
-    quarantine = lake.location(RAW, "yellow_taxi_quarantine")
-    screened.where(F.col("reason").isNotNull()).write.parquet(quarantine)
+    lake.save(RAW, "yellow_taxi_quarantine", screened.where(F.col("reason").isNotNull()))
     pipeline.refine(lake, YELLOW, raw=screened.where(F.col("reason").isNull()))
-    return spark.read.parquet(quarantine)
+    return lake.table(RAW, "yellow_taxi_quarantine")
 
 
 # -- star -------------------------------------------------------------------------------------------

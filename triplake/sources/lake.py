@@ -161,6 +161,12 @@ class Lake:
         rows.write.insertInto(name, overwrite=overwrite)
         self.spark.catalog.refreshTable(name)
 
+    def save(self, layer: str, table: str, df: DataFrame) -> None:
+        """Store ``df`` as a new external table at the lake location, replacing one of that name."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}_{layer}")
+        (df.write.mode("overwrite").option("path", self.location(layer, table)).format("parquet")
+         .saveAsTable(self.name(layer, table)))
+
     def overwrite(self, layer: str, table: str, df: DataFrame) -> None:
         """Replace all rows of a table with ``df`` (matched to the table's columns by name)."""
         self._insert(layer, table, df, overwrite=True)

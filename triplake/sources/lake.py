@@ -155,9 +155,10 @@ class Lake:
         name = self.name(layer, table)
         target = self.spark.table(name).columns
         rows = df.select(*target)
-        if layer == TRUSTED and table in BUCKETED:
+        buckets = self._buckets(name)
+        if buckets:
             # One task per bucket, so each write adds one file per bucket, not one per task and bucket.
-            rows = rows.repartition(self.buckets, BUCKETED[table])
+            rows = rows.repartition(buckets, *self._bucket_columns(name))
         rows.write.insertInto(name, overwrite=overwrite)
         self.spark.catalog.refreshTable(name)
 
@@ -167,6 +168,19 @@ class Lake:
         (df.write.mode("overwrite").option("path", self.location(layer, table)).format("parquet")
          .saveAsTable(self.name(layer, table)))
 
+    def _describe(self, name: str) -> dict:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+        return {r.col_name: r.data_type for r in rows}
+
+    def _buckets(self, name: str) -> int | None:
+        """The bucket count the table was created with, or None when it is not bucketed."""
+        n = self._describe(name).get("Num Buckets")
+        return int(n) if n and int(n) > 0 else None
+
+    def _bucket_columns(self, name: str) -> list[str]:
+        cols = self._describe(name).get("Bucket Columns", "")
+        return [c.strip(" `") for c in cols.strip("[]").split(",") if c.strip(" `")]
+
     def overwrite(self, layer: str, table: str, df: DataFrame) -> None:
         """Replace all rows of a table with ``df`` (matched to the table's columns by name)."""
         self._insert(layer, table, df, overwrite=True)

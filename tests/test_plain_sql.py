@@ -1,17 +1,17 @@
-"""Every job with reference SQL returns the same multiset of rows as DuckDB does over the tables."""
+"""Every job with plain SQL returns the same multiset of rows as DuckDB does over the tables."""
 
 import pytest
 
 from triplake.plans import jobs
-from triplake.plans.reference_sql import reference_sql
+from triplake.plans.plain_sql import plain_sql
 
 from .frames import assert_same, duck, duck_rows, spark_rows
 
-SQL = reference_sql()
+SQL = plain_sql()
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, sf0001, name):
+def test_matches_plain_sql(spark, sf0001, name):
     df = getattr(jobs, name)(spark, sf0001)
     expected = duck_rows(duck(sf0001), SQL[name], df.columns)
     assert_same(spark_rows(df), expected)
@@ -19,7 +19,7 @@ def test_matches_reference_sql(spark, sf0001, name):
 
 @pytest.mark.parametrize("name", ["avg_monthly_total_amount", "avg_hourly_passengers", "build_star",
                                   "refine_yellow_upsert", "amount_outliers", "land_from_control"])
-def test_matches_reference_sql_larger(spark, sf001, name):
+def test_matches_plain_sql_larger(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
     expected = duck_rows(duck(sf001), SQL[name], df.columns)
     assert_same(spark_rows(df), expected)
@@ -35,7 +35,7 @@ ODD = ["refine_yellow", "refine_green", "repair_yellow", "repair_green", "build_
 
 
 @pytest.mark.parametrize("name", [n for n in ODD if n in SQL])
-def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+def test_matches_plain_sql_on_odd_rows(spark, odd, name):
     df = getattr(jobs, name)(spark, odd)
     expected = duck_rows(duck(odd), SQL[name], df.columns)
     assert_same(spark_rows(df), expected)

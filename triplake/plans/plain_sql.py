@@ -1,4 +1,4 @@
-"""Reference SQL for the named jobs, run by DuckDB over the source tables as views.
+"""Plain SQL stating what each named job returns, run by DuckDB over the source tables as views.
 
 Each ``sql/<name>.sql`` file states in plain SQL what the job of that name returns; tests compare
 the Spark job with it. A file may include the shared refine-repair-star definition by a line
@@ -27,7 +27,7 @@ def render(name: str) -> str:
     return "\n".join(out) + "\n"
 
 
-def reference_sql() -> dict[str, str]:
+def plain_sql() -> dict[str, str]:
     """SQL of every job that has one, by job name."""
     names = sorted(p.name[:-4] for p in _DIR.iterdir() if p.name.endswith(".sql"))
     return {n: render(n) for n in names if n not in _SHARED}

@@ -181,10 +181,14 @@ def refine_yellow_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     src = source(spark, source_dir)
     lake = new_lake(spark)
     landing.land_available(src, lake, (YELLOW,))
-    schema = spark.read.parquet(lake.location(RAW, YELLOW.raw_table)).schema
+    landed = spark.read.parquet(lake.location(RAW, YELLOW.raw_table))
+    # About one source month per micro-batch, from the file listing of the landed month folders.
+    files = landed.inputFiles()
+    months = len({f.rsplit("/", 1)[0] for f in files}) or 1
+    per_batch = max(1, -(-len(files) // months))
     sink = f"{lake.root}/stream/refined_yellow"
-    query = start_refine_stream(spark, YELLOW, lake.location(RAW, YELLOW.raw_table), schema, sink,
-                                f"{lake.root}/stream/_checkpoint")
+    query = start_refine_stream(spark, YELLOW, lake.location(RAW, YELLOW.raw_table), landed.schema, sink,
+                                f"{lake.root}/stream/_checkpoint", max_files_per_trigger=per_batch)
     query.awaitTermination()
     return spark.read.parquet(sink).select(*YELLOW.refined_columns)
 

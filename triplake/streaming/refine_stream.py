@@ -17,7 +17,7 @@ from ..model import Fleet
 
 
 def refined_stream(spark: SparkSession, fleet: Fleet, source: str, schema: T.StructType,
-                   max_files_per_trigger: int = 1) -> DataFrame:
+                   max_files_per_trigger: int = 1000) -> DataFrame:
     """A streaming DataFrame of refined rows of ``fleet``: each (vendor, pickup, dropoff) key the
     first time it is seen. ``schema`` is the declared schema of the files arriving under ``source``
     (plus any partition columns of its folder layout)."""
@@ -29,7 +29,7 @@ def refined_stream(spark: SparkSession, fleet: Fleet, source: str, schema: T.Str
 
 def start_refine_stream(spark: SparkSession, fleet: Fleet, source: str, schema: T.StructType,
                         sink: str, checkpoint: str, available_now: bool = True,
-                        max_files_per_trigger: int = 1) -> StreamingQuery:
+                        max_files_per_trigger: int = 1000) -> StreamingQuery:
     """Start refining ``source`` into Parquet files at ``sink``, appending each key once.
 
     With ``available_now`` the query processes every file present at start in several batches and

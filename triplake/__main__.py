@@ -1,4 +1,4 @@
-"""Run a named job: ``spark-submit -m triplake <job> <source_dir> [--out <path>]``.
+"""Run a named job: ``python -m triplake <job> <source_dir> [--out <path>]``.
 
 Without ``--out`` the result is printed; with it, the result is written as Parquet to ``<path>``.
 ``python -m triplake --list`` names the jobs.

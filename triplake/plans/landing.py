@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..model import DEFAULT_EXCLUDED, FLEETS, Fleet, fleet
-from ..sources.folder import SOURCE_FILE, SourceFolder, file_month, file_year, parse_source_file, \
-    source_file_name
+from ..sources.folder import SourceFolder, file_month, file_year, parse_source_file, source_file_name
 from ..sources.lake import RAW, Lake
 
 log = logging.getLogger(__name__)
@@ -94,8 +93,7 @@ def land(source: SourceFolder, lake: Lake, periods: Sequence[tuple[Fleet, int, i
     for name, keep in plan.items():
         f = fleet(name)
         files = [source_file_name(f, y, m) for y, m in keep]
-        rows = (source.scan_declared(f.source_table, f.raw_schema)
-                .where(F.col(SOURCE_FILE).isin(files))
+        rows = (source.scan_files(f.source_table, f.raw_schema, files)
                 .withColumns({"source_year": file_year(), "source_month": file_month()}))
         lake.write_periods(f, rows)
     return Landing(landed=landed_counts(lake, plan), missing=missing)

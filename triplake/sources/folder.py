@@ -77,11 +77,27 @@ class SourceFolder:
         df = self.spark.read.schema(declared).parquet(self.path(table))
         return df.withColumn(SOURCE_FILE, F.col("_metadata.file_name"))
 
+    def scan_files(self, table: str, declared: T.StructType, names: list[str]) -> DataFrame:
+        """Rows of the given monthly files of ``table`` under a declared schema, with ``source_file``.
+
+        A folder of files is read from exactly those files' paths; a dataset with a ``source_file``
+        column is filtered on it, which the Parquet reader checks against row-group statistics.
+        """
+        if self._has_source_column(table):
+            return self.scan_declared(table, declared).where(F.col(SOURCE_FILE).isin(list(names)))
+        paths = [f"{self.path(table)}/{n}" for n in names]
+        return (self.spark.read.schema(declared).parquet(*paths)
+                .withColumn(SOURCE_FILE, F.col("_metadata.file_name")))
+
     def files(self, table: str) -> list[str]:
-        """Distinct monthly file names present for ``table``.
+        """Distinct monthly file names present for ``table``, at most one entry per file.
 
-        This reads only the ``source_file`` column (or file metadata) and returns at most one entry
-        per monthly file, so the list is bounded by the number of files, not rows.
+        For a folder of monthly files this is the reader's file listing, with no data read. For a
+        dataset with a ``source_file`` column it is a distinct over that one column, combined per
+        task before the shuffle.
         """
-        rows = self.scan(table).select(SOURCE_FILE).distinct().collect()
+        df = self.spark.read.parquet(self.path(table))
+        if SOURCE_FILE not in df.columns:
+            return sorted({f.rstrip("/").rsplit("/", 1)[-1] for f in df.inputFiles()})
+        rows = df.select(SOURCE_FILE).distinct().collect()
         return sorted(r[0] for r in rows if r[0] is not None)

@@ -141,3 +141,13 @@ def test_control_table_decisions(spark, scratch):
     decision = landing.read_control(control)
     assert sorted(tuple(r) for r in decision.selected.collect()) == [("yellow", 2023, 2)]
     assert decision.rejected.count() == 2
+
+
+def test_control_landing_reports_missing_and_rejected(spark, sf0001, scratch):
+    src = SourceFolder(spark, sf0001)
+    control = spark.read.parquet(src.path("ingest_control"))
+    result = landing.land_from_control(src, Lake(spark, f"{scratch}/lake"), control)
+    assert result.missing == [("yellow", 2024, 1)]
+    assert sorted((r.car_type, r.month) for r in result.rejected.collect()) == [("limousine", 3), ("yellow", 13)]
+    landed = {(r.car_type, r.source_year, r.source_month) for r in result.landed.collect()}
+    assert ("fhv", 2023, 1) in landed and ("yellow", 2023, 1) not in landed and ("green", 2023, 2) not in landed

@@ -58,6 +58,7 @@ class Landing:
 
     landed: DataFrame
     missing: list[tuple[str, int, int]] = field(default_factory=list)
+    rejected: DataFrame | None = None
 
 
 def available_periods(source: SourceFolder, f: Fleet) -> set[tuple[int, int]]:
@@ -173,7 +174,10 @@ def land_from_control(source: SourceFolder, lake: Lake, control: DataFrame) -> L
     list of periods to land.
     """
     decision = read_control(control)
-    for r in decision.rejected.collect():
-        log.warning("rejected control row %s", r.asDict())
+    rejected = decision.rejected.count()
+    if rejected:
+        log.warning("%d control rows rejected (unknown fleet or month outside 1-12)", rejected)
     periods = [(fleet(r.car_type), int(r.year), int(r.month)) for r in decision.selected.collect()]
-    return land(source, lake, sorted(periods, key=lambda p: (p[0].name, p[1], p[2])), on_missing="skip")
+    result = land(source, lake, sorted(periods, key=lambda p: (p[0].name, p[1], p[2])), on_missing="skip")
+    result.rejected = decision.rejected
+    return result

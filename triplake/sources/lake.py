@@ -118,12 +118,9 @@ class Lake:
         name = self.name(RAW, fleet.raw_table)
         if not self.spark.catalog.tableExists(name):
             return
-        if any(c.isPartition for c in self.spark.catalog.listColumns(name)):
-            try:
-                self.spark.catalog.recoverPartitions(name)
-            except Exception as e:
-                if "does not exist" not in str(e):
-                    raise
+        partitioned = any(c.isPartition for c in self.spark.catalog.listColumns(name))
+        if partitioned and self.stored(RAW, fleet.raw_table):
+            self.spark.catalog.recoverPartitions(name)
         self.spark.catalog.refreshTable(name)
 
     # -- reads -----------------------------------------------------------------------------------

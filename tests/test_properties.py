@@ -91,3 +91,21 @@ def test_missing_copies_spreads_large_counts_in_chunks(spark):
     out = missing_copies(new, stored, chunk=4)
     assert out.count() == 22
     assert out.distinct().count() == 1
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(-5, 30).map(lambda x: x / 2)), min_size=1, max_size=60),
+       st.sampled_from([10, 50, 10000]))
+def test_exact_fences_match_brute_force(spark, rows, accuracy):
+    import math
+
+    from triplake.operators.outliers import exact_fences
+
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r.g: (r.q1, r.q3) for r in exact_fences(df, ["g"], "x", accuracy).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        v = sorted(x for k, x in rows if k == g)
+        n = len(v)
+        want[g] = (v[math.ceil(0.25 * n) - 1], v[math.ceil(0.75 * n) - 1])
+    assert got == want

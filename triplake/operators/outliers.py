@@ -1,10 +1,9 @@
 """Quartiles and interquartile fences of amounts per group.
 
-Exact fences avoid sorting a group's rows in one task: amounts are first counted per distinct value
-(a partial aggregate, so a group holding a third of all rows collapses map-side to its distinct
-values), a running count over those distinct values per group finds the values at the wanted ranks,
-and the per-group fences join back to the rows. The window then holds one row per distinct amount
-of a group, which money values in cents keep small, not one row per trip.
+Exact fences never sort a group's rows in one task: amounts are counted per distinct value (a
+partial aggregate, so a group holding a third of all rows collapses map-side), an approximate sketch
+narrows each quartile to a small band of values, and only the distinct values inside that band are
+ranked. The per-group fences then join back to the rows.
 """
 
 from __future__ import annotations
@@ -37,23 +36,51 @@ def approx_quartiles(df: DataFrame, by: Sequence[str], value: str, accuracy: int
     return out.withColumns(_fences(F.col("q1"), F.col("q3")))
 
 
-def exact_fences(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+def exact_fences(df: DataFrame, by: Sequence[str], value: str, accuracy: int = 10000) -> DataFrame:
     """Exact q1 and q3 per group and their fences.
 
     Over the ``n`` non-NULL values of a group, repeats included, q1 and q3 are the values at
     ascending ranks ``ceil(0.25 n)`` and ``ceil(0.75 n)`` counted from 1.
+
+    No task sees a whole group: values are counted per distinct value (combined before the shuffle),
+    an approximate sketch brackets each quartile between values whose ranks lie ``2n/accuracy``
+    below and above it (the sketch's rank error is at most ``n/accuracy``), the values below each
+    bracket are only counted, and the running count that pins the exact rank runs over the distinct
+    values inside the brackets alone. The source is scanned twice, for the counts and the sketch.
     """
     v = F.col(value)
-    counts = df.where(v.isNotNull()).groupBy(*by, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    rows = df.where(v.isNotNull()).select(*by, v.alias("_v"))
+    counts = rows.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    eps = 2.0 / accuracy
+    probes = [max(0.0, 0.25 - eps), min(1.0, 0.25 + eps), max(0.0, 0.75 - eps), min(1.0, 0.75 + eps)]
+    sketch = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"),
+                                   F.percentile_approx("_v", probes, accuracy).alias("_b"))
+    sketch = sketch.select(*by, F.ceil(F.col("_n") * 0.25).alias("_k1"), F.ceil(F.col("_n") * 0.75).alias("_k3"),
+                           *[F.col("_b")[i].alias(n) for i, n in enumerate(("_lo1", "_hi1", "_lo3", "_hi3"))])
+    placed = counts.join(sketch, list(by), "inner").withColumns({
+        "_in1": F.col("_v").between(F.col("_lo1"), F.col("_hi1")),
+        "_in3": F.col("_v").between(F.col("_lo3"), F.col("_hi3")),
+    })
+    # Grouped with the rank targets too, so both uses of the sketch read the same columns and
+    # Spark computes its shuffle once.
+    keys = [*by, "_k1", "_k3"]
+    below = placed.groupBy(*keys).agg(
+        F.sum(F.when(F.col("_v") < F.col("_lo1"), F.col("_c")).otherwise(0)).alias("_below1"),
+        F.sum(F.when(F.col("_v") < F.col("_lo3"), F.col("_c")).otherwise(0)).alias("_below3"))
+    candidates = placed.where(F.col("_in1") | F.col("_in3")).join(below, keys, "inner")
     w = Window.partitionBy(*by).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = counts.withColumns({"_upto": F.sum("_c").over(w),
-                                  "_n": F.sum("_c").over(Window.partitionBy(*by))})
-    rank1 = F.ceil(F.col("_n") * 0.25)
-    rank3 = F.ceil(F.col("_n") * 0.75)
-    quart = running.groupBy(*by).agg(
-        F.min(F.when(F.col("_upto") >= rank1, F.col("_v"))).alias("q1"),
-        F.min(F.when(F.col("_upto") >= rank3, F.col("_v"))).alias("q3"))
-    return quart.withColumns(_fences(F.col("q1"), F.col("q3")))
+    ranked = candidates.withColumns({
+        "_upto1": F.col("_below1") + F.sum(F.when(F.col("_in1"), F.col("_c")).otherwise(0)).over(w),
+        "_upto3": F.col("_below3") + F.sum(F.when(F.col("_in3"), F.col("_c")).otherwise(0)).over(w),
+    })
+    quart = ranked.groupBy(*by).agg(
+        F.min(F.when(F.col("_in1") & (F.col("_upto1") >= F.col("_k1")), F.col("_v"))).alias("q1"),
+        F.min(F.when(F.col("_in3") & (F.col("_upto3") >= F.col("_k3")), F.col("_v"))).alias("q3"))
+    missing = F.col("q1").isNull() | F.col("q3").isNull()
+    checked = quart.withColumn(
+        "q1", F.when(missing, F.raise_error(F.lit("quartile outside its sketch bracket")).cast("double"))
+        .otherwise(F.col("q1")))
+    return checked.withColumns(_fences(F.col("q1"), F.col("q3")))
 
 
 def outside_fences(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:

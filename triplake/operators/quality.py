@@ -183,3 +183,42 @@ def schema_drift_frame(spark: SparkSession, tables: Sequence[tuple[str, T.Struct
     """
     rows = [(name, *r) for name, stored, declared in tables for r in schema_drift(stored, declared)]
     return spark.createDataFrame(rows, SCHEMA_DRIFT)
+
+
+def normalised_code(col: str | Column) -> Column:
+    """A base or licence code with surrounding white space removed and letters upper-cased."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
+
+
+def base_activity(df: DataFrame, base: str, affiliated: str, shared_flag: str) -> DataFrame:
+    """Trips per normalised dispatching base and source file, with shared rides and affiliation.
+
+    ``affiliation_missing`` counts trips without an affiliated base; ``affiliation_differs`` those
+    whose normalised affiliated base is another base. One grouped aggregation, combined per task
+    before the shuffle, so a base holding a large share of all trips costs no single task more.
+    """
+    b = normalised_code(base)
+    a = normalised_code(affiliated)
+    return (df.groupBy(b.alias("base"), SOURCE_FILE)
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.count_if(F.col(shared_flag) == 1).cast("bigint").alias("shared_rides"),
+                 F.count_if(F.col(affiliated).isNull()).cast("bigint").alias("affiliation_missing"),
+                 F.count_if(a != b).cast("bigint").alias("affiliation_differs")))
+
+
+def duration_drift(df: DataFrame, by: Sequence[str], start: str, end: str, recorded: str,
+                   tolerance_seconds: int = 0) -> DataFrame:
+    """Trips per group whose recorded duration differs from ``end - start`` by more than the tolerance.
+
+    Durations are whole seconds between the zone-less timestamps. Trips missing a time or the
+    recorded duration are counted apart.
+    """
+    seconds = F.timestamp_diff("SECOND", F.col(start), F.col(end))
+    gap = F.abs(F.col(recorded) - seconds)
+    unknown = F.col(recorded).isNull() | F.col(start).isNull() | F.col(end).isNull()
+    return (df.groupBy(*by)
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.count_if(unknown).cast("bigint").alias("unknown"),
+                 F.count_if(~unknown & (gap > tolerance_seconds)).cast("bigint").alias("differs"),
+                 F.max(F.when(~unknown, gap)).alias("max_gap_seconds")))

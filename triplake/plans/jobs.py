@@ -387,3 +387,17 @@ def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = [(t, spark.read.parquet(src.path(t)).schema, f.raw_schema) for t, f in TRIP_TABLES]
     return quality.schema_drift_frame(spark, tables)
 
+
+
+def fhv_base_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For-hire trips per normalised dispatching base and source file, with affiliation checks."""
+    trips = source(spark, source_dir).scan(FHV.source_table)
+    return quality.base_activity(trips, "dispatching_base_num", "Affiliated_base_number", "SR_Flag")
+
+
+def fhvhv_trip_time_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """High-volume trips per licensee and source file whose recorded trip_time differs from the
+    seconds between pickup and dropoff."""
+    trips = source(spark, source_dir).scan(FHVHV.source_table)
+    return quality.duration_drift(trips, ["hvfhs_license_num", SOURCE_FILE], FHVHV.pickup, FHVHV.dropoff,
+                                  "trip_time")

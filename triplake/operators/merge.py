@@ -31,21 +31,22 @@ def missing_copies(new: DataFrame, stored: DataFrame, chunk: int = COPY_CHUNK) -
     """Rows of ``new`` to append to ``stored`` so each distinct row then appears as many times as
     the larger of its two counts; rows compare over all columns with NULL equal to NULL.
 
-    Both sides are first reduced to (distinct row, count), so the join compares each distinct row
-    once. The extra copies of a row are then generated in chunks of at most ``chunk`` rows, and the
-    chunks are spread over tasks before they expand, so a row repeated a billion times is written by
-    many tasks, not one.
+    Both sides are stacked and counted per distinct row in one aggregation (grouping treats NULL
+    as equal to NULL, so no join is needed), combined per task before the shuffle. A row needing
+    more than ``chunk`` extra copies is expanded in chunks spread over tasks, so a row repeated a
+    billion times is written by many tasks, not one; other rows expand where they are.
     """
     cols = new.columns
-    n = new.groupBy(*cols).agg(F.count(F.lit(1)).alias("_new"))
-    s = stored.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_old"))
-    s = s.select(*[F.col(c).alias(f"_s_{c}") for c in cols], "_old")
-    cond = [n[c].eqNullSafe(s[f"_s_{c}"]) for c in cols]
-    extra = (n.join(s, cond, "left")
-             .select(*cols, (F.col("_new") - F.coalesce("_old", F.lit(0))).alias("_extra"))
+    both = (new.select(*cols, F.lit(1).alias("_is_new"))
+            .unionByName(stored.select(*cols, F.lit(0).alias("_is_new"))))
+    counts = both.groupBy(*cols).agg(F.sum("_is_new").alias("_new"), F.count(F.lit(1)).alias("_all"))
+    extra = (counts.select(*cols, (2 * F.col("_new") - F.col("_all")).alias("_extra"))
              .where(F.col("_extra") > 0))
-    chunks = extra.withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0), ((F.col("_extra") - 1) / chunk).cast("long"))))
-    spread = chunks.repartition(*cols, "_chunk")
-    size = F.least(F.lit(chunk).cast("long"), F.col("_extra") - F.col("_chunk") * chunk)
-    return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size))).select(*cols)
+    few = extra.where(F.col("_extra") <= chunk)
+    many = (extra.where(F.col("_extra") > chunk)
+            .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), ((F.col("_extra") - 1) / chunk).cast("long"))))
+            .repartition(*cols, "_chunk")
+            .withColumn("_extra", F.least(F.lit(chunk).cast("long"), F.col("_extra") - F.col("_chunk") * chunk))
+            .drop("_chunk"))
+    expand = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_extra").cast("long")))
+    return few.unionByName(many).withColumn("_copy", expand).select(*cols)

@@ -15,7 +15,7 @@ from ..model import STREET_HAIL, Fleet
 from ..operators.conform import conform
 from ..operators.dedup import TRIP_PREFERENCE, dedup
 from ..operators.merge import missing_copies
-from ..operators.star import Star, harmonise, split_star
+from ..operators.star import Star, dim_trip_time, harmonise, split_star
 from ..sources.lake import REFINED, TRUSTED, Lake
 
 FACT_MODES = ("append", "overwrite", "new_only")
@@ -72,9 +72,11 @@ def load_star(lake: Lake, fact_mode: str = "append", fleets: Sequence[Fleet] = S
     """
     if fact_mode not in FACT_MODES:
         raise ValueError(f"fact_mode must be one of {FACT_MODES}")
-    star = split_star(harmonised(lake, fleets))
+    trips = harmonised(lake, fleets)
+    star = split_star(trips)
+    buckets = lake.bucket_count(TRUSTED, "dim_trip_time")
     lake.overwrite(TRUSTED, "dim_vendor", star.dim_vendor)
-    lake.overwrite(TRUSTED, "dim_trip_time", star.dim_trip_time)
+    lake.overwrite(TRUSTED, "dim_trip_time", dim_trip_time(trips, buckets), bucketed=buckets is not None)
     if fact_mode == "append":
         lake.append(TRUSTED, "fact_trip", star.fact)
     elif fact_mode == "overwrite":

@@ -148,12 +148,12 @@ class Lake:
          .parquet(self.location(RAW, fleet.raw_table)))
         self.recover(fleet)
 
-    def _insert(self, layer: str, table: str, df: DataFrame, overwrite: bool) -> None:
+    def _insert(self, layer: str, table: str, df: DataFrame, overwrite: bool, bucketed: bool = False) -> None:
         name = self.name(layer, table)
         target = self.spark.table(name).columns
         rows = df.select(*target)
         buckets = self._buckets(name)
-        if buckets:
+        if buckets and not bucketed:
             # One task per bucket, so each write adds one file per bucket, not one per task and bucket.
             rows = rows.repartition(buckets, *self._bucket_columns(name))
         rows.write.insertInto(name, overwrite=overwrite)
@@ -178,13 +178,21 @@ class Lake:
         cols = self._describe(name).get("Bucket Columns", "")
         return [c.strip(" `") for c in cols.strip("[]").split(",") if c.strip(" `")]
 
-    def overwrite(self, layer: str, table: str, df: DataFrame) -> None:
-        """Replace all rows of a table with ``df`` (matched to the table's columns by name)."""
-        self._insert(layer, table, df, overwrite=True)
+    def bucket_count(self, layer: str, table: str) -> int | None:
+        """Buckets of a stored table, or None when it is not bucketed."""
+        return self._buckets(self.name(layer, table))
 
-    def append(self, layer: str, table: str, df: DataFrame) -> None:
+    def overwrite(self, layer: str, table: str, df: DataFrame, bucketed: bool = False) -> None:
+        """Replace all rows of a table with ``df`` (matched to the table's columns by name).
+
+        A bucketed table is written one task per bucket; pass ``bucketed=True`` when ``df`` is
+        already hash-partitioned on the bucket columns into the table's bucket count.
+        """
+        self._insert(layer, table, df, overwrite=True, bucketed=bucketed)
+
+    def append(self, layer: str, table: str, df: DataFrame, bucketed: bool = False) -> None:
         """Add the rows of ``df`` to a table without looking at the rows already stored."""
-        self._insert(layer, table, df, overwrite=False)
+        self._insert(layer, table, df, overwrite=False, bucketed=bucketed)
 
     def counts(self) -> DataFrame:
         """Row counts of every stored table: ``(layer, table_name, rows)``."""

@@ -76,6 +76,7 @@ def test_bad_parameters_raise_before_any_write(spark, scratch, fleets, years, mo
 
 
 def _small_source(spark, folder):
+    # Rides made up for the test.
     rows = [yellow(1, 1, 10.0, "2023-02-01 08:00", "2023-02-01 08:10"),
             yellow(1, 1, 10.0, "2023-02-01 08:00", "2023-02-01 08:10"),
             yellow(2, 1, 11.0, "2023-03-05 08:00", "2023-03-05 08:10"),
@@ -126,6 +127,7 @@ def test_control_table_decisions(spark, scratch):
     import datetime as dt
 
     t = dt.datetime
+    # Control rows made up for the test.
     rows = [
         (" Yellow ", 2023, 2, True, t(2023, 7, 1)),     # normalised, landed
         ("yellow", 2023, 3, True, t(2023, 7, 1)),

@@ -17,6 +17,7 @@ def _month(folder, name, rows):
 def test_keys_once_across_batches_and_restart(spark, scratch):
     src, sink, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
     os.makedirs(src)
+    # Rides made up for the test.
     feb = [yellow(1, 1, 10.0, "2023-02-01 08:00", "2023-02-01 08:10"),
            yellow(1, 1, 10.0, "2023-02-01 08:00", "2023-02-01 08:10"),
            yellow(None, 2, 5.0, "2023-02-03 09:00", "2023-02-03 09:10")]

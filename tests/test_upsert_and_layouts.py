@@ -14,6 +14,7 @@ MAR = "yellow_tripdata_2023-03.parquet"
 
 
 def _rows():
+    # Rides made up for the test.
     return [
         yellow(1, 1, 10.0, "2023-02-01 08:00", "2023-02-01 08:10", FEB),
         yellow(1, 1, 10.0, "2023-02-01 08:00", "2023-02-01 08:10", FEB),

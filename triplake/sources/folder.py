@@ -48,12 +48,19 @@ class SourceFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._stored_columns: dict[str, list[str]] = {}
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"
 
+    def columns(self, table: str) -> list[str]:
+        """Stored column names of ``table``, read from file footers once per source folder object."""
+        if table not in self._stored_columns:
+            self._stored_columns[table] = self.spark.read.parquet(self.path(table)).columns
+        return self._stored_columns[table]
+
     def _has_source_column(self, table: str) -> bool:
-        return SOURCE_FILE in self.spark.read.parquet(self.path(table)).columns
+        return SOURCE_FILE in self.columns(table)
 
     def scan(self, table: str) -> DataFrame:
         """All rows of ``table`` with the types they are stored with, plus ``source_file``."""
@@ -97,7 +104,7 @@ class SourceFolder:
         task before the shuffle.
         """
         df = self.spark.read.parquet(self.path(table))
-        if SOURCE_FILE not in df.columns:
+        if not self._has_source_column(table):
             return sorted({f.rstrip("/").rsplit("/", 1)[-1] for f in df.inputFiles()})
         rows = df.select(SOURCE_FILE).distinct().collect()
         return sorted(r[0] for r in rows if r[0] is not None)

@@ -2,9 +2,9 @@
 
 ``harmonise`` stacks the refined tables of several fleets under common names; ``split_star`` derives
 the two dimensions and the fact from that one relation. All of it is lazy column work on one plan:
-the only shuffles are the two ``distinct`` steps of the dimensions. The vendor dimension
-deduplicates its narrow natural attributes before hashing. The trip-time dimension, when it is
-stored bucketed on its key, is keyed first so that one shuffle both deduplicates and buckets it.
+the only shuffles are the two ``distinct`` steps of the dimensions, and each deduplicates the narrow
+natural attributes first (combined per task, so a hot value collapses before the shuffle) and
+hashes the surviving rows afterwards.
 """
 
 from __future__ import annotations
@@ -79,21 +79,18 @@ def dim_vendor(trips: DataFrame) -> DataFrame:
     return pairs.withColumn("vendor_id", vendor_key()).select(*DIM_VENDOR.fieldNames())
 
 
-def dim_trip_time(trips: DataFrame, buckets: int | None = None) -> DataFrame:
+def dim_trip_time(trips: DataFrame) -> DataFrame:
     """Distinct (pickup, dropoff) pairs of harmonised trips, with key and month and hour parts.
 
-    With ``buckets`` the result comes out hash-partitioned on ``trip_time_id`` into that many
-    partitions, as a table bucketed on the key stores it, after a single shuffle: pairs are keyed
-    first, repartitioned on the key, and deduplicated within their partition. Without it, the narrow
-    pairs are deduplicated first and hashed afterwards.
+    The narrow pairs are deduplicated first, combined per task before the shuffle, so a pair shared
+    by a third of all trips collapses map-side; the key is hashed on the surviving rows only.
     """
-    parts = {**calendar_parts("pickup", "pickup_datetime"), **calendar_parts("dropoff", "dropoff_datetime")}
-    pairs = trips.select("pickup_datetime", "dropoff_datetime")
-    if buckets:
-        keyed = pairs.withColumn("trip_time_id", time_key()).repartition(buckets, "trip_time_id")
-        distinct = keyed.dropDuplicates(["trip_time_id", "pickup_datetime", "dropoff_datetime"])
-        return distinct.withColumns(parts).select(*DIM_TRIP_TIME.fieldNames())
-    return pairs.distinct().withColumns({"trip_time_id": time_key(), **parts}).select(*DIM_TRIP_TIME.fieldNames())
+    pairs = trips.select("pickup_datetime", "dropoff_datetime").distinct()
+    return pairs.withColumns({
+        "trip_time_id": time_key(),
+        **calendar_parts("pickup", "pickup_datetime"),
+        **calendar_parts("dropoff", "dropoff_datetime"),
+    }).select(*DIM_TRIP_TIME.fieldNames())
 
 
 def facts(trips: DataFrame) -> DataFrame:

@@ -40,13 +40,17 @@ class Lake:
     """A lake rooted at ``root`` whose tables live in catalog databases named ``<prefix>_<layer>``."""
 
     def __init__(self, spark: SparkSession, root: str, prefix: str | None = None,
-                 buckets: int | None = None):
+                 buckets: int | None = None, bucket_star: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix or f"lake_{uuid.uuid4().hex[:10]}"
         # Bucket count of the star tables; it is fixed when they are created. By default it follows
-        # the session's shuffle partitions, which a cluster sizes to its data.
+        # the session's shuffle partitions, which a cluster sizes to its data. Bucketing spares every
+        # report a shuffle of the facts, but a trip-time key shared by a large share of all trips
+        # then stays in one bucket and one task; ``bucket_star=False`` stores the star unbucketed,
+        # so reports shuffle and adaptive execution splits such a key.
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.bucket_star = bucket_star
 
     # -- names and locations -------------------------------------------------------------------
 
@@ -101,7 +105,8 @@ class Lake:
                 self._create(REFINED, f.raw_table, f.refined_schema, self.location(REFINED, f.raw_table),
                              comment=f"{f.name} trips, one row per vendor and trip times")
         for table, schema in STAR_TABLES.items():
-            self._create(TRUSTED, table, schema, self.location(TRUSTED, table), bucket_by=BUCKETED.get(table))
+            bucket_by = BUCKETED.get(table) if self.bucket_star else None
+            self._create(TRUSTED, table, schema, self.location(TRUSTED, table), bucket_by=bucket_by)
         for f in fleets:
             self.recover(f)
 

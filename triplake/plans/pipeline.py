@@ -7,6 +7,7 @@ as separate jobs in any process of the cluster.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,27 +96,26 @@ def star_integrity(lake: Lake, fleets: Sequence[Fleet] = STREET_HAIL) -> DataFra
 
     ``refined_rows``, ``fact_rows``, facts with a NULL vendor key, facts whose non-NULL vendor key
     or whose trip-time key has no dimension row, and NULL fact keys. Orphans are found with
-    left-anti joins, so no fact is compared with more than its own key.
+    left-anti joins on the keys; the single-row counts are stacked and pivoted into one row.
     """
     star = stored_star(lake)
-    refined = None
-    for f in fleets:
-        c = lake.refined(f).agg(F.count(F.lit(1)).alias("n"))
-        refined = c if refined is None else refined.unionByName(c)
-    refined_total = refined.agg(F.sum("n").cast("bigint").alias("refined_rows"))
     fact = star.fact
-    fact_stats = fact.agg(F.count(F.lit(1)).alias("fact_rows"),
-                          F.count_if(F.col("vendor_id").isNull()).cast("bigint").alias("null_vendor_facts"),
-                          F.count_if(F.col("fact_id").isNull()).cast("bigint").alias("null_fact_ids"))
-    orphan_vendor = (fact.where(F.col("vendor_id").isNotNull())
-                     .join(star.dim_vendor.select("vendor_id"), "vendor_id", "left_anti")
-                     .agg(F.count(F.lit(1)).alias("orphan_vendor_facts")))
-    orphan_time = (fact.join(star.dim_trip_time.select("trip_time_id"), "trip_time_id", "left_anti")
-                   .agg(F.count(F.lit(1)).alias("orphan_time_facts")))
     one = F.lit(1)
-    out = (refined_total.withColumn("_k", one)
-           .join(fact_stats.withColumn("_k", one), "_k")
-           .join(orphan_vendor.withColumn("_k", one), "_k")
-           .join(orphan_time.withColumn("_k", one), "_k"))
-    return out.select("refined_rows", "fact_rows", "null_vendor_facts", "orphan_vendor_facts",
-                      "orphan_time_facts", "null_fact_ids")
+
+    def metric(name: str, df: DataFrame, counted=None) -> DataFrame:
+        value = F.count(one) if counted is None else F.count_if(counted)
+        return df.agg(value.cast("bigint").alias("n")).select(F.lit(name).alias("metric"), "n")
+
+    parts = [metric("refined_rows", lake.refined(f)) for f in fleets] + [
+        metric("fact_rows", fact),
+        metric("null_vendor_facts", fact, F.col("vendor_id").isNull()),
+        metric("orphan_vendor_facts", fact.where(F.col("vendor_id").isNotNull())
+               .join(star.dim_vendor.select("vendor_id"), "vendor_id", "left_anti")),
+        metric("orphan_time_facts", fact.join(star.dim_trip_time.select("trip_time_id"), "trip_time_id", "left_anti")),
+        metric("null_fact_ids", fact, F.col("fact_id").isNull()),
+    ]
+    names = ["refined_rows", "fact_rows", "null_vendor_facts", "orphan_vendor_facts", "orphan_time_facts",
+             "null_fact_ids"]
+    stacked = reduce(DataFrame.unionByName, parts)
+    return stacked.agg(*[F.coalesce(F.sum(F.when(F.col("metric") == m, F.col("n"))), F.lit(0)).cast("bigint").alias(m)
+                         for m in names])

@@ -148,3 +148,17 @@ def test_unbucketed_star_gives_the_same_reports(spark, scratch):
     star = pipeline.stored_star(lk)
     assert reports.avg_monthly_revenue(star, "yellow_taxi").collect()[0][0] == "R$ 1,365.17"
     assert star.fact.count() == 12
+
+
+def test_keys_and_reports_ignore_the_session_time_zone(spark, scratch):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        star = jobs.derived_star(spark, golden_folder(scratch))
+        t = star.dim_trip_time.where("pickup_datetime = '2023-02-01 08:00:00'").collect()[0]
+        assert t.trip_time_id == "70107a39bce8858ec01d7e7ddb45e33ff61d6968afcc5ee9764ce1aa86dc8553"
+        assert (t.pickup_hour, t.dropoff_hour) == (8, 8)
+        assert reports.avg_monthly_revenue(star, "yellow_taxi").collect()[0][0] == "R$ 1,365.17"
+        by_hour = {r.dropoff_hour: r.avg_hourly_passengers_count for r in reports.hourly_passenger_totals(star).collect()}
+        assert by_hour == {2: "1", 8: "9", 9: None, 23: "1"}
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")

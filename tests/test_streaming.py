@@ -44,3 +44,19 @@ def test_keys_once_across_batches_and_restart(spark, scratch):
     for r in rows:
         key = (r.VendorID, r.tpep_pickup_datetime, r.tpep_dropoff_datetime, r.passenger_count, r.total_amount)
         assert key in raw
+
+
+def test_stream_job_emits_each_raw_key_once_from_a_raw_row(spark, sf0001):
+    import duckdb
+
+    from triplake.plans import jobs
+
+    rows = jobs.refine_yellow_stream(spark, sf0001).collect()
+    keys = [(r.VendorID, r.tpep_pickup_datetime, r.tpep_dropoff_datetime) for r in rows]
+    assert len(keys) == len(set(keys))
+    con = duckdb.connect()
+    raw = con.sql(f"SELECT VendorID, passenger_count, total_amount, tpep_pickup_datetime, tpep_dropoff_datetime "
+                  f"FROM read_parquet('{sf0001}/yellow_taxi.parquet')").fetchall()
+    assert set(keys) == {(r[0], r[3], r[4]) for r in raw}
+    raw_rows = set(raw)
+    assert all(tuple(r) in raw_rows for r in rows)

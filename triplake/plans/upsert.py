@@ -40,21 +40,21 @@ def merge_period(spark: SparkSession, fleet: Fleet, rows: DataFrame, target: str
     The period is projected to the refined columns and deduplicated by key first; a new key is
     inserted, a stored key is replaced in place, so merging the same period twice adds nothing.
     """
-    updates = dedup(rows.select(*fleet.refined_columns), fleet.key, prefer) \
-        .withColumn(MONTH_PARTITION, F.date_format(fleet.pickup, "yyyyMM").cast("int"))
-    staged = f"{staging_root}/merge-{uuid.uuid4().hex[:12]}"
-    updates.write.parquet(staged)
-    updates = spark.read.parquet(staged)
+    month = F.date_format(fleet.pickup, "yyyyMM").cast("int")
+    updates = dedup(rows.select(*fleet.refined_columns), fleet.key, prefer).withColumn(MONTH_PARTITION, month)
     if _exists(spark, target):
-        months = [r[0] for r in updates.select(MONTH_PARTITION).distinct().collect()]
-        stored = spark.read.parquet(target).where(F.col(MONTH_PARTITION).isin(months))
+        # The pickup months this period touches: one row per month, from a partial aggregate.
+        months = [r[0] for r in rows.select(month.alias("m")).distinct().collect()]
+        touched = F.col(MONTH_PARTITION).isin([m for m in months if m is not None])
+        if None in months:
+            touched = touched | F.col(MONTH_PARTITION).isNull()
+        stored = spark.read.parquet(target).where(touched)
         merged = upsert(stored, updates, fleet.key)
-        out = f"{staged}-merged"
-        merged.write.parquet(out)
-        merged = spark.read.parquet(out)
     else:
         merged = updates
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    staged = f"{staging_root}/merge-{uuid.uuid4().hex[:12]}"
+    merged.write.parquet(staged)
+    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(MONTH_PARTITION).parquet(target))
 
 

@@ -74,6 +74,10 @@ class Lake:
 
     # -- registration ----------------------------------------------------------------------------
 
+    def _database(self, layer: str) -> None:
+        """The layer's catalog database, located in the lake folder rather than a warehouse."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}_{layer} LOCATION '{self.root}/{layer}'")
+
     def _create(self, layer: str, table: str, schema: T.StructType, location: str,
                 partitioned: bool = False, comment: str | None = None, bucket_by: str | None = None) -> None:
         cols = schema
@@ -97,7 +101,7 @@ class Lake:
         """
         fleets = tuple(FLEETS.values()) if fleets is None else fleets
         for layer in LAYERS:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}_{layer}")
+            self._database(layer)
         for f in fleets:
             self._create(RAW, f.raw_table, f.raw_schema, self.location(RAW, f.raw_table),
                          partitioned=True, comment=f"raw {f.name} trips, one partition per source month")
@@ -115,7 +119,7 @@ class Lake:
 
         The declared raw schema is applied on read; the files stay where they are.
         """
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}_{RAW}")
+        self._database(RAW)
         self._create(RAW, fleet.raw_table, fleet.raw_schema, location)
 
     def recover(self, fleet: Fleet) -> None:
@@ -166,7 +170,7 @@ class Lake:
 
     def save(self, layer: str, table: str, df: DataFrame) -> None:
         """Store ``df`` as a new external table at the lake location, replacing one of that name."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}_{layer}")
+        self._database(layer)
         (df.write.mode("overwrite").option("path", self.location(layer, table)).format("parquet")
          .saveAsTable(self.name(layer, table)))
 

@@ -25,6 +25,7 @@ from ..sources.folder import SOURCE_FILE, SourceFolder
 from ..sources.lake import RAW, TRUSTED, Lake
 from ..streaming.refine_stream import start_refine_stream
 from . import landing, pipeline, upsert
+from .concurrent import run_all
 
 ALL_FLEETS = (YELLOW, GREEN, FHV, FHVHV)
 SAMPLE_MONTHS = (2023, tuple(range(1, 7)))
@@ -71,9 +72,13 @@ def refined_lake(spark: SparkSession, source_dir: str) -> Lake:
     for f in STREET_HAIL:
         lake.register_source(f, src.path(f.source_table))
     lake.register(STREET_HAIL)
-    for f in STREET_HAIL:
+
+    def refine_then_repair(f: Fleet) -> None:
         pipeline.refine(lake, f)
         pipeline.repair(lake, f, src.scan(f.staging_table))
+
+    # The fleets' refined loads are independent jobs and run side by side.
+    run_all([lambda f=f: refine_then_repair(f) for f in STREET_HAIL])
     return lake
 
 
@@ -114,10 +119,8 @@ def lake_full_run(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = new_lake(spark)
     landing.land_available(src, lake, ALL_FLEETS)
     lake.register(ALL_FLEETS)
-    for f in STREET_HAIL:
-        pipeline.refine(lake, f)
-    for f in STREET_HAIL:
-        pipeline.repair(lake, f, src.scan(f.staging_table))
+    run_all([lambda f=f: pipeline.refine(lake, f) for f in STREET_HAIL])
+    run_all([lambda f=f: pipeline.repair(lake, f, src.scan(f.staging_table)) for f in STREET_HAIL])
     pipeline.load_star(lake)
     return lake.counts()
 

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from ..model import DEFAULT_EXCLUDED, FLEETS, Fleet, fleet
 from ..sources.folder import SourceFolder, file_month, file_year, parse_source_file, source_file_name
 from ..sources.lake import RAW, Lake
+from .concurrent import run_all
 
 log = logging.getLogger(__name__)
 
@@ -91,12 +92,14 @@ def land(source: SourceFolder, lake: Lake, periods: Sequence[tuple[Fleet, int, i
     for name in missing:
         log.warning("no source file for %s, skipped", name)
 
-    for name, keep in plan.items():
+    def land_fleet(name: str, keep: list[tuple[int, int]]) -> None:
         f = fleet(name)
         files = [source_file_name(f, y, m) for y, m in keep]
         rows = (source.scan_files(f.source_table, f.raw_schema, files)
                 .withColumns({"source_year": file_year(), "source_month": file_month()}))
         lake.write_periods(f, rows)
+
+    run_all([lambda n=name, k=keep: land_fleet(n, k) for name, keep in plan.items()])
     return Landing(landed=landed_counts(lake, plan), missing=missing)
 
 

@@ -18,6 +18,7 @@ from ..operators.dedup import TRIP_PREFERENCE, dedup
 from ..operators.merge import missing_copies
 from ..operators.star import Star, harmonise, split_star
 from ..sources.lake import REFINED, TRUSTED, Lake
+from .concurrent import run_all
 
 FACT_MODES = ("append", "overwrite", "new_only")
 
@@ -74,15 +75,20 @@ def load_star(lake: Lake, fact_mode: str = "append", fleets: Sequence[Fleet] = S
     if fact_mode not in FACT_MODES:
         raise ValueError(f"fact_mode must be one of {FACT_MODES}")
     star = split_star(harmonised(lake, fleets))
-    lake.overwrite(TRUSTED, "dim_vendor", star.dim_vendor)
-    lake.overwrite(TRUSTED, "dim_trip_time", star.dim_trip_time)
-    if fact_mode == "append":
-        lake.append(TRUSTED, "fact_trip", star.fact)
-    elif fact_mode == "overwrite":
-        lake.overwrite(TRUSTED, "fact_trip", star.fact)
-    else:
-        stored = lake.table(TRUSTED, "fact_trip")
-        lake.append(TRUSTED, "fact_trip", missing_copies(star.fact, stored))
+
+    def load_facts() -> None:
+        if fact_mode == "append":
+            lake.append(TRUSTED, "fact_trip", star.fact)
+        elif fact_mode == "overwrite":
+            lake.overwrite(TRUSTED, "fact_trip", star.fact)
+        else:
+            stored = lake.table(TRUSTED, "fact_trip")
+            lake.append(TRUSTED, "fact_trip", missing_copies(star.fact, stored))
+
+    # The three tables are written by independent jobs, side by side.
+    run_all([lambda: lake.overwrite(TRUSTED, "dim_vendor", star.dim_vendor),
+             lambda: lake.overwrite(TRUSTED, "dim_trip_time", star.dim_trip_time),
+             load_facts])
 
 
 def stored_star(lake: Lake) -> Star:

@@ -20,3 +20,23 @@ def test_cluster_conf_sizes_partitions():
     assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
     assert cluster_conf(1)["spark.sql.shuffle.partitions"] == "200"
     assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_run_all_orders_results_and_raises(spark):
+    import pytest
+
+    from triplake.plans.concurrent import run_all
+
+    assert run_all([lambda: 1, lambda: 2, lambda: 3]) == [1, 2, 3]
+
+    def boom():
+        raise ValueError("boom")
+
+    with pytest.raises(ValueError):
+        run_all([lambda: 1, boom])
+    spark.sparkContext.setJobGroup("outer", "outer")
+    try:
+        groups = run_all([lambda: spark.sparkContext.getLocalProperty("spark.jobGroup.id")] * 2)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert groups == ["outer", "outer"]

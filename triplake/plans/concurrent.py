@@ -10,16 +10,20 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
+
 
 def run_all(tasks: Sequence[Callable[[], object]], max_workers: int | None = None) -> list:
     """Run ``tasks`` concurrently and return their results in order.
 
-    Every task runs to completion; the first failure, in task order, is raised afterwards.
+    Each thread inherits the caller's Spark local properties (job group, scheduler pool), so its jobs
+    are cancelled and accounted with the caller's. Every task runs to completion; the first
+    failure, in task order, is raised afterwards.
     """
     if len(tasks) <= 1:
         return [t() for t in tasks]
     with ThreadPoolExecutor(max_workers=max_workers or len(tasks)) as pool:
-        futures = [pool.submit(t) for t in tasks]
+        futures = [pool.submit(inheritable_thread_target(t)) for t in tasks]
     errors = [f.exception() for f in futures]
     for e in errors:
         if e is not None:

@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
 
 
 def run_all(tasks: Sequence[Callable[[], object]], max_workers: int | None = None) -> list:
@@ -22,8 +23,10 @@ def run_all(tasks: Sequence[Callable[[], object]], max_workers: int | None = Non
     """
     if len(tasks) <= 1:
         return [t() for t in tasks]
+    session = SparkSession.getActiveSession()
+    inherit = inheritable_thread_target(session) if session is not None else inheritable_thread_target
     with ThreadPoolExecutor(max_workers=max_workers or len(tasks)) as pool:
-        futures = [pool.submit(inheritable_thread_target(t)) for t in tasks]
+        futures = [pool.submit(inherit(t)) for t in tasks]
     errors = [f.exception() for f in futures]
     for e in errors:
         if e is not None:

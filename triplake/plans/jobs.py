@@ -22,7 +22,7 @@ from ..operators.outliers import approx_quartiles, outside_fences
 from ..operators.star import Star, harmonise, split_star
 from ..session import work_dir
 from ..sources.folder import SOURCE_FILE, SourceFolder
-from ..sources.lake import RAW, TRUSTED, Lake
+from ..sources.lake import RAW, REFINED, TRUSTED, Lake
 from ..streaming.refine_stream import start_refine_stream
 from . import landing, pipeline, upsert
 from .concurrent import run_all
@@ -189,11 +189,15 @@ def refine_yellow_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     files = landed.inputFiles()
     months = len({f.rsplit("/", 1)[0] for f in files}) or 1
     per_batch = max(1, -(-len(files) // months))
-    sink = f"{lake.root}/stream/refined_yellow"
+    # The sink is the refined table's own folder: its commit log makes readers see only the files
+    # of committed micro-batches.
+    lake.register((YELLOW,))
+    sink = lake.location(REFINED, YELLOW.raw_table)
     query = start_refine_stream(spark, YELLOW, lake.location(RAW, YELLOW.raw_table), landed.schema, sink,
                                 f"{lake.root}/stream/_checkpoint", max_files_per_trigger=per_batch)
     query.awaitTermination()
-    return spark.read.parquet(sink).select(*YELLOW.refined_columns)
+    spark.catalog.refreshTable(lake.name(REFINED, YELLOW.raw_table))
+    return lake.refined(YELLOW).select(*YELLOW.refined_columns)
 
 
 def quarantine_out_of_period(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -173,10 +173,13 @@ def conform_yellow_staging(spark: SparkSession, source_dir: str) -> DataFrame:
 def refine_yellow_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge raw yellow into refined yellow one source period at a time; the refined rows after."""
     src = source(spark, source_dir)
-    root = work_dir(spark, "upsert")
+    lake = new_lake(spark)
     raw = src.scan_declared(YELLOW.source_table, YELLOW.raw_schema)
     files = src.files(YELLOW.source_table)
-    return upsert.merge_periods(spark, YELLOW, raw, f"{root}/refined/yellow_taxi", f"{root}/staging", files)
+    target = lake.location(REFINED, YELLOW.raw_table)
+    upsert.merge_periods(spark, YELLOW, raw, target, f"{lake.root}/_staging", files)
+    lake.register_partitioned(REFINED, YELLOW.raw_table, YELLOW.refined_schema, (upsert.MONTH_PARTITION,))
+    return lake.refined(YELLOW).select(*YELLOW.refined_columns)
 
 
 def refine_yellow_stream(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -79,12 +79,14 @@ class Lake:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}_{layer} LOCATION '{self.root}/{layer}'")
 
     def _create(self, layer: str, table: str, schema: T.StructType, location: str,
-                partitioned: bool = False, comment: str | None = None, bucket_by: str | None = None) -> None:
+                partitioned: bool = False, comment: str | None = None, bucket_by: str | None = None,
+                partition_by: tuple[str, ...] | None = None) -> None:
         cols = schema
-        if partitioned:
+        partition_by = PERIOD_COLUMNS if partitioned and partition_by is None else partition_by
+        if partition_by:
             cols = T.StructType(schema.fields + [T.StructField(c, T.IntegerType(), True)
-                                                 for c in PERIOD_COLUMNS])
-        parts = f" PARTITIONED BY ({', '.join(PERIOD_COLUMNS)})" if partitioned else ""
+                                                 for c in partition_by])
+        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         if bucket_by:
             parts += f" CLUSTERED BY ({bucket_by}) INTO {self.buckets} BUCKETS"
         note = f" COMMENT '{comment}'" if comment else ""
@@ -122,6 +124,16 @@ class Lake:
         self._database(RAW)
         self._create(RAW, fleet.raw_table, fleet.raw_schema, location)
 
+    def register_partitioned(self, layer: str, table: str, schema: T.StructType, partition_by: tuple[str, ...],
+                             location: str | None = None) -> None:
+        """Expose a folder partitioned by integer ``partition_by`` columns as a table; safe to repeat."""
+        self._database(layer)
+        name = self.name(layer, table)
+        self._create(layer, table, schema, location or self.location(layer, table), partition_by=partition_by)
+        if self.stored(layer, table):
+            self.spark.catalog.recoverPartitions(name)
+        self.spark.catalog.refreshTable(name)
+
     def recover(self, fleet: Fleet) -> None:
         """Make partitions written to the raw folder of ``fleet`` visible through the catalog."""
         name = self.name(RAW, fleet.raw_table)

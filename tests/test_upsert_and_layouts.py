@@ -60,3 +60,14 @@ def test_folder_of_monthly_files(spark, scratch):
     lake = Lake(spark, f"{scratch}/lake")
     counts = sorted(tuple(r) for r in landing.land_periods(src, lake, ["yellow"], [2023], [2, 3]).collect())
     assert counts == [("yellow", 2023, 2, 4), ("yellow", 2023, 3, 2)]
+
+
+def test_exclude_periods_drops_only_the_named_files(spark, scratch):
+    from triplake.sources import exclude_periods
+
+    write_table(scratch, "yellow_taxi", YELLOW_FIELDS, _rows())
+    raw = SourceFolder(spark, scratch).scan("yellow_taxi")
+    kept = exclude_periods(raw, YELLOW, [(2023, 3)])
+    assert {r.source_file for r in kept.collect()} == {FEB}
+    assert kept.count() == 4
+    assert exclude_periods(raw, YELLOW, []).count() == 6

@@ -1,9 +1,9 @@
 """Sources and sinks: the source folder of monthly files and the layered lake."""
 
-from .folder import SourceFolder, file_month, file_year, parse_source_file, source_file_name
+from .folder import SourceFolder, exclude_periods, file_month, file_year, parse_source_file, source_file_name
 from .lake import RAW, REFINED, TRUSTED, Lake
 
 __all__ = [
-    "Lake", "RAW", "REFINED", "SourceFolder", "TRUSTED", "file_month", "file_year",
+    "Lake", "RAW", "REFINED", "SourceFolder", "TRUSTED", "exclude_periods", "file_month", "file_year",
     "parse_source_file", "source_file_name",
 ]

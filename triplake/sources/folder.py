@@ -42,6 +42,16 @@ def file_month(col: str = SOURCE_FILE):
     return F.regexp_extract(F.col(col), _FILE_RE, 3).try_cast("int")
 
 
+def exclude_periods(df: DataFrame, fleet: Fleet, periods, col: str = SOURCE_FILE) -> DataFrame:
+    """Rows of ``df`` whose monthly file is not one of the excluded (year, month) ``periods``.
+
+    The test is on the file name, so on a folder read with ``_metadata.file_name`` or a dataset
+    with ``source_file`` it is a plain column filter the reader can check per file or row group.
+    """
+    names = [source_file_name(fleet, y, m) for y, m in periods]
+    return df.where(~F.col(col).isin(names)) if names else df
+
+
 class SourceFolder:
     """The folder the monthly ride files arrive in."""
 

@@ -109,3 +109,29 @@ def test_exact_fences_match_brute_force(spark, rows, accuracy):
         n = len(v)
         want[g] = (v[math.ceil(0.25 * n) - 1], v[math.ceil(0.75 * n) - 1])
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(
+    st.one_of(st.none(), st.integers(-60, 60).map(lambda d: BASE + dt.timedelta(days=d))),
+    st.integers(-90, 90),
+    st.sampled_from(["yellow_tripdata_2023-05.parquet", "yellow_tripdata_2023-04.parquet", "not-a-month.parquet",
+                     None])), max_size=30))
+def test_quarantine_split_is_a_partition_of_the_rows(spark, rows):
+    from triplake.operators.quality import NEGATIVE_DURATION, STRAY_DATE, screen_periods
+
+    # Rides made up for the test: pickup, dropoff offset in minutes, source file.
+    built = [(p, None if p is None else p + dt.timedelta(minutes=m), f) for p, m, f in rows]
+    df = spark.createDataFrame(built, "pu timestamp_ntz, dr timestamp_ntz, source_file string")
+    got = screen_periods(df, "pu", "dr").collect()
+    assert len(got) == len(built)
+    for r in got:
+        ok_file = r.source_file in ("yellow_tripdata_2023-05.parquet", "yellow_tripdata_2023-04.parquet")
+        month = 5 if r.source_file == "yellow_tripdata_2023-05.parquet" else 4
+        in_window = ok_file and r.pu is not None and r.pu.year == 2023 and r.pu.month in (month - 1, month)
+        if not in_window:
+            assert r.reason == STRAY_DATE
+        elif r.dr < r.pu:
+            assert r.reason == NEGATIVE_DURATION
+        else:
+            assert r.reason is None

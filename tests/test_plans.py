@@ -78,3 +78,23 @@ def test_audit_and_hourly_report_are_ordered(spark, sf0001):
     assert hours == sorted(hours) and len(hours) == 24
     complement = [r.dropoff_datetime for r in jobs.out_of_sample_complement(spark, sf0001).collect()]
     assert complement == sorted(complement)
+
+
+def _aggregates_below_exchange(p):
+    """The plan tree shows an aggregate directly under an exchange: a map-side combine."""
+    tree = p.split("\n\n")[0].splitlines()
+    nodes = [ln.strip(" :+-*") for ln in tree]
+    return any(a.startswith("Exchange") and "Aggregate" in b.split(" ")[0] for a, b in zip(nodes, nodes[1:]))
+
+
+def test_dedup_and_distincts_combine_before_the_shuffle(spark, sf0001):
+    from triplake.operators.star import dim_trip_time, dim_vendor, harmonise
+
+    src = SourceFolder(spark, sf0001)
+    refined = pipeline.refined_rows(jobs.declared_raw(src, YELLOW), YELLOW)
+    p = plan(refined)
+    assert "partial_max" in p and _aggregates_below_exchange(p)
+    trips = harmonise([(refined, YELLOW)])
+    for df in (dim_vendor(trips), dim_trip_time(trips)):
+        assert _aggregates_below_exchange(plan(df))
+    assert not _aggregates_below_exchange(plan(jobs.declared_raw(src, YELLOW).repartition(4, "VendorID")))

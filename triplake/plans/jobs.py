@@ -174,10 +174,11 @@ def refine_yellow_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge raw yellow into refined yellow one source period at a time; the refined rows after."""
     src = source(spark, source_dir)
     lake = new_lake(spark)
-    raw = src.scan_declared(YELLOW.source_table, YELLOW.raw_schema)
-    files = src.files(YELLOW.source_table)
     target = lake.location(REFINED, YELLOW.raw_table)
-    upsert.merge_periods(spark, YELLOW, raw, target, f"{lake.root}/_staging", files)
+    # One monthly file per merge, in file-date order; each read touches only that file's data.
+    for name in src.files(YELLOW.source_table):
+        rows = src.scan_files(YELLOW.source_table, YELLOW.raw_schema, [name])
+        upsert.merge_period(spark, YELLOW, rows, target, f"{lake.root}/_staging")
     lake.register_partitioned(REFINED, YELLOW.raw_table, YELLOW.refined_schema, (upsert.MONTH_PARTITION,))
     return lake.refined(YELLOW).select(*YELLOW.refined_columns)
 

@@ -153,3 +153,7 @@ def test_control_landing_reports_missing_and_rejected(spark, sf0001, scratch):
     assert sorted((r.car_type, r.month) for r in result.rejected.collect()) == [("limousine", 3), ("yellow", 13)]
     landed = {(r.car_type, r.source_year, r.source_month) for r in result.landed.collect()}
     assert ("fhv", 2023, 1) in landed and ("yellow", 2023, 1) not in landed and ("green", 2023, 2) not in landed
+
+
+def test_counts_of_an_empty_lake(spark, scratch):
+    assert Lake(spark, f"{scratch}/empty").counts().collect() == []

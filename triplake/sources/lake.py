@@ -226,6 +226,8 @@ class Lake:
                 frames.append(self.spark.sql(
                     f"SELECT '{layer}' AS layer, '{t.name}' AS table_name, COUNT(*) AS rows "
                     f"FROM {db}.{t.name}"))
+        if not frames:
+            return self.spark.createDataFrame([], "layer STRING, table_name STRING, rows BIGINT")
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)

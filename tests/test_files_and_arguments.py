@@ -157,3 +157,14 @@ def test_control_landing_reports_missing_and_rejected(spark, sf0001, scratch):
 
 def test_counts_of_an_empty_lake(spark, scratch):
     assert Lake(spark, f"{scratch}/empty").counts().collect() == []
+
+
+def test_absent_source_table_reports_missing_periods(spark, scratch):
+    src = _small_source(spark, scratch)
+    lake = Lake(spark, f"{scratch}/lake")
+    with pytest.raises(FileNotFoundError):
+        landing.land_periods(src, lake, ["yellow", "fhv"], [2023], [2])
+    assert not lake.stored(RAW, YELLOW.raw_table)
+    result = landing.land(src, lake, landing.select_periods(["yellow", "fhv"], [2023], [2]), on_missing="skip")
+    assert result.missing == [("fhv", 2023, 2)]
+    assert sorted(tuple(r) for r in result.landed.collect()) == [("yellow", 2023, 2, 2)]

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,13 +108,17 @@ class SourceFolder:
                 .withColumn(SOURCE_FILE, F.col("_metadata.file_name")))
 
     def files(self, table: str) -> list[str]:
-        """Distinct monthly file names present for ``table``, at most one entry per file.
+        """Distinct monthly file names present for ``table``, at most one entry per file; none when
+        the table is absent from the folder.
 
         For a folder of monthly files this is the reader's file listing, with no data read. For a
         dataset with a ``source_file`` column it is a distinct over that one column, combined per
         task before the shuffle.
         """
-        df = self.spark.read.parquet(self.path(table))
+        try:
+            df = self.spark.read.parquet(self.path(table))
+        except AnalysisException:
+            return []
         if not self._has_source_column(table):
             return sorted({f.rstrip("/").rsplit("/", 1)[-1] for f in df.inputFiles()})
         rows = df.select(SOURCE_FILE).distinct().collect()

@@ -40,3 +40,10 @@ def test_run_all_orders_results_and_raises(spark):
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert groups == ["outer", "outer"]
+
+
+def test_runner_writes_a_job_result(spark, sf0001, scratch):
+    main(["duplicate_report", sf0001, "--out", f"{scratch}/out"])
+    written = spark.read.parquet(f"{scratch}/out")
+    assert sorted(r.table_name for r in written.collect()) == [
+        "green_staging", "green_taxi", "yellow_staging", "yellow_taxi"]

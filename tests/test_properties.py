@@ -135,3 +135,29 @@ def test_quarantine_split_is_a_partition_of_the_rows(spark, rows):
             assert r.reason == NEGATIVE_DURATION
         else:
             assert r.reason is None
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=True),
+                          st.floats(min_value=-1e6, max_value=1e6)), max_size=20))
+def test_conform_matches_truncation_and_rejects_bad_values(spark, values):
+    import math
+
+    import pytest
+
+    from triplake.model import schema
+    from triplake.operators.conform import conform
+
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    target = schema("x BIGINT")
+
+    def fits(v):
+        return v is None or (math.isfinite(v) and -2 ** 63 <= v < 2 ** 63)
+
+    expected = [None if v is None or not fits(v) else math.trunc(v) for v in values]
+    assert [r.x for r in conform(df, target, strict=False).collect()] == expected
+    if all(fits(v) for v in values):
+        assert [r.x for r in conform(df, target).collect()] == expected
+    else:
+        with pytest.raises(Exception):
+            conform(df, target).collect()

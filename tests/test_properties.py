@@ -161,3 +161,23 @@ def test_conform_matches_truncation_and_rejects_bad_values(spark, values):
     else:
         with pytest.raises(Exception):
             conform(df, target).collect()
+
+
+@SETTINGS
+@given(st.lists(st.tuples(
+    st.datetimes(min_value=dt.datetime(2000, 1, 1), max_value=dt.datetime(2030, 12, 31)),
+    st.one_of(st.none(), st.datetimes(min_value=dt.datetime(2000, 1, 1), max_value=dt.datetime(2030, 12, 31)))),
+    min_size=1, max_size=15))
+def test_time_key_hashes_the_documented_text(spark, pairs):
+    import hashlib
+
+    from triplake.operators.star import time_key
+
+    def text(ts):
+        base = ts.strftime("%Y-%m-%d %H:%M:%S")
+        return base + ("." + f"{ts.microsecond:06d}".rstrip("0") if ts.microsecond else "")
+
+    df = spark.createDataFrame(pairs, "pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz")
+    got = [r.k for r in df.select(time_key().alias("k")).collect()]
+    want = [None if d is None else hashlib.sha256((text(p) + text(d)).encode()).hexdigest() for p, d in pairs]
+    assert got == want

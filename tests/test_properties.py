@@ -181,3 +181,27 @@ def test_time_key_hashes_the_documented_text(spark, pairs):
     got = [r.k for r in df.select(time_key().alias("k")).collect()]
     want = [None if d is None else hashlib.sha256((text(p) + text(d)).encode()).hexdigest() for p, d in pairs]
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(
+    st.sampled_from([None, "f3aa0308b7f3799cd2bf04d2d44f0ad2a9f44169600cb826084a9946ab445537"]),
+    st.one_of(st.none(), st.integers(-99999999, 99999999).map(lambda c: c / 100)),
+    st.one_of(st.none(), st.integers(0, 9))), min_size=1, max_size=15))
+def test_fact_key_hashes_the_documented_text(spark, rows):
+    import hashlib
+
+    from triplake.operators.star import fact_key
+
+    full = [(v, BASE, BASE + dt.timedelta(minutes=10), a, p) for v, a, p in rows]
+    df = spark.createDataFrame(full, "vendor_id string, pickup_datetime timestamp_ntz, "
+                                     "dropoff_datetime timestamp_ntz, total_amount double, passenger_count bigint")
+    got = [r.k for r in df.select(fact_key().alias("k")).collect()]
+    want = []
+    for v, pu, do, a, p in full:
+        if v is None or a is None or p is None:
+            want.append(None)
+            continue
+        text = v + str(pu) + str(do) + repr(a) + str(p)
+        want.append(hashlib.sha256(text.encode()).hexdigest())
+    assert got == want

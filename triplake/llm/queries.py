@@ -15,9 +15,11 @@ from ..session import shared_dir
 from .fertility import judge, measures
 from .grades import fit_grades, graded
 from .mixing import mix_sources
+from .neighbours import nearest
 from .packing import pack_documents
 from .secret_scan import FORMS, secret_spans, spelled
 from .shards import even_tree, shard_of, with_slots
+from .similar import similar_documents
 from .token_counts import token_count
 from .words import word_count
 
@@ -94,3 +96,14 @@ def grade_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     model = fit_grades(docs.join(labels.select("doc_id", grade.alias("grade")), "doc_id"), levels=3)
     return (docs.select("doc_id", graded(F.col("text"), model, at_least=2).alias("g"))
             .select("doc_id", "g.*", (F.col("g.tail_probability") >= 0.5).alias("kept")))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 5 nearest vectors, by cosine, of every fiftieth."""
+    vectors = spark.read.parquet(f"{source_dir}/embeddings.parquet")
+    return nearest(vectors, vectors.filter(F.col("vec_id") % 50 == 0), k=5)
+
+
+def similar_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents linked by sharing three quarters of their five-word shingles."""
+    return similar_documents(documents(spark, source_dir)).withColumnRenamed("component", "component_id")

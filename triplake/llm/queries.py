@@ -17,6 +17,7 @@ from .grades import fit_grades, graded
 from .mixing import mix_sources
 from .neighbours import nearest
 from .packing import pack_documents
+from .passages import without_repeats
 from .secret_scan import FORMS, secret_spans, spelled
 from .shards import even_tree, shard_of, with_slots
 from .similar import similar_documents
@@ -107,3 +108,9 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents linked by sharing three quarters of their five-word shingles."""
     return similar_documents(documents(spark, source_dir)).withColumnRenamed("component", "component_id")
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of each document that lie in passages seen before, and a digest of the rest."""
+    rest = without_repeats(documents(spark, source_dir))
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

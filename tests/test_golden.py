@@ -134,22 +134,6 @@ def test_empty_period_gives_one_null_row(lake):
     assert reports.hourly_passenger_totals(star, Period.months(2030, 1, 5)).collect() == []
 
 
-def test_unbucketed_star_gives_the_same_reports(spark, scratch):
-    src = SourceFolder(spark, golden_folder(scratch))
-    lk = Lake(spark, f"{scratch}/flat", bucket_star=False)
-    for f in STREET_HAIL:
-        lk.register_source(f, src.path(f.source_table))
-    lk.register(STREET_HAIL)
-    for f in STREET_HAIL:
-        pipeline.refine(lk, f)
-        pipeline.repair(lk, f, src.scan(f.staging_table))
-    pipeline.load_star(lk)
-    assert lk.bucket_count("trusted", "fact_trip") is None
-    star = pipeline.stored_star(lk)
-    assert reports.avg_monthly_revenue(star, "yellow_taxi").collect()[0][0] == "R$ 1,365.17"
-    assert star.fact.count() == 12
-
-
 def test_keys_and_reports_ignore_the_session_time_zone(spark, scratch):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:

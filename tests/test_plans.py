@@ -57,18 +57,10 @@ def test_no_python_udfs(spark, sf0001):
         assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p, name
 
 
-def test_time_join_reads_bucketed_tables_without_shuffle(spark, lake):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-    try:
-        df = reports.hourly_passenger_figures(pipeline.stored_star(lake), SAMPLE)
-        df.collect()
-        p = df._jdf.queryExecution().executedPlan().toString()
-        assert "SortMergeJoin" in p
-        assert "hashpartitioning(trip_time_id" not in p
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+def test_report_period_reaches_every_scan(spark, sf0001):
+    p = jobs.hourly_passengers(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    filters = [ln for ln in p.splitlines() if "FileScan" in ln]
+    assert filters and all("GreaterThanOrEqual" in ln and "dropoff" in ln for ln in filters)
 
 
 def test_audit_and_hourly_report_are_ordered(spark, sf0001):

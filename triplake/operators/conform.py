@@ -25,7 +25,8 @@ def _strict_integral(c: Column, name: str, target: T.DataType) -> Column:
 def conform(df: DataFrame, target: T.StructType, strict: bool = True) -> DataFrame:
     """Select the target's columns from ``df``, each cast to the target type; drop all others.
 
-    Names are matched in any case. A floating value cast to an integer type truncates toward zero
+    Names are matched in any case. A missing column fails with ``strict`` and reads as NULL otherwise.
+    A floating value cast to an integer type truncates toward zero
     (1.9 gives 1). With ``strict`` a NaN, infinite or out-of-range value fails the job; otherwise it
     becomes NULL (``try_cast``). Values already of the target type pass unchanged.
     """
@@ -33,6 +34,8 @@ def conform(df: DataFrame, target: T.StructType, strict: bool = True) -> DataFra
     cols = []
     for field in target.fields:
         src = by_lower.get(field.name.lower())
+        if src is None and strict:
+            raise ValueError(f"column {field.name} is missing")
         if src is None:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue

@@ -42,11 +42,8 @@ def missing_copies(new: DataFrame, stored: DataFrame, chunk: int = COPY_CHUNK) -
     counts = both.groupBy(*cols).agg(F.sum("_is_new").alias("_new"), F.count(F.lit(1)).alias("_all"))
     extra = (counts.select(*cols, (2 * F.col("_new") - F.col("_all")).alias("_extra"))
              .where(F.col("_extra") > 0))
-    few = extra.where(F.col("_extra") <= chunk)
-    many = (extra.where(F.col("_extra") > chunk)
-            .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), ((F.col("_extra") - 1) / chunk).cast("long"))))
-            .repartition(*cols, "_chunk")
-            .withColumn("_extra", F.least(F.lit(chunk).cast("long"), F.col("_extra") - F.col("_chunk") * chunk))
-            .drop("_chunk"))
+    chunks = F.sequence(F.lit(0).cast("long"), F.floor((F.col("_extra") - 1) / chunk))
+    parts = (extra.withColumn("_chunk", F.explode(chunks)).repartition(*cols, "_chunk")
+             .withColumn("_extra", F.least(F.lit(chunk).cast("long"), F.col("_extra") - F.col("_chunk") * chunk)))
     expand = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_extra").cast("long")))
-    return few.unionByName(many).withColumn("_copy", expand).select(*cols)
+    return parts.withColumn("_copy", expand).select(*cols)

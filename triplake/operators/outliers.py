@@ -74,12 +74,13 @@ def exact_fences(df: DataFrame, by: Sequence[str], value: str, accuracy: int = 1
         "_upto3": F.col("_below3") + F.sum(F.when(F.col("_in3"), F.col("_c")).otherwise(0)).over(w),
     })
     quart = ranked.groupBy(*by).agg(
+        F.max((F.col("_below1") >= F.col("_k1")) | (F.col("_below3") >= F.col("_k3"))).alias("_above"),
         F.min(F.when(F.col("_in1") & (F.col("_upto1") >= F.col("_k1")), F.col("_v"))).alias("q1"),
         F.min(F.when(F.col("_in3") & (F.col("_upto3") >= F.col("_k3")), F.col("_v"))).alias("q3"))
-    missing = F.col("q1").isNull() | F.col("q3").isNull()
+    missing = F.col("q1").isNull() | F.col("q3").isNull() | F.col("_above")
     checked = quart.withColumn(
         "q1", F.when(missing, F.raise_error(F.lit("quartile outside its sketch bracket")).cast("double"))
-        .otherwise(F.col("q1")))
+        .otherwise(F.col("q1"))).drop("_above")
     return checked.withColumns(_fences(F.col("q1"), F.col("q3")))
 
 

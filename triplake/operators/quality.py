@@ -176,12 +176,17 @@ SCHEMA_DRIFT = T.StructType([
 ])
 
 
-def schema_drift_frame(spark: SparkSession, tables: Sequence[tuple[str, T.StructType, T.StructType]]) -> DataFrame:
+def schema_drift_frame(spark: SparkSession, tables: Sequence[tuple[str, Sequence[T.StructType], T.StructType]]) -> DataFrame:
     """Schema drift of several tables as one DataFrame; input is ``(table_name, stored, declared)``.
 
-    Only schemas are compared (Parquet footers), so the result has one row per drifted column.
+    ``stored`` has the schemas of a table's files. Only schemas are compared, so the result has one
+    row per drifted column and stored type. A column counts as absent when no file has it.
     """
-    rows = [(name, *r) for name, stored, declared in tables for r in schema_drift(stored, declared)]
+    rows = []
+    for name, stored, declared in tables:
+        present = {f.name.lower() for schema in stored for f in schema.fields}
+        drift = dict.fromkeys(r for schema in stored for r in schema_drift(schema, declared))
+        rows += [(name, *r) for r in drift if r[2] is not None or r[0].lower() not in present]
     return spark.createDataFrame(rows, SCHEMA_DRIFT)
 
 
@@ -214,7 +219,8 @@ def duration_drift(df: DataFrame, by: Sequence[str], start: str, end: str, recor
     Durations are whole seconds between the zone-less timestamps. Trips missing a time or the
     recorded duration are counted apart.
     """
-    seconds = F.timestamp_diff("SECOND", F.col(start), F.col(end))
+    # Subtracted as zone-less times: clock changes of the session's time zone play no part.
+    seconds = (F.col(end) - F.col(start)).cast("interval second").cast("bigint")
     gap = F.abs(F.col(recorded) - seconds)
     unknown = F.col(recorded).isNull() | F.col(start).isNull() | F.col(end).isNull()
     return (df.groupBy(*by)

@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import within
 from ..model import FHV, FHVHV, GREEN, SAMPLE, STREET_HAIL, YELLOW, Fleet, Period
-from ..operators import quality, reports
+from ..operators import quality, reports, zones
 from ..operators.conform import conform
 from ..operators.outliers import approx_quartiles, outside_fences
 from ..operators.star import Star, harmonise, split_star
@@ -59,9 +60,14 @@ def harmonised_source(src: SourceFolder) -> DataFrame:
     return harmonise([(refined_trips(src, f), f) for f in STREET_HAIL])
 
 
-def derived_star(spark: SparkSession, source_dir: str) -> Star:
-    """The star one load would store after refine and repair, derived without writing."""
-    return split_star(harmonised_source(source(spark, source_dir)))
+def derived_star(spark: SparkSession, source_dir: str, period: Period | None = None) -> Star:
+    """The star one load would store after refine and repair, derived without writing.
+
+    With a ``period`` only trips dropped off in it: the range reaches every scan, because the dropoff
+    time is part of the key by which trips are deduplicated.
+    """
+    trips = harmonised_source(source(spark, source_dir))
+    return split_star(trips if period is None else trips.where(within("dropoff_datetime", period)))
 
 
 def refined_lake(spark: SparkSession, source_dir: str) -> Lake:
@@ -149,9 +155,7 @@ def refine_green(spark: SparkSession, source_dir: str) -> DataFrame:
 def _repair(spark: SparkSession, source_dir: str, fleet: Fleet) -> DataFrame:
     src = source(spark, source_dir)
     lake = new_lake(spark)
-    lake.register_source(fleet, src.path(fleet.source_table))
     lake.register((fleet,))
-    pipeline.refine(lake, fleet)
     return pipeline.repair(lake, fleet, src.scan(fleet.staging_table))
 
 
@@ -187,7 +191,7 @@ def refine_yellow_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refine yellow as a stream over its landed monthly files; the refined rows emitted."""
     src = source(spark, source_dir)
     lake = new_lake(spark)
-    landing.land_available(src, lake, (YELLOW,))
+    landing.land_available(src, lake, (YELLOW,), exclude=())
     landed = spark.read.parquet(lake.location(RAW, YELLOW.raw_table))
     # About one source month per micro-batch, from the file listing of the landed month folders.
     files = landed.inputFiles()
@@ -284,12 +288,12 @@ def fact_id_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def avg_monthly_total_amount(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean monthly yellow revenue over January-May 2023 dropoffs, formatted."""
-    return reports.avg_monthly_revenue(derived_star(spark, source_dir), YELLOW.car_type, SAMPLE)
+    return reports.avg_monthly_revenue(derived_star(spark, source_dir, SAMPLE), YELLOW.car_type, SAMPLE)
 
 
 def avg_monthly_total_amount_green(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean monthly green revenue over January-May 2023 dropoffs, formatted."""
-    return reports.avg_monthly_revenue(derived_star(spark, source_dir), GREEN.car_type, SAMPLE)
+    return reports.avg_monthly_revenue(derived_star(spark, source_dir, SAMPLE), GREEN.car_type, SAMPLE)
 
 
 def monthly_total_amount(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -299,17 +303,18 @@ def monthly_total_amount(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def avg_hourly_passengers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passengers per dropoff hour over January-May 2023, both fleets, printed, ordered by hour."""
-    return reports.hourly_passenger_totals(derived_star(spark, source_dir), SAMPLE)
+    return reports.hourly_passenger_totals(derived_star(spark, source_dir, SAMPLE), SAMPLE)
 
 
 def hourly_passengers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips and passengers per dropoff month and hour of January-May 2023."""
-    return reports.hourly_passenger_figures(derived_star(spark, source_dir), SAMPLE)
+    return reports.hourly_passenger_figures(derived_star(spark, source_dir, SAMPLE), SAMPLE)
 
 
 def may_hourly_mean_passengers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean passengers per hour of day over the days of May 2023."""
-    return reports.daily_hourly_mean_passengers(derived_star(spark, source_dir), Period.months(2023, 5, 5))
+    may = Period.months(2023, 5, 5)
+    return reports.daily_hourly_mean_passengers(derived_star(spark, source_dir, may), may)
 
 
 def out_of_sample_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -395,11 +400,10 @@ def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Columns of each trip table whose stored type differs from, or is missing in, the declared
     raw schema of its fleet."""
     src = source(spark, source_dir)
-    tables = [(t, spark.read.parquet(src.path(t)).schema, f.raw_schema) for t, f in TRIP_TABLES]
+    tables = [(t, [schema for schema, _ in src.schemas(t)], f.raw_schema) for t, f in TRIP_TABLES]
     return quality.schema_drift_frame(spark, tables)
 
 
-
 def fhv_base_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """For-hire trips per normalised dispatching base and source file, with affiliation checks."""
     trips = source(spark, source_dir).scan(FHV.source_table)
@@ -412,3 +416,24 @@ def fhvhv_trip_time_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     trips = source(spark, source_dir).scan(FHVHV.source_table)
     return quality.duration_drift(trips, ["hvfhs_license_num", SOURCE_FILE], FHVHV.pickup, FHVHV.dropoff,
                                   "trip_time")
+
+
+# -- zones --------------------------------------------------------------------------------------------
+
+def pickups_by_zone_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, passengers and revenue per pickup zone and dropoff hour of January-May 2023, both fleets."""
+    src = source(spark, source_dir)
+    return zones.pickups_by_zone_hour([(src.scan(t), f) for t, f in STREET_TABLES], src.scan("taxi_zones"), SAMPLE)
+
+
+def refined_late_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips per street-hail file, those of the month before it, and those refined twice."""
+    src = source(spark, source_dir)
+    return quality.union_all([zones.late_rows(src.scan(f.source_table), src.scan(f.staging_table), f)
+                              for f in STREET_HAIL])
+
+
+def fhvhv_wait_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median and 90th percentile wait for each high-volume service, pickup zone and hour of day."""
+    src = source(spark, source_dir)
+    return zones.wait_times(src.scan(FHVHV.source_table), src.scan("taxi_zones"))

@@ -97,7 +97,7 @@ def land(source: SourceFolder, lake: Lake, periods: Sequence[tuple[Fleet, int, i
         files = [source_file_name(f, y, m) for y, m in keep]
         rows = (source.scan_files(f.source_table, f.raw_schema, files)
                 .withColumns({"source_year": file_year(), "source_month": file_month()}))
-        lake.write_periods(f, rows)
+        lake.write_periods(f, rows, keep)
 
     run_all([lambda n=name, k=keep: land_fleet(n, k) for name, keep in plan.items()])
     return Landing(landed=landed_counts(lake, plan), missing=missing)

@@ -10,6 +10,8 @@ Parquet reader evaluates (or, for a folder of files, a file-name filter on ``_me
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -73,12 +75,30 @@ class SourceFolder:
     def _has_source_column(self, table: str) -> bool:
         return SOURCE_FILE in self.columns(table)
 
+    def schemas(self, table: str) -> list[tuple[T.StructType, list[str]]]:
+        """The distinct schemas of a table's files, each with the paths that have it.
+
+        A dataset with a ``source_file`` column has one schema. Of a folder of monthly files every
+        footer is read, side by side, each in a task of its own.
+        """
+        if self._has_source_column(table):
+            return [(self.spark.read.parquet(self.path(table)).schema, [self.path(table)])]
+        paths = sorted(self.spark.read.parquet(self.path(table)).inputFiles())
+        with ThreadPoolExecutor(16) as pool:
+            found = list(pool.map(lambda path: self.spark.read.parquet(path).schema, paths))
+        return [(schema, [p for p, s in zip(paths, found) if s == schema])
+                for i, schema in enumerate(found) if schema not in found[:i]]
+
     def scan(self, table: str) -> DataFrame:
-        """All rows of ``table`` with the types they are stored with, plus ``source_file``."""
-        df = self.spark.read.parquet(self.path(table))
-        if SOURCE_FILE not in df.columns:
-            df = df.withColumn(SOURCE_FILE, F.col("_metadata.file_name"))
-        return df
+        """All rows of ``table`` with every stored column, plus ``source_file``.
+
+        Where monthly files differ, a column absent from a file reads as NULL and numeric types widen.
+        """
+        if self._has_source_column(table):
+            return self.spark.read.parquet(self.path(table))
+        parts = [self.spark.read.schema(schema).parquet(*paths).withColumn(SOURCE_FILE, F.col("_metadata.file_name"))
+                 for schema, paths in self.schemas(table)]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
     def scan_declared(self, table: str, declared: T.StructType, with_source: bool = True) -> DataFrame:
         """All rows of ``table`` under a declared schema, in declared column order.

@@ -17,6 +17,7 @@ job runs again, and concurrent writers to one table are not supported.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +28,6 @@ from ..model import DIM_TRIP_TIME, DIM_VENDOR, FACT_TRIP, FLEETS, PERIOD_COLUMNS
 RAW, REFINED, TRUSTED = "raw", "refined", "trusted"
 LAYERS = (RAW, REFINED, TRUSTED)
 STAR_TABLES = {"dim_vendor": DIM_VENDOR, "dim_trip_time": DIM_TRIP_TIME, "fact_trip": FACT_TRIP}
-# Star tables stored hash-bucketed on the trip-time key, so the fact-to-time join of every report
-# reads both sides already co-partitioned and runs without a shuffle.
-BUCKETED = {"dim_trip_time": "trip_time_id", "fact_trip": "trip_time_id"}
 
 
 def _columns_ddl(schema: T.StructType) -> str:
@@ -39,18 +37,10 @@ def _columns_ddl(schema: T.StructType) -> str:
 class Lake:
     """A lake rooted at ``root`` whose tables live in catalog databases named ``<prefix>_<layer>``."""
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str | None = None,
-                 buckets: int | None = None, bucket_star: bool = True):
+    def __init__(self, spark: SparkSession, root: str, prefix: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix or f"lake_{uuid.uuid4().hex[:10]}"
-        # Bucket count of the star tables; it is fixed when they are created. By default it follows
-        # the session's shuffle partitions, which a cluster sizes to its data. Bucketing spares every
-        # report a shuffle of the facts, but a trip-time key shared by a large share of all trips
-        # then stays in one bucket and one task; ``bucket_star=False`` stores the star unbucketed,
-        # so reports shuffle and adaptive execution splits such a key.
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.bucket_star = bucket_star
 
     # -- names and locations -------------------------------------------------------------------
 
@@ -79,7 +69,7 @@ class Lake:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}_{layer} LOCATION '{self.root}/{layer}'")
 
     def _create(self, layer: str, table: str, schema: T.StructType, location: str,
-                partitioned: bool = False, comment: str | None = None, bucket_by: str | None = None,
+                partitioned: bool = False, comment: str | None = None,
                 partition_by: tuple[str, ...] | None = None) -> None:
         cols = schema
         partition_by = PERIOD_COLUMNS if partitioned and partition_by is None else partition_by
@@ -87,8 +77,6 @@ class Lake:
             cols = T.StructType(schema.fields + [T.StructField(c, T.IntegerType(), True)
                                                  for c in partition_by])
         parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        if bucket_by:
-            parts += f" CLUSTERED BY ({bucket_by}) INTO {self.buckets} BUCKETS"
         note = f" COMMENT '{comment}'" if comment else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} ({_columns_ddl(cols)}) "
@@ -111,8 +99,7 @@ class Lake:
                 self._create(REFINED, f.raw_table, f.refined_schema, self.location(REFINED, f.raw_table),
                              comment=f"{f.name} trips, one row per vendor and trip times")
         for table, schema in STAR_TABLES.items():
-            bucket_by = BUCKETED.get(table) if self.bucket_star else None
-            self._create(TRUSTED, table, schema, self.location(TRUSTED, table), bucket_by=bucket_by)
+            self._create(TRUSTED, table, schema, self.location(TRUSTED, table))
         for f in fleets:
             self.recover(f)
 
@@ -157,27 +144,31 @@ class Lake:
 
     # -- writes ----------------------------------------------------------------------------------
 
-    def write_periods(self, fleet: Fleet, rows: DataFrame) -> None:
+    def write_periods(self, fleet: Fleet, rows: DataFrame, periods: Sequence[tuple[int, int]] = ()) -> None:
         """Store ``rows`` (declared raw columns plus the period columns) into the raw table.
 
-        Only the periods present in ``rows`` are replaced, whole; other periods are untouched.
+        Only the periods present in ``rows`` are replaced, whole; other periods are untouched. Of
+        ``periods``, those stored before that have no rows any more are emptied.
         """
-        cols = [f.name for f in fleet.raw_schema.fields] + list(PERIOD_COLUMNS)
-        (rows.select(*cols).write.mode("overwrite")
+        cols = [f.name for f in fleet.raw_schema.fields]
+        location = self.location(RAW, fleet.raw_table)
+        emptied = set()
+        if periods and self.stored(RAW, fleet.raw_table):
+            found = {tuple(r) for r in rows.select(*PERIOD_COLUMNS).distinct().collect()}
+            before = self.spark.read.parquet(location).select(*PERIOD_COLUMNS).distinct().collect()
+            emptied = ({tuple(r) for r in before} & set(periods)) - found
+        (rows.select(*cols, *PERIOD_COLUMNS).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*PERIOD_COLUMNS)
-         .parquet(self.location(RAW, fleet.raw_table)))
+         .parquet(location))
+        for period in sorted(emptied):
+            folder = "/".join(f"{c}={v}" for c, v in zip(PERIOD_COLUMNS, period))
+            rows.select(*cols).limit(0).write.mode("overwrite").parquet(f"{location}/{folder}")
         self.recover(fleet)
 
-    def _insert(self, layer: str, table: str, df: DataFrame, overwrite: bool, bucketed: bool = False) -> None:
+    def _insert(self, layer: str, table: str, df: DataFrame, overwrite: bool) -> None:
         name = self.name(layer, table)
-        target = self.spark.table(name).columns
-        rows = df.select(*target)
-        buckets = self._buckets(name)
-        if buckets and not bucketed:
-            # One task per bucket, so each write adds one file per bucket, not one per task and bucket.
-            rows = rows.repartition(buckets, *self._bucket_columns(name))
-        rows.write.insertInto(name, overwrite=overwrite)
+        df.select(*self.spark.table(name).columns).write.insertInto(name, overwrite=overwrite)
         self.spark.catalog.refreshTable(name)
 
     def save(self, layer: str, table: str, df: DataFrame) -> None:
@@ -186,34 +177,13 @@ class Lake:
         (df.write.mode("overwrite").option("path", self.location(layer, table)).format("parquet")
          .saveAsTable(self.name(layer, table)))
 
-    def _describe(self, name: str) -> dict:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-        return {r.col_name: r.data_type for r in rows}
+    def overwrite(self, layer: str, table: str, df: DataFrame) -> None:
+        """Replace all rows of a table with ``df`` (matched to the table's columns by name)."""
+        self._insert(layer, table, df, overwrite=True)
 
-    def _buckets(self, name: str) -> int | None:
-        """The bucket count the table was created with, or None when it is not bucketed."""
-        n = self._describe(name).get("Num Buckets")
-        return int(n) if n and int(n) > 0 else None
-
-    def _bucket_columns(self, name: str) -> list[str]:
-        cols = self._describe(name).get("Bucket Columns", "")
-        return [c.strip(" `") for c in cols.strip("[]").split(",") if c.strip(" `")]
-
-    def bucket_count(self, layer: str, table: str) -> int | None:
-        """Buckets of a stored table, or None when it is not bucketed."""
-        return self._buckets(self.name(layer, table))
-
-    def overwrite(self, layer: str, table: str, df: DataFrame, bucketed: bool = False) -> None:
-        """Replace all rows of a table with ``df`` (matched to the table's columns by name).
-
-        A bucketed table is written one task per bucket; pass ``bucketed=True`` when ``df`` is
-        already hash-partitioned on the bucket columns into the table's bucket count.
-        """
-        self._insert(layer, table, df, overwrite=True, bucketed=bucketed)
-
-    def append(self, layer: str, table: str, df: DataFrame, bucketed: bool = False) -> None:
+    def append(self, layer: str, table: str, df: DataFrame) -> None:
         """Add the rows of ``df`` to a table without looking at the rows already stored."""
-        self._insert(layer, table, df, overwrite=False, bucketed=bucketed)
+        self._insert(layer, table, df, overwrite=False)
 
     def counts(self) -> DataFrame:
         """Row counts of every stored table: ``(layer, table_name, rows)``."""
@@ -223,6 +193,8 @@ class Lake:
             if not self.spark.catalog.databaseExists(db):
                 continue
             for t in self.spark.catalog.listTables(db):
+                if t.isTemporary:  # temporary views are listed with every database
+                    continue
                 frames.append(self.spark.sql(
                     f"SELECT '{layer}' AS layer, '{t.name}' AS table_name, COUNT(*) AS rows "
                     f"FROM {db}.{t.name}"))

@@ -4,9 +4,7 @@ Every report filters the trip-time dimension by a half-open dropoff range first,
 the scan of a stored dimension as pushed Parquet filters and only matching rows enter the join with
 the facts. Joins are left to Spark's join selection and adaptive execution: the vendor dimension is
 broadcast when its measured size is under the broadcast threshold; the fact-to-time join, both sides
-of which grow with the trips, is a sort-merge join on ``trip_time_id`` that reads a stored star's
-bucketed tables without a shuffle (or shuffles both sides, with skew splitting, when the star is
-derived or stored unbucketed).
+of which grow with the trips, is a sort-merge join on ``trip_time_id`` with skew splitting.
 """
 
 from __future__ import annotations

@@ -46,8 +46,7 @@ def cluster_conf(input_bytes: int, partition_bytes: int = 256 * 1024 ** 2, min_p
 
     Shuffle partitions are sized so each holds about ``partition_bytes`` before adaptive execution
     coalesces small ones; adaptive execution also splits skewed join partitions and turns joins
-    whose measured side is small into broadcasts. Bucketed star tables take the shuffle partition
-    count of the session they are created in. Streams keep their key state in RocksDB, on local
+    whose measured side is small into broadcasts. Streams keep their key state in RocksDB, on local
     disk of each executor, instead of executor memory.
     """
     partitions = max(min_partitions, -(-input_bytes // partition_bytes))
@@ -58,7 +57,6 @@ def cluster_conf(input_bytes: int, partition_bytes: int = 256 * 1024 ** 2, min_p
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.sources.bucketing.enabled": "true",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }

@@ -14,12 +14,14 @@ Repeated rows are packed once each. Null keys are kept. Other columns are not ca
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,13 +50,34 @@ class Piece(NamedTuple):
         return len(self.ids) // WIDTH
 
 
+def word_pattern(spec: dict) -> regex.Pattern | None:
+    """The split pattern of a vocabulary that lower-cases text and merges each match by itself."""
+    steps = [step["type"] for step in (spec["normalizer"] or {}).get("normalizers", [])]
+    splits = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
+    if steps == ["NFC", "Replace", "Lowercase"] and [split["type"] for split in splits] == ["Split", "ByteLevel"]:
+        if splits[0]["invert"] and splits[0]["behavior"] == "Removed" and not splits[1]["use_regex"]:
+            return regex.compile(splits[0]["pattern"]["Regex"])
+    return None
+
+
 @lru_cache(maxsize=1)
 def encoded_words(vocabulary: str) -> Memo:
-    """Token ids of UTF-8 words as little-endian unsigned 32-bit bytes."""
-    encode = Tokenizer.from_str(vocabulary).encode
+    """Token ids of UTF-8 words as little-endian unsigned 32-bit bytes.
+
+    New words are common in any corpus, so printable ASCII ones take a short way: their parts, which
+    other words share, are merged and remembered by themselves.
+    """
+    tokenizer, spec = Tokenizer.from_str(vocabulary), json.loads(vocabulary)
+    encode, merge, pattern = tokenizer.encode, tokenizer.model.tokenize, word_pattern(spec)
+    added = [token["content"] for token in spec["added_tokens"]]
+    parts = Memo(lambda part: np.array([token.id for token in merge(part)], "<u4").tobytes())
 
     def ids(word: bytes) -> bytes:
-        return np.array(encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        text = word.decode()
+        if pattern and text.isascii() and text.isprintable() and not any(token in text for token in added):
+            parts.trim()
+            return b"".join(map(parts.__getitem__, pattern.findall(text.lower())))
+        return np.array(encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     return Memo(ids)
 

@@ -24,7 +24,7 @@ def word_count(text: Column) -> Column:
 class Memo(dict):
     """What ``make`` gives for each key asked for. ``trim`` empties it beyond ``limit`` entries."""
 
-    def __init__(self, make: Callable, limit: int = 400_000):
+    def __init__(self, make: Callable, limit: int = 800_000):
         super().__init__()
         self.make, self.limit = make, limit
 

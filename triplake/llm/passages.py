@@ -1,14 +1,20 @@
 """Removes passages that appeared before: every word in a run of 20 words that also starts earlier.
 
 Earlier means in a document with a smaller key, or in the same document further ahead. All runs of all
-documents are judged on the input, exactly, but few of them have to meet:
+documents are judged on the input, word by word.
 
 * The smallest hash among the 8-word phrases inside a run is its anchor. Equal runs have equal anchors,
-  and neighbouring runs mostly share theirs, so about one phrase in seven is an anchor.
-* Only stretches of text whose anchor recurs somewhere can hold a repeated run. The hashes of their runs
-  meet, and all but the first place of each are repeats.
+  and neighbouring runs mostly share theirs, so about one phrase in seven is an anchor. Only text whose
+  anchor recurs somewhere can hold a repeated run.
+* There, the hashes of runs are counted. A run found more than once is a recurring passage, taken from
+  its first place.
+* Passages are dealt to shards by their anchor, and each shard compiles them to an Aho-Corasick automaton
+  over words. A document's text goes only to the shards of its own recurring anchors, so the work grows
+  with the text and not with texts times shards. A shard with much text is compiled in several tasks,
+  which share the text among them.
+* What an automaton finds anywhere but in a passage's first place is a repeat.
 
-Stretches and repeats are kept as ranges per document, a few numbers each.
+Places are kept as ranges per document, a few numbers each.
 
 Null and empty texts have no words. Rows that share a key count as one document given several times:
 they don't repeat each other. A text shorter than a run never loses a word.
@@ -18,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,6 +36,8 @@ from .words import window_hashes, word_hashes
 
 RUN, PHRASE = 20, 8
 SMALL = 500_000  # documents whose ranges may be broadcast, some 50 MB
+SHARD = 50_000  # passages an automaton holds, about 100 MB
+SHARE = 2_000_000  # runs of text that one task looks through with an automaton
 
 
 def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -75,6 +84,92 @@ def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["key", "start", "run"])
 
 
+def segments(starts: np.ndarray, shards: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(shard, first, last) of each stretch of neighbouring run starts that belong to one shard."""
+    if len(starts):
+        own = shards[starts]
+        new = np.flatnonzero((np.diff(starts) != 1) | (np.diff(own) != 0)) + 1
+        for first, last in zip(np.append(0, new), np.append(new, len(starts)) - 1):
+            yield int(own[first]), int(starts[first]), int(starts[last])
+
+
+def texts_for(count: int):
+    """Deals passages (from their first places) and the text to look through to ``count`` shards."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 128):
+                part, rows, at = batch.slice(start, 128), [], []
+                for i, (text, ranges, known) in enumerate(zip(*part.columns[1:])):
+                    content = text.as_py()
+                    anchor, first, last = anchors(word_hashes(content))
+                    shards, words = np.repeat(anchor % count, last - first + 1), content.split()
+                    for is_text, places in enumerate((known, ranges)):
+                        for shard, begin, end in segments(spread(places), shards):
+                            rows.append((shard, bool(is_text), begin, b" ".join(words[begin:end + RUN])))
+                            at.append(i)
+                columns = zip(*rows) if rows else [()] * 4
+                types = pa.int64(), pa.bool_(), pa.int32(), pa.binary()
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array(at, pa.int32())), *(pa.array(c, t) for c, t in zip(columns, types))],
+                    ["key", "shard", "is_text", "start", "words"])
+
+    return deal
+
+
+class Passages:
+    """An Aho-Corasick automaton of runs of words, each with its first place."""
+
+    def __init__(self):
+        self.numbers, self.places, self.ready = {}, [], False
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+
+    def add(self, key, start: int, words: list[bytes]) -> None:
+        """Add the runs of a passage. Of equal runs the first one added counts."""
+        ids = tuple(self.numbers.setdefault(w, len(self.numbers) + 1) for w in words)
+        for i in range(len(ids) - RUN + 1):
+            run = ids[i:i + RUN]
+            if not self.automaton.exists(run):
+                self.automaton.add_word(run, len(self.places))
+                self.places.append((key, start + i))
+
+    def repeats(self, key, start: int, words: list[bytes]) -> list[int]:
+        """Where runs start that were added from another place."""
+        if not self.places:
+            return []
+        if not self.ready:
+            self.automaton.make_automaton()
+            self.ready = True
+        number, places, before = self.numbers.get, self.places, start - RUN + 1
+        return [before + end for end, i in self.automaton.iter(tuple([number(w, 0) for w in words]))
+                if places[i] != (key, before + end)]
+
+
+def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ranges of repeated runs. Rows come by automaton, its passages first, in order of their places."""
+    current, passages = None, Passages()
+    for batch in batches:
+        at, firsts, lasts = [], [], []
+        for i, (shard, share, is_text, start, words) in enumerate(zip(*(batch.column(c).to_pylist() for c in (
+                "shard", "share", "is_text", "start", "words")))):
+            if (shard, share) != current:
+                current, passages = (shard, share), Passages()
+            key = batch.column("key")[i].as_py()
+            if not is_text:
+                passages.add(key, start, words.split(b" "))
+                continue
+            found = np.array(passages.repeats(key, start, words.split(b" ")), np.int32)
+            if len(found):
+                new = np.flatnonzero(np.diff(found) != 1) + 1
+                firsts.append(found[np.append(0, new)])
+                lasts.append(found[np.append(new, len(found)) - 1] + RUN - 1)
+                at += [i] * (len(new) + 1)
+        if at:
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key").take(pa.array(at)), pa.array(np.concatenate(firsts)), pa.array(np.concatenate(lasts))],
+                ["key", "first", "last"])
+
+
 def spread(ranges: pa.ListScalar) -> np.ndarray:
     """All numbers within ranges given as first, last, first, last..."""
     ends = np.array(ranges.as_py() or [], np.int32).reshape(-1, 2)
@@ -102,10 +197,25 @@ def joined_ranges(rows: DataFrame) -> DataFrame:
 
 
 def beside(texts: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
-    """Join ranges to texts, without moving the texts while the ranges are small."""
-    ranges = ranges.withColumnRenamed("key", "_key").checkpoint()
+    """Join stored ranges to texts, without moving the texts while the ranges are small."""
     small = F.broadcast(ranges) if ranges.count() <= SMALL else ranges
-    return texts.join(small, F.col("key").eqNullSafe(F.col("_key")), how).select("key", "text", "ranges")
+    return texts.join(small.withColumnRenamed("key", "_key"), F.col("key").eqNullSafe(F.col("_key")), how).drop("_key")
+
+
+def repeated(texts: DataFrame, recurring: DataFrame, open_: DataFrame, known: DataFrame, shards: int, kind: str) -> DataFrame:
+    """Ranges (key, first, last) of words that the shards' automata find outside a passage's first place."""
+    loads = (recurring.groupBy(F.pmod("anchor", F.lit(shards)).alias("shard"))
+             .agg(F.ceil(F.sum(F.col("last") - F.col("first") + 1) / SHARE).cast("int").alias("shares")))
+    loads = F.broadcast(loads) if shards <= SMALL else loads
+    places = open_.join(known, open_["key"].eqNullSafe(known["key"]), "left").select(open_["key"], "ranges", "known")
+    dealt = (beside(texts, places, "inner")
+             .mapInArrow(texts_for(shards), f"key {kind}, shard long, is_text boolean, start int, words binary")
+             .join(loads, "shard"))
+    own = F.pmod(F.xxhash64("key", "start"), "shares").cast("int")
+    shares = F.when(F.col("is_text"), F.array(own)).otherwise(F.sequence(F.lit(0), F.col("shares") - 1))
+    return (dealt.withColumn("share", F.explode(shares)).repartition("shard", "share")
+            .sortWithinPartitions("shard", "share", "is_text", "key", "start")
+            .mapInArrow(located, f"key {kind}, first int, last int"))
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -114,11 +224,16 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     texts = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     kind = texts.schema["key"].dataType.simpleString()
     recurring = (texts.mapInArrow(stretches, f"key {kind}, anchor long, first int, last int")
-                 .withColumn("times", F.count("*").over(Window.partitionBy("anchor"))).filter("times > 1"))
-    found = beside(texts, joined_ranges(recurring), "inner").mapInArrow(runs, f"key {kind}, start int, run long")
-    places = Window.partitionBy("run").orderBy("key", "start")
-    repeats = (found.withColumn("place", F.rank().over(places)).filter("place > 1")
-               .select("key", F.col("start").alias("first"), (F.col("start") + RUN - 1).alias("last")))
+                 .withColumn("times", F.count("*").over(Window.partitionBy("anchor"))).filter("times > 1")
+                 .drop("times").checkpoint())
+    open_ = joined_ranges(recurring).checkpoint()
+    first_places = (beside(texts, open_, "inner").mapInArrow(runs, f"key {kind}, start int, run long")
+                    .groupBy("run").agg(F.min(F.struct("key", "start")).alias("place"), F.count("*").alias("times"))
+                    .filter("times > 1").select("place.key", F.col("place.start").alias("first"), F.col("place.start").alias("last")))
+    known = joined_ranges(first_places).withColumnRenamed("ranges", "known").checkpoint()
+    held = F.aggregate("known", F.lit(0), lambda total, end: end - total) + F.size("known") / 2  # first, last, first...
+    passages = int(known.agg(F.sum(held)).first()[0] or 0)
+    repeats = repeated(texts, recurring, open_, known, 1 + passages // SHARD, kind)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,5 +252,5 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                     [part.column(0), *(pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.string())))],
                     [key, "n_words", "n_removed", "kept"])
 
-    return beside(texts, joined_ranges(repeats), "left").mapInArrow(
+    return beside(texts, joined_ranges(repeats).checkpoint(), "left").mapInArrow(
         remove, f"`{key}` {kind}, n_words long, n_removed long, kept string")

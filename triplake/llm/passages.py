@@ -6,13 +6,14 @@ documents are judged on the input, word by word.
 * The smallest hash among the 8-word phrases inside a run is its anchor. Equal runs have equal anchors,
   and neighbouring runs mostly share theirs, so about one phrase in seven is an anchor. Only text whose
   anchor recurs somewhere can hold a repeated run.
-* There, the hashes of runs are counted. A run found more than once is a recurring passage, taken from
-  its first place.
+* A stretch of neighbouring runs that share an anchor mostly recurs as a whole: where all stretches of an
+  anchor are alike, one is a recurring passage. Where they differ, the runs inside are counted, and each
+  that recurs is a passage. Passages are taken from their first places.
 * Passages are dealt to shards by their anchor, and each shard compiles them to an Aho-Corasick automaton
   over words. A document's text goes only to the shards of its own recurring anchors, so the work grows
   with the text and not with texts times shards. A shard with much text is compiled in several tasks,
   which share the text among them.
-* What an automaton finds anywhere but in a passage's first place is a repeat.
+* What an automaton finds later than a passage's first place is a repeat.
 
 Places are kept as ranges per document, a few numbers each.
 
@@ -29,10 +30,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ..session import shared_dir
-from .words import window_hashes, word_hashes
+from .words import mixed, window_hashes, word_hashes
 
 RUN, PHRASE = 20, 8
 SMALL = 500_000  # documents whose ranges may be broadcast, some 50 MB
@@ -60,11 +60,17 @@ def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, 512):
             part = batch.slice(start, 512)
-            found = [anchors(word_hashes(t.as_py())) for t in part.column(1)]
+            found = []
+            for text in part.column(1):
+                words = word_hashes(text.as_py())
+                anchor, first, last = anchors(words)
+                every = window_hashes(words, RUN)  # the outer two runs cover a stretch
+                content = (mixed(every[first]) + every[last]).view(np.int64) if len(first) else anchor
+                found.append((anchor, first, last, content))
             row = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
             columns = [pa.array(np.concatenate(c)) for c in zip(*found)]
             yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(row)), *columns],
-                                             ["key", "anchor", "first", "last"])
+                                             ["key", "anchor", "first", "last", "content"])
 
 
 def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,6 +90,14 @@ def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["key", "start", "run"])
 
 
+def spread(ranges: pa.ListScalar) -> np.ndarray:
+    """All numbers within ranges given as first, last, first, last..."""
+    ends = np.array(ranges.as_py() or [], np.int32).reshape(-1, 2)
+    sizes = ends[:, 1] - ends[:, 0] + 1
+    return (np.repeat(ends[:, 0] - np.concatenate([[0], sizes.cumsum()[:-1]])[:len(sizes)], sizes)
+            + np.arange(sizes.sum())).astype(np.int32)
+
+
 def segments(starts: np.ndarray, shards: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """(shard, first, last) of each stretch of neighbouring run starts that belong to one shard."""
     if len(starts):
@@ -100,82 +114,84 @@ def texts_for(count: int):
         for batch in batches:
             for start in range(0, batch.num_rows, 128):
                 part, rows, at = batch.slice(start, 128), [], []
-                for i, (text, ranges, known) in enumerate(zip(*part.columns[1:])):
+                for i, (text, *ranges) in enumerate(zip(*part.columns[1:])):
                     content = text.as_py()
                     anchor, first, last = anchors(word_hashes(content))
                     shards, words = np.repeat(anchor % count, last - first + 1), content.split()
-                    for is_text, places in enumerate((known, ranges)):
-                        for shard, begin, end in segments(spread(places), shards):
-                            rows.append((shard, bool(is_text), begin, b" ".join(words[begin:end + RUN])))
-                            at.append(i)
-                columns = zip(*rows) if rows else [()] * 4
-                types = pa.int64(), pa.bool_(), pa.int32(), pa.binary()
+                    opened, alike, runs_ = (spread(r) for r in ranges)
+                    whole = np.isin(first, alike)
+                    pieces = [(False, RUN + int(l - f), int(s), int(f), int(l))
+                              for s, f, l in zip(anchor[whole] % count, first[whole], last[whole])]
+                    pieces += [(False, RUN, *piece) for piece in segments(runs_, shards)]
+                    pieces += [(True, 0, *piece) for piece in segments(opened, shards)]
+                    rows += [(shard, is_text, width, begin, b" ".join(words[begin:end + RUN]))
+                             for is_text, width, shard, begin, end in pieces]
+                    at += [i] * len(pieces)
+                columns = zip(*rows) if rows else [()] * 5
+                types = pa.int64(), pa.bool_(), pa.int32(), pa.int32(), pa.binary()
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(at, pa.int32())), *(pa.array(c, t) for c, t in zip(columns, types))],
-                    ["key", "shard", "is_text", "start", "words"])
+                    ["key", "shard", "is_text", "width", "start", "words"])
 
     return deal
 
 
 class Passages:
-    """An Aho-Corasick automaton of runs of words, each with its first place."""
+    """An Aho-Corasick automaton over words that knows a place of each passage."""
 
     def __init__(self):
         self.numbers, self.places, self.ready = {}, [], False
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
 
-    def add(self, key, start: int, words: list[bytes]) -> None:
-        """Add the runs of a passage. Of equal runs the first one added counts."""
-        ids = tuple(self.numbers.setdefault(w, len(self.numbers) + 1) for w in words)
-        for i in range(len(ids) - RUN + 1):
-            run = ids[i:i + RUN]
-            if not self.automaton.exists(run):
-                self.automaton.add_word(run, len(self.places))
-                self.places.append((key, start + i))
-
-    def repeats(self, key, start: int, words: list[bytes]) -> list[int]:
-        """Where runs start that were added from another place."""
+    def add(self, key, start: int, words: list[bytes], width: int) -> None:
+        """Add all passages of ``width`` words. Of equal ones the last added counts; the leftmost comes last."""
+        ids = tuple([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words])
+        for i in range(len(ids) - width, -1, -1):
+            self.automaton.add_word(ids[i:i + width], len(self.places))
+            self.places.append(((key is not None, key, start + i), width))
+
+    def repeats(self, key, start: int, words: list[bytes]) -> list[tuple[int, int]]:
+        """First and last word of each passage found later than its known place."""
         if not self.places:
             return []
         if not self.ready:
             self.automaton.make_automaton()
             self.ready = True
-        number, places, before = self.numbers.get, self.places, start - RUN + 1
-        return [before + end for end, i in self.automaton.iter(tuple([number(w, 0) for w in words]))
-                if places[i] != (key, before + end)]
+        number, found = self.numbers.get, []
+        for end, i in self.automaton.iter(tuple([number(w, 0) for w in words])):
+            place, width = self.places[i]
+            first = start + end - width + 1
+            if place < (key is not None, key, first):
+                found.append((first, start + end))
+        return found
 
 
 def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ranges of repeated runs. Rows come by automaton, its passages first, in order of their places."""
+    """Ranges of repeated words. Rows come by automaton, its passages first, from the last place to the first."""
     current, passages = None, Passages()
     for batch in batches:
-        at, firsts, lasts = [], [], []
-        for i, (shard, share, is_text, start, words) in enumerate(zip(*(batch.column(c).to_pylist() for c in (
-                "shard", "share", "is_text", "start", "words")))):
+        at, ranges = [], [np.zeros((0, 2), np.int32)]
+        names = "key", "shard", "share", "is_text", "width", "start", "words"
+        for i, (key, shard, share, is_text, width, start, words) in enumerate(zip(*(batch[c].to_pylist() for c in names))):
             if (shard, share) != current:
                 current, passages = (shard, share), Passages()
-            key = batch.column("key")[i].as_py()
             if not is_text:
-                passages.add(key, start, words.split(b" "))
+                passages.add(key, start, words.split(b" "), width)
                 continue
-            found = np.array(passages.repeats(key, start, words.split(b" ")), np.int32)
-            if len(found):
-                new = np.flatnonzero(np.diff(found) != 1) + 1
-                firsts.append(found[np.append(0, new)])
-                lasts.append(found[np.append(new, len(found)) - 1] + RUN - 1)
-                at += [i] * (len(new) + 1)
-        if at:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key").take(pa.array(at)), pa.array(np.concatenate(firsts)), pa.array(np.concatenate(lasts))],
-                ["key", "first", "last"])
+            found = passages.repeats(key, start, words.split(b" "))
+            if found:
+                ranges.append(merged(np.array(sorted(found), np.int32)))
+                at += [i] * len(ranges[-1])
+        first, last = np.concatenate(ranges).T
+        yield pa.RecordBatch.from_arrays([batch["key"].take(pa.array(at, pa.int32())), pa.array(first), pa.array(last)],
+                                         ["key", "first", "last"])
 
 
-def spread(ranges: pa.ListScalar) -> np.ndarray:
-    """All numbers within ranges given as first, last, first, last..."""
-    ends = np.array(ranges.as_py() or [], np.int32).reshape(-1, 2)
-    sizes = ends[:, 1] - ends[:, 0] + 1
-    return (np.repeat(ends[:, 0] - np.concatenate([[0], sizes.cumsum()[:-1]])[:len(sizes)], sizes)
-            + np.arange(sizes.sum())).astype(np.int32)
+def merged(ranges: np.ndarray) -> np.ndarray:
+    """Ranges (first, last), sorted by their first numbers, with touching ones as one."""
+    first, last = ranges[:, 0], np.maximum.accumulate(ranges[:, 1])
+    new = np.concatenate([[True], first[1:] > last[:-1] + 1])
+    return np.column_stack([first[new], last[np.append(new[1:], True)]])
 
 
 def joined_ranges(rows: DataFrame) -> DataFrame:
@@ -187,9 +203,7 @@ def joined_ranges(rows: DataFrame) -> DataFrame:
             out = []
             for one in lists:
                 ends = np.unique(one.values.to_numpy())  # first << 32 | last
-                first, last = ends >> 32, np.maximum.accumulate(ends & 0xFFFFFFFF)
-                new = np.concatenate([[True], first[1:] > last[:-1] + 1])
-                out.append(np.column_stack([first[new], last[np.append(new[1:], True)]]).ravel().astype(np.int32))
+                out.append(merged(np.column_stack([ends >> 32, ends & 0xFFFFFFFF])).ravel().astype(np.int32))
             yield pa.array(out, pa.list_(pa.int32()))
 
     packed = F.collect_list(F.shiftleft(F.col("first").cast("long"), 32) + F.col("last"))
@@ -202,19 +216,41 @@ def beside(texts: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
     return texts.join(small.withColumnRenamed("key", "_key"), F.col("key").eqNullSafe(F.col("_key")), how).drop("_key")
 
 
-def repeated(texts: DataFrame, recurring: DataFrame, open_: DataFrame, known: DataFrame, shards: int, kind: str) -> DataFrame:
-    """Ranges (key, first, last) of words that the shards' automata find outside a passage's first place."""
+def passages(texts: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
+    """Recurring stretches (key, anchor, first, last), and ranges of each key: ``ranges`` that hold them, and
+    the first places of passages, as whole stretches (``alike``) and as runs (``runs``)."""
+    found = texts.mapInArrow(stretches, f"key {kind}, anchor long, first int, last int, content long")
+    marks = (found.groupBy("anchor").agg(F.min(F.struct("key", "first", "last")).alias("place"), F.count("*").alias("times"),
+                                         (F.min("content") == F.max("content")).alias("alike"))
+             .filter("times > 1").drop("times").checkpoint())
+    known = marks.select("anchor", "alike")
+    recurring = found.drop("content").join(F.broadcast(known) if known.count() <= SMALL else known, "anchor").checkpoint()
+    first_runs = (beside(texts, joined_ranges(recurring.filter("not alike")).checkpoint(), "inner")
+                  .mapInArrow(runs, f"key {kind}, start int, run long")
+                  .groupBy("run").agg(F.min(F.struct("key", "start")).alias("place"), F.count("*").alias("times"))
+                  .filter("times > 1").select("place.key", F.col("place.start").alias("first"), F.col("place.start").alias("last")))
+    places = joined_ranges(recurring)
+    for name, rows in (("alike", marks.filter("alike").select("place.*")), ("runs", first_runs)):
+        more = joined_ranges(rows).select(F.col("key").alias("_key"), F.col("ranges").alias(name))
+        places = places.join(more, F.col("key").eqNullSafe(F.col("_key")), "left").drop("_key")
+    return recurring, places.checkpoint()
+
+
+def repeated(texts: DataFrame, kind: str) -> DataFrame:
+    """Ranges (key, first, last) of words that the shards' automata find later than a passage's first place."""
+    recurring, places = passages(texts, kind)
+    length = lambda ranges: F.coalesce(  # of first, last, first, last...
+        F.aggregate(ranges, F.lit(0), lambda total, end: end - total) + F.size(ranges) / 2, F.lit(0))
+    shards = 1 + int(places.agg(F.sum(length("alike") / 4 + length("runs"))).first()[0] or 0) // SHARD
     loads = (recurring.groupBy(F.pmod("anchor", F.lit(shards)).alias("shard"))
              .agg(F.ceil(F.sum(F.col("last") - F.col("first") + 1) / SHARE).cast("int").alias("shares")))
-    loads = F.broadcast(loads) if shards <= SMALL else loads
-    places = open_.join(known, open_["key"].eqNullSafe(known["key"]), "left").select(open_["key"], "ranges", "known")
     dealt = (beside(texts, places, "inner")
-             .mapInArrow(texts_for(shards), f"key {kind}, shard long, is_text boolean, start int, words binary")
-             .join(loads, "shard"))
+             .mapInArrow(texts_for(shards), f"key {kind}, shard long, is_text boolean, width int, start int, words binary")
+             .join(F.broadcast(loads) if shards <= SMALL else loads, "shard"))
     own = F.pmod(F.xxhash64("key", "start"), "shares").cast("int")
-    shares = F.when(F.col("is_text"), F.array(own)).otherwise(F.sequence(F.lit(0), F.col("shares") - 1))
-    return (dealt.withColumn("share", F.explode(shares)).repartition("shard", "share")
-            .sortWithinPartitions("shard", "share", "is_text", "key", "start")
+    share = F.when(F.col("is_text"), F.array(own)).otherwise(F.sequence(F.lit(0), F.col("shares") - 1))
+    return (dealt.withColumn("share", F.explode(share)).repartition("shard", "share")
+            .sortWithinPartitions("shard", "share", "is_text", F.desc("key"), F.desc("start"))
             .mapInArrow(located, f"key {kind}, first int, last int"))
 
 
@@ -223,18 +259,6 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     shared_dir(docs.sparkSession)
     texts = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     kind = texts.schema["key"].dataType.simpleString()
-    recurring = (texts.mapInArrow(stretches, f"key {kind}, anchor long, first int, last int")
-                 .withColumn("times", F.count("*").over(Window.partitionBy("anchor"))).filter("times > 1")
-                 .drop("times").checkpoint())
-    open_ = joined_ranges(recurring).checkpoint()
-    first_places = (beside(texts, open_, "inner").mapInArrow(runs, f"key {kind}, start int, run long")
-                    .groupBy("run").agg(F.min(F.struct("key", "start")).alias("place"), F.count("*").alias("times"))
-                    .filter("times > 1").select("place.key", F.col("place.start").alias("first"), F.col("place.start").alias("last")))
-    known = joined_ranges(first_places).withColumnRenamed("ranges", "known").checkpoint()
-    held = F.aggregate("known", F.lit(0), lambda total, end: end - total) + F.size("known") / 2  # first, last, first...
-    passages = int(known.agg(F.sum(held)).first()[0] or 0)
-    repeats = repeated(texts, recurring, open_, known, 1 + passages // SHARD, kind)
-
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
@@ -252,5 +276,5 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                     [part.column(0), *(pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.string())))],
                     [key, "n_words", "n_removed", "kept"])
 
-    return beside(texts, joined_ranges(repeats).checkpoint(), "left").mapInArrow(
+    return beside(texts, joined_ranges(repeated(texts, kind)).checkpoint(), "left").mapInArrow(
         remove, f"`{key}` {kind}, n_words long, n_removed long, kept string")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from triplake.llm import grades, neighbours
+from triplake.llm import grades, neighbours, passages
 from triplake.llm.fertility import judge, measures
 from triplake.llm.mixing import mix_sources, source_targets
 from triplake.llm.packing import pack_documents
@@ -209,7 +209,10 @@ def test_shards_grow_into_the_new_one_only(spark, docs):
     assert set(shares) == {0, 1} and 2.6 < shares[0] / shares[1] < 3.4
 
 
-def test_repeated_passages_equal_brute_force(docs, empty):
+@pytest.mark.parametrize("shard, share", [(passages.SHARD, passages.SHARE), (40, 300)])
+def test_repeated_passages_equal_brute_force(docs, empty, monkeypatch, shard, share):
+    monkeypatch.setattr(passages, "SHARD", shard)
+    monkeypatch.setattr(passages, "SHARE", share)
     seen, expected = set(), {}
     for i, text in enumerate(texts()):
         words = WORD.findall(text or "")

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from .storage import stored
 from .words import mixed, window_hashes, word_hashes
 
 RUN, PHRASE = 20, 8
@@ -170,7 +170,7 @@ def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ranges of repeated words. Rows come by automaton, its passages first, from the last place to the first."""
     current, passages = None, Passages()
     for batch in batches:
-        at, ranges = [], [np.zeros((0, 2), np.int32)]
+        at, firsts, lasts = [], [], []
         names = "key", "shard", "share", "is_text", "width", "start", "words"
         for i, (key, shard, share, is_text, width, start, words) in enumerate(zip(*(batch[c].to_pylist() for c in names))):
             if (shard, share) != current:
@@ -178,13 +178,16 @@ def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not is_text:
                 passages.add(key, start, words.split(b" "), width)
                 continue
-            found = passages.repeats(key, start, words.split(b" "))
-            if found:
-                ranges.append(merged(np.array(sorted(found), np.int32)))
-                at += [i] * len(ranges[-1])
-        first, last = np.concatenate(ranges).T
-        yield pa.RecordBatch.from_arrays([batch["key"].take(pa.array(at, pa.int32())), pa.array(first), pa.array(last)],
-                                         ["key", "first", "last"])
+            for first, last in sorted(passages.repeats(key, start, words.split(b" "))):
+                if at and at[-1] == i and first <= lasts[-1] + 1:
+                    lasts[-1] = max(last, lasts[-1])
+                else:
+                    at.append(i)
+                    firsts.append(first)
+                    lasts.append(last)
+        yield pa.RecordBatch.from_arrays(
+            [batch["key"].take(pa.array(at, pa.int32())), pa.array(firsts, pa.int32()), pa.array(lasts, pa.int32())],
+            ["key", "first", "last"])
 
 
 def merged(ranges: np.ndarray) -> np.ndarray:
@@ -220,12 +223,13 @@ def passages(texts: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
     """Recurring stretches (key, anchor, first, last), and ranges of each key: ``ranges`` that hold them, and
     the first places of passages, as whole stretches (``alike``) and as runs (``runs``)."""
     found = texts.mapInArrow(stretches, f"key {kind}, anchor long, first int, last int, content long")
-    marks = (found.groupBy("anchor").agg(F.min(F.struct("key", "first", "last")).alias("place"), F.count("*").alias("times"),
-                                         (F.min("content") == F.max("content")).alias("alike"))
-             .filter("times > 1").drop("times").checkpoint())
+    marks = stored(
+        found.groupBy("anchor").agg(F.min(F.struct("key", "first", "last")).alias("place"), F.count("*").alias("times"),
+                                    (F.min("content") == F.max("content")).alias("alike"))
+        .filter("times > 1").drop("times"))
     known = marks.select("anchor", "alike")
-    recurring = found.drop("content").join(F.broadcast(known) if known.count() <= SMALL else known, "anchor").checkpoint()
-    first_runs = (beside(texts, joined_ranges(recurring.filter("not alike")).checkpoint(), "inner")
+    recurring = stored(found.drop("content").join(F.broadcast(known) if known.count() <= SMALL else known, "anchor"))
+    first_runs = (beside(texts, stored(joined_ranges(recurring.filter("not alike"))), "inner")
                   .mapInArrow(runs, f"key {kind}, start int, run long")
                   .groupBy("run").agg(F.min(F.struct("key", "start")).alias("place"), F.count("*").alias("times"))
                   .filter("times > 1").select("place.key", F.col("place.start").alias("first"), F.col("place.start").alias("last")))
@@ -233,7 +237,7 @@ def passages(texts: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
     for name, rows in (("alike", marks.filter("alike").select("place.*")), ("runs", first_runs)):
         more = joined_ranges(rows).select(F.col("key").alias("_key"), F.col("ranges").alias(name))
         places = places.join(more, F.col("key").eqNullSafe(F.col("_key")), "left").drop("_key")
-    return recurring, places.checkpoint()
+    return recurring, stored(places)
 
 
 def repeated(texts: DataFrame, kind: str) -> DataFrame:
@@ -256,7 +260,6 @@ def repeated(texts: DataFrame, kind: str) -> DataFrame:
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each document's key, n_words, n_removed and the kept words, joined by single spaces."""
-    shared_dir(docs.sparkSession)
     texts = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     kind = texts.schema["key"].dataType.simpleString()
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -276,5 +279,5 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                     [part.column(0), *(pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.string())))],
                     [key, "n_words", "n_removed", "kept"])
 
-    return beside(texts, joined_ranges(repeated(texts, kind)).checkpoint(), "left").mapInArrow(
+    return beside(texts, stored(joined_ranges(repeated(texts, kind))), "left").mapInArrow(
         remove, f"`{key}` {kind}, n_words long, n_removed long, kept string")

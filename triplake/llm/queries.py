@@ -11,7 +11,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
 from .fertility import judge, measures
 from .grades import fit_grades, graded
 from .mixing import mix_sources
@@ -22,6 +21,7 @@ from .secret_scan import FORMS, secret_spans, spelled
 from .shards import even_tree, shard_of, with_slots
 from .similar import similar_documents
 from .token_counts import token_count
+from .storage import stored
 from .words import word_count
 
 
@@ -75,8 +75,7 @@ def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Plain measures of each document and whether it keeps to its language's tokeniser bands."""
     measured = documents(spark, source_dir).select(
         "doc_id", "lang", measures(F.col("text"), vocabulary("piece_bpe_32k.model")).alias("measures"))
-    shared_dir(spark)
-    return judge(measured.checkpoint()).select(
+    return judge(stored(measured)).select(
         "doc_id", *(f"measures.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
         "base_failed", "kept")
 

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..session import shared_dir
+from .storage import stored
 from .words import mixed, window_hashes, word_hashes
 
 SHINGLE = 5
@@ -195,7 +195,7 @@ def components(links: DataFrame) -> DataFrame:
     Neighbours are tied to the smallest one of each node, in turn the larger and the smaller ones,
     until nothing changes. Long chains shrink by half or more each time.
     """
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -203,8 +203,8 @@ def components(links: DataFrame) -> DataFrame:
         edges = (both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .unionByName(least.filter("m < a").select("a", F.col("m").alias("b"))).filter("a > b").distinct())
         least = edges.groupBy("a").agg(F.min("b").alias("m"))
-        edges = (edges.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .unionByName(least.select("a", F.col("m").alias("b"))).filter("a > b").distinct().checkpoint())
+        edges = stored(edges.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+                       .unionByName(least.select("a", F.col("m").alias("b"))).filter("a > b").distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             return (edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
@@ -214,20 +214,19 @@ def components(links: DataFrame) -> DataFrame:
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each document's key, n_shingles and component: the smallest key that similar pairs lead to."""
-    shared_dir(docs.sparkSession)
     texts = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
-    met = meetings(per_text(texts, words_to_publish, "word long, node long, size int, band byte, spare int")).checkpoint()
-    nodes = met.select("node").distinct().checkpoint()
+    met = stored(meetings(per_text(texts, words_to_publish, "word long, node long, size int, band byte, spare int")))
+    nodes = stored(met.select("node").distinct())
     wanted = F.broadcast(nodes) if nodes.count() <= SMALL else nodes
-    sets = (per_text(texts, full_sets, "node long, sketch array<long>, hashes array<long>")
-            .join(wanted, "node", "left_semi").dropDuplicates(["node"]).checkpoint())
+    sets = stored(per_text(texts, full_sets, "node long, sketch array<long>, hashes array<long>")
+                  .join(wanted, "node", "left_semi").dropDuplicates(["node"]))
 
     ends = met.groupBy("word").agg(F.min(F.struct("node", "size")).alias("x"), F.max(F.struct("node", "size")).alias("y"))
     pairs = (met.join(ends, "word").select("node", "size", F.explode(F.array("x", "y")).alias("end"))
              .filter((F.col("node") != F.col("end.node"))
                      & (4 * F.least("size", "end.size") >= 3 * F.greatest("size", "end.size")))
              .select(F.least("node", "end.node").alias("a"), F.greatest("node", "end.node").alias("b")).distinct())
-    links = confirmed(pairs, sets).checkpoint()
+    links = stored(confirmed(pairs, sets))
 
     grouped = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("group"))
     rows = met.join(grouped, "node", "left").withColumn("group", F.coalesce("group", "node"))
@@ -244,8 +243,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     grouped = components(links.unionByName(more))
 
     every = per_text(texts, members, f"key {texts.schema['key'].dataType.simpleString()}, size long, node long")
-    every = (every.join(grouped, "node", "left")
-             .select("key", "size", F.coalesce("component", "node").alias("component")).checkpoint())
+    every = stored(every.join(grouped, "node", "left")
+                   .select("key", "size", F.coalesce("component", "node").alias("component")))
     names = every.filter("component is not null").groupBy("component").agg(F.min("key").alias("name"))
     return every.join(names, "component", "left").select(
         F.col("key").alias(key), F.col("size").alias("n_shingles"), F.coalesce("name", "key").alias("component"))

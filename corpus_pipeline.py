@@ -17,6 +17,7 @@ from triplake.llm.packing import pack_documents
 from triplake.llm.queries import repeating_weights, vocabulary
 from triplake.llm.secret_scan import redacted, secret_spans
 from triplake.llm.similar import SMALL, similar_documents
+from triplake.llm.storage import stored
 from triplake.llm.words import word_count
 from triplake.session import work_dir
 
@@ -29,7 +30,7 @@ def well_formed(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 def without_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group of similar ones: that of the smallest id. Rows of one id stay together."""
-    copies = (similar_documents(docs).filter("component < doc_id").select("doc_id").distinct().checkpoint())
+    copies = stored(similar_documents(docs).filter("component < doc_id").select("doc_id").distinct())
     return docs.join(F.broadcast(copies) if copies.count() <= SMALL else copies, "doc_id", "left_anti").select(docs.columns)
 
 

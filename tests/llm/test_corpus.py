@@ -124,6 +124,19 @@ def test_rules_measure_whole_texts(docs, empty):
     assert judged(empty).count() == 0
 
 
+@pytest.mark.parametrize("lang", ["en", "xx"])
+def test_rules_reject_poor_texts_however_many(spark, sf001, lang):
+    """Three of four texts have symbols put behind every word, made up for the test."""
+    plain = spark.read.parquet(f"{sf001}/documents.parquet").filter("lang = 'en' and text not rlike '[#*$%&|<>]'")
+    poor = F.col("doc_id") % 4 > 0
+    text = F.when(poor, F.regexp_replace("text", r"(\S+)", "$1###")).otherwise(F.col("text"))
+    docs = plain.select(poor.alias("poor"), F.lit(lang).alias("lang"),
+                        measures(text, vocabulary("piece_bpe_32k.model")).alias("measures"))
+    kept = {r.poor: r.share for r in judge(docs).filter("not base_failed").groupBy("poor")
+            .agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[False] > 0.98 and kept[True] < 0.1
+
+
 def test_secrets_are_found_and_masked(spark):
     key = "kR7zQ2mX9vT4bN8cL1pW6yH3"  # made up
     rows = [(f"é token = abcdefg1 then AKIA{'Q1' * 8}", "assign:2:18,access:24:44"), (f"see {key} here", "random_base64:4:28"),

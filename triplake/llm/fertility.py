@@ -1,16 +1,19 @@
 """Rejects documents whose text a public vocabulary splits unlike other text of the same language.
 
 Fertility is measured over whole texts: characters per token, the share of tokens that fall back to
-single bytes, and the entropy of the document's tokens. What is usual depends on the language and on
-the length, so documents are compared within their language and their power of two of tokens. The
-middle half of such a class, over all its documents that pass the plain rules, gives its centre and
-spread. A document is rejected when it lies ``FAR`` spreads below the centre in characters per token or
-entropy, ``JOINTLY`` in both together, or ``FAR`` above it in byte fallback.
+single bytes, and the entropy of the document's tokens. What is usual depends on the language, and for
+entropy and spreads on the length, in which they vary smoothly. ``USUAL`` holds it as fixed numbers, so
+no amount of poor text changes how a document is judged. A document is rejected when it lies ``FAR``
+spreads below the usual in characters per token or entropy, ``JOINTLY`` in both together, or ``FAR``
+above it in byte fallback.
+
+A language that ``USUAL`` lacks is judged by the best tenth of its texts, which poor ones can only shift
+noticeably when they make up most of the language. Texts of a null language may be in any, so they are
+held to the lowest numbers of ``USUAL``, or to their best tenth if that is lower still.
 
 Plain rules come first: too few words, or too many words inside repeated windows of three words.
 
-Null and empty texts have no words and are rejected. A null language is a class of its own. Repeated
-rows are judged alike. Other columns pass through.
+Null and empty texts have no words and are rejected. Repeated rows are judged alike. Other columns pass through.
 """
 
 from __future__ import annotations
@@ -28,7 +31,13 @@ from sentencepiece import SentencePieceProcessor
 from .words import Memo
 
 FAR, JOINTLY = 8.0, 5.0
-LEAST_SPREAD = 0.02  # of the centre, or of all tokens for byte fallback
+LEAST_SPREAD = 0.02  # of what is usual, or of all tokens for byte fallback
+CHARS_SPREAD = 0.9  # of characters per token, times the root of the number of tokens
+#: Characters per token, the entropy that long texts approach, and what a text lacks of it times the root of
+#: its number of tokens. Medians of good prose under the 32,000-piece vocabulary; others need their own.
+USUAL = {"de": (2.24, 6.95, 12.6), "en": (2.22, 7.20, 14.8), "es": (1.94, 7.03, 13.5), "fr": (1.98, 6.86, 11.6)}
+BEST = {"_chars": 0.9, "_entropy": 0.9, "_bytes": 0.1}  # where the best tenth begins
+TO_BEST = 1.28  # spreads from the centre to there
 SYMBOLS = b"#*$%&|<>"
 NOT_COUNTED = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))  # separators, and all but the first byte of a character
 MEASURES = ("struct<n_words: long, word_chars: long, n_symbols: long, n_dup_lines: long, n_repeat_words: long,"
@@ -105,28 +114,37 @@ def measures(text: Column, model_path: str) -> Column:
     return measure.asNondeterministic()(F.coalesce(text, F.lit("")).cast("binary"))
 
 
-def judge(measured: DataFrame, language: str = "lang", least_words: int = 50, most_repeats: int = 50) -> DataFrame:
+def judge(measured: DataFrame, language: str = "lang", least_words: int = 50, most_repeats: int = 50,
+          usual: dict[str, tuple[float, float, float]] = USUAL) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to documents with a column ``measures``.
 
-    ``measured`` is read twice, once for the bands.
+    ``measured`` is read twice, once for languages that ``usual`` lacks.
     """
-    m = F.col("measures")
+    m, lang = F.col("measures"), F.col(language)
     failed = (m["n_words"] < least_words) | (100 * m["n_repeat_words"] > most_repeats * m["n_words"])
-    figures = {"_chars": F.try_divide(m["word_chars"], m["n_tokens"]), "_entropy": m["entropy"], "_bytes": m["byte_share"]}
+    short = 1 / F.sqrt(F.greatest(m["n_tokens"], F.lit(1)))
+
+    def expected(of) -> Column:
+        own = [F.when(lang == name, of(*numbers)) for name, numbers in usual.items()]
+        return F.coalesce(*own, F.least(*(of(*numbers) for numbers in usual.values())))
+
+    chars, entropy = expected(lambda c, _, __: F.lit(c)), expected(lambda _, most, lack: most - lack * short)
     judged = measured.withColumns({
-        "base_failed": failed, "_language": F.col(language),
-        "_length": F.floor(F.log2(F.greatest(m["n_tokens"], F.lit(1)))), **figures})
-    quarters = [F.percentile_approx(c, F.array(*map(F.lit, (0.25, 0.5, 0.75)))).alias(f"{c}_band") for c in figures]
-    bands = (judged.filter(~F.col("base_failed")).groupBy("_language", "_length").agg(*quarters)
-             .withColumnsRenamed({"_language": "_l", "_length": "_n"}))
-    same = F.col("_language").eqNullSafe(F.col("_l")) & (F.col("_length") == F.col("_n"))
-    judged = judged.join(bands, same, "left")
-
-    def away(c: str, unit: Column) -> Column:
-        band = F.col(f"{c}_band")
-        return (F.col(c) - band[1]) / F.greatest((band[2] - band[0]) / 1.349, LEAST_SPREAD * unit)
-
-    chars, entropy = away("_chars", F.col("_chars_band")[1]), away("_entropy", F.col("_entropy_band")[1])
-    odd = ((chars < -FAR) | (entropy < -FAR) | (chars + entropy < -JOINTLY) | (away("_bytes", F.lit(1.0)) > FAR))
+        "base_failed": failed, "_listed": F.coalesce(lang.isin(*usual), F.lit(False)), "_language": lang,
+        "_chars": F.try_divide(m["word_chars"], m["n_tokens"]) / chars, "_entropy": m["entropy"] / entropy,
+        "_bytes": m["byte_share"]})
+    best = (judged.filter(~F.col("base_failed") & ~F.col("_listed")).groupBy(F.col("_language").alias("_l"))
+            .agg(*(F.percentile_approx(c, F.lit(q)).alias(f"{c}_best") for c, q in BEST.items())))
+    judged = judged.join(F.broadcast(best), F.col("_language").eqNullSafe(F.col("_l")), "left")
+
+    def below(c: str, spread: Column) -> Column:
+        centre = F.col(f"{c}_best") * (1 - TO_BEST * LEAST_SPREAD)
+        centre = F.when(lang.isNull(), F.least(centre, F.lit(1.0))).otherwise(centre)
+        return (F.col(c) / F.coalesce(centre, F.lit(1.0)) - 1) / spread
+
+    low = (below("_chars", F.greatest(F.lit(LEAST_SPREAD), CHARS_SPREAD * short / chars)),
+           below("_entropy", F.lit(LEAST_SPREAD)))
+    more_bytes = (F.col("_bytes") - F.coalesce("_bytes_best", F.lit(0.0))) / LEAST_SPREAD
+    odd = (low[0] < -FAR) | (low[1] < -FAR) | (low[0] + low[1] < -JOINTLY) | (more_bytes > FAR)
     return (judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(odd, F.lit(False)))
-            .drop("_language", "_length", "_l", "_n", *figures, *(f"{c}_band" for c in figures)))
+            .drop("_listed", "_language", "_l", *BEST, *(f"{c}_best" for c in BEST)))

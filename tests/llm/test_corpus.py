@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -149,6 +150,21 @@ def test_secrets_are_found_and_masked(spark):
     assert masked[0] == "é [SECRET] then [SECRET]" and masked[1] == "see [SECRET] here" and masked[5] is None
 
 
+def test_random_keys_of_small_alphabets_are_found(spark):
+    """All keys are drawn at random for the test."""
+    draw = random.Random(11)
+    upper, digits = string.ascii_uppercase, string.digits
+    alphabets = {"base32": upper + "234567", "alphanumeric": upper + upper.lower() + digits,
+                 "base64": upper + upper.lower() + digits + "+/"}
+    rows = [(f"{name} {size}", f"see {''.join(draw.choices(letters, k=size))} here")
+            for name, letters in alphabets.items() for size in (20, 24, 32) for _ in range(300)]
+    names = ["getElementsByClassNameNS2", "org/onlinepubs/Basedefs/V1_chap04", "INTERNATIONALIZATIONS", "x16TransformWithStateInfo"]
+    df = spark.createDataFrame([*rows, *(("names", n) for n in names)], "kind string, text string")
+    found = df.groupBy("kind").agg(F.avg((F.size(secret_spans(F.col("text"))) > 0).cast("int")).alias("share")).collect()
+    shares = {r.kind: r.share for r in found}
+    assert shares.pop("names") == 0 and min(shares.values()) > 0.93, shares
+
+
 def test_grades_hold_out_of_sample(spark):
     draw = random.Random(5)
     signs = (["vile", "awful"], ["dull", "thin"], ["fine", "clear"])

@@ -6,6 +6,10 @@ characters inside are updated by the one that enters and the one that leaves, an
 window's Shannon entropy. A candidate counts when its best window reaches the class's threshold and
 the allow-list doesn't match it.
 
+Twenty characters of a random string reach fewer bits the smaller its alphabet, and some names reach as
+many. So runs that look unlike names need only what nearly all random strings of their alphabet reach:
+letters of one case with digits, and letters of both cases with digits that alternate often.
+
 Spans are code points, end exclusive, in order of start and then kind. Spans inside one of a known
 form are not reported twice. Null and empty texts have none. Only Spark expressions are used, so rows
 never leave the JVM and other columns are untouched.
@@ -29,6 +33,13 @@ CLASSES = {
     "random_base64": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/=_-",
                       "(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{20,}", 4.0),
 }
+#: Base64 runs that need fewer bits: a pattern for the run, the least share of places where upper case, lower
+#: case and other characters change, and least bits, which 99% of such random strings of 20 characters reach.
+UNLIKE_NAMES = [
+    ("^(?=.*[0-9])((?=.*[G-Z])[A-Z0-9]+|(?=.*[g-z])[a-z0-9]+)=*$", 0.0, 3.4),
+    ("^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 0.4, 3.65),
+]
+CHANGE = "(?<=[a-z])[^a-z]|(?<=[A-Z])[^A-Z]|(?<=[^A-Za-z])[A-Za-z]"
 #: Placeholders and plain sequences, which are no secrets.
 ALLOWED = "(?i)example|placeholder|dummy|changeme|xxxxx|01234567|12345678|abcdefgh"
 SPAN = "array<struct<kind: string, start: int, end: int>>"
@@ -74,12 +85,23 @@ def best_entropy(run: Column, alphabet: str, window: int = WINDOW) -> Column:
     return F.aggregate(moves, begin, step, lambda s: s["best"])
 
 
+def least_bits(run: Column, kind: str) -> Column:
+    """Bits a character that a run of the class needs to count as random."""
+    bits = F.lit(CLASSES[kind][2])
+    if kind == "random_base64":
+        changes = F.regexp_count(run, F.lit(CHANGE)) / (F.length(run) - 1)
+        bits = F.coalesce(*(F.when(F.rlike(run, F.lit(pattern)) & (changes >= share), fewer)
+                            for pattern, share, fewer in UNLIKE_NAMES), bits)
+    return bits
+
+
 def secret_spans(text: Column, allowed: str = ALLOWED) -> Column:
     """All spans of a text, those of known forms and the random runs outside them."""
     known = F.concat(*(found(text, kind, pattern, lambda match, g=group, p=pattern, n=least: F.length(
         F.regexp_extract(match, p, g)) >= n) for kind, (pattern, group, least) in FORMS.items()))
-    random = F.concat(*(found(text, kind, pattern, lambda match, a=alphabet, b=bits: ~F.rlike(match, F.lit(allowed))
-                              & (best_entropy(match, a) >= b)) for kind, (alphabet, pattern, bits) in CLASSES.items()))
+    random = F.concat(*(found(text, kind, pattern, lambda match, k=kind, a=alphabet: ~F.rlike(match, F.lit(allowed))
+                              & (best_entropy(match, a) >= least_bits(match, k)))
+                        for kind, (alphabet, pattern, _) in CLASSES.items()))
     outside = F.filter(random, lambda r: ~F.exists(known, lambda k: (k["start"] <= r["start"]) & (r["end"] <= k["end"])))
     order = F.array(*map(F.lit, [*FORMS, *CLASSES]))
     keyed = F.transform(F.concat(known, outside), lambda s: F.struct(

@@ -257,6 +257,16 @@ def test_repeated_passages_equal_brute_force(docs, empty, monkeypatch, shard, sh
     assert without_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("key", [None, 7])
+def test_repeated_passages_of_texts_under_one_key(spark, key):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    passage = words("p", 30)
+    long, short = f"{words('a', 90)} {passage}", f"{passage} {words('b', 5)}"
+    docs = spark.createDataFrame([(key, long), (key, short), (key, short), (9, f"{words('c', 3)} {passage}")], "doc_id long, text string")
+    got = sorted((r.n_words, r.n_removed, r.kept) for r in without_repeats(docs).collect())
+    assert got == [(33, 30, words("c", 3)), (35, 0, short), (35, 0, short), (120, 30, words("a", 90))]
+
+
 def test_pipeline_stages_take_odd_documents(spark, odd, scratch):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     columns = docs.columns

@@ -18,7 +18,8 @@ documents are judged on the input, word by word.
 Places are kept as ranges per document, a few numbers each.
 
 Null and empty texts have no words. Rows that share a key count as one document given several times:
-they don't repeat each other. A text shorter than a run never loses a word.
+equal ones don't repeat each other, and where their texts differ, the place with fewer words ahead is the
+earlier one. Ranges are kept for each text of a key. A text shorter than a run never loses a word.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ from .storage import stored
 from .words import mixed, window_hashes, word_hashes
 
 RUN, PHRASE = 20, 8
+ID = "key", "text_hash"  # what ranges belong to; the key alone tells which document is earlier
 SMALL = 500_000  # documents whose ranges may be broadcast, some 50 MB
 SHARD = 50_000  # passages an automaton holds, about 100 MB
 SHARE = 2_000_000  # runs of text that one task looks through with an automaton
@@ -61,7 +63,7 @@ def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start in range(0, batch.num_rows, 512):
             part = batch.slice(start, 512)
             found = []
-            for text in part.column(1):
+            for text in part["text"]:
                 words = word_hashes(text.as_py())
                 anchor, first, last = anchors(words)
                 every = window_hashes(words, RUN)  # the outer two runs cover a stretch
@@ -69,8 +71,8 @@ def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 found.append((anchor, first, last, content))
             row = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
             columns = [pa.array(np.concatenate(c)) for c in zip(*found)]
-            yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(row)), *columns],
-                                             ["key", "anchor", "first", "last", "content"])
+            yield pa.RecordBatch.from_arrays([*(part[c].take(pa.array(row)) for c in ID), *columns],
+                                             [*ID, "anchor", "first", "last", "content"])
 
 
 def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,15 +81,15 @@ def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start in range(0, batch.num_rows, 512):
             part = batch.slice(start, 512)
             rows, starts, hashes = [], [np.zeros(0, np.int32)], [np.zeros(0, np.uint64)]
-            for text, ranges in zip(part.column(1), part.column(2)):
+            for text, ranges in zip(part["text"], part["ranges"]):
                 every, open_ = window_hashes(word_hashes(text.as_py()), RUN), spread(ranges)
                 rows.append(len(open_))
                 starts.append(open_)
                 hashes.append(every[open_])
-            keys = part.column(0).take(pa.array(np.repeat(np.arange(len(rows)), rows)))
+            row = pa.array(np.repeat(np.arange(len(rows)), rows))
             yield pa.RecordBatch.from_arrays(
-                [keys, pa.array(np.concatenate(starts)), pa.array(np.concatenate(hashes).view(np.int64))],
-                ["key", "start", "run"])
+                [*(part[c].take(row) for c in ID), pa.array(np.concatenate(starts)),
+                 pa.array(np.concatenate(hashes).view(np.int64))], [*ID, "start", "run"])
 
 
 def spread(ranges: pa.ListScalar) -> np.ndarray:
@@ -114,7 +116,7 @@ def texts_for(count: int):
         for batch in batches:
             for start in range(0, batch.num_rows, 128):
                 part, rows, at = batch.slice(start, 128), [], []
-                for i, (text, *ranges) in enumerate(zip(*part.columns[1:])):
+                for i, (text, *ranges) in enumerate(zip(*(part[c] for c in ("text", "ranges", "alike", "runs")))):
                     content = text.as_py()
                     anchor, first, last = anchors(word_hashes(content))
                     shards, words = np.repeat(anchor % count, last - first + 1), content.split()
@@ -130,8 +132,8 @@ def texts_for(count: int):
                 columns = zip(*rows) if rows else [()] * 5
                 types = pa.int64(), pa.bool_(), pa.int32(), pa.int32(), pa.binary()
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(at, pa.int32())), *(pa.array(c, t) for c, t in zip(columns, types))],
-                    ["key", "shard", "is_text", "width", "start", "words"])
+                    [*(part[c].take(pa.array(at, pa.int32())) for c in ID), *(pa.array(c, t) for c, t in zip(columns, types))],
+                    [*ID, "shard", "is_text", "width", "start", "words"])
 
     return deal
 
@@ -186,8 +188,8 @@ def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     firsts.append(first)
                     lasts.append(last)
         yield pa.RecordBatch.from_arrays(
-            [batch["key"].take(pa.array(at, pa.int32())), pa.array(firsts, pa.int32()), pa.array(lasts, pa.int32())],
-            ["key", "first", "last"])
+            [*(batch[c].take(pa.array(at, pa.int32())) for c in ID), pa.array(firsts, pa.int32()), pa.array(lasts, pa.int32())],
+            [*ID, "first", "last"])
 
 
 def merged(ranges: np.ndarray) -> np.ndarray:
@@ -198,7 +200,7 @@ def merged(ranges: np.ndarray) -> np.ndarray:
 
 
 def joined_ranges(rows: DataFrame) -> DataFrame:
-    """One row per key: its ranges (first, last) in order, touching ones as one, as a flat array."""
+    """One row per text: its ranges (first, last) in order, touching ones as one, as a flat array."""
 
     @F.arrow_udf("array<int>")
     def join(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -210,38 +212,45 @@ def joined_ranges(rows: DataFrame) -> DataFrame:
             yield pa.array(out, pa.list_(pa.int32()))
 
     packed = F.collect_list(F.shiftleft(F.col("first").cast("long"), 32) + F.col("last"))
-    return rows.groupBy("key").agg(packed.alias("ranges")).select("key", join("ranges").alias("ranges"))
+    return rows.groupBy(*ID).agg(packed.alias("ranges")).select(*ID, join("ranges").alias("ranges"))
 
 
 def beside(texts: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
     """Join stored ranges to texts, without moving the texts while the ranges are small."""
     small = F.broadcast(ranges) if ranges.count() <= SMALL else ranges
-    return texts.join(small.withColumnRenamed("key", "_key"), F.col("key").eqNullSafe(F.col("_key")), how).drop("_key")
+    return joined(texts, small, how)
+
+
+def joined(texts: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """Join on the key, which may be null, and the text's hash."""
+    others = others.withColumnsRenamed({c: f"_{c}" for c in ID})
+    same = F.col("key").eqNullSafe(F.col("_key")) & (F.col("text_hash") == F.col("_text_hash"))
+    return texts.join(others, same, how).drop("_key", "_text_hash")
 
 
 def passages(texts: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
-    """Recurring stretches (key, anchor, first, last), and ranges of each key: ``ranges`` that hold them, and
+    """Recurring stretches (anchor, first, last), and ranges of each text: ``ranges`` that hold them, and
     the first places of passages, as whole stretches (``alike``) and as runs (``runs``)."""
-    found = texts.mapInArrow(stretches, f"key {kind}, anchor long, first int, last int, content long")
+    found = texts.mapInArrow(stretches, f"key {kind}, text_hash long, anchor long, first int, last int, content long")
     marks = stored(
-        found.groupBy("anchor").agg(F.min(F.struct("key", "first", "last")).alias("place"), F.count("*").alias("times"),
+        found.groupBy("anchor").agg(F.min(F.struct("key", "first", "last", "text_hash")).alias("place"), F.count("*").alias("times"),
                                     (F.min("content") == F.max("content")).alias("alike"))
         .filter("times > 1").drop("times"))
     known = marks.select("anchor", "alike")
     recurring = stored(found.drop("content").join(F.broadcast(known) if known.count() <= SMALL else known, "anchor"))
     first_runs = (beside(texts, stored(joined_ranges(recurring.filter("not alike"))), "inner")
-                  .mapInArrow(runs, f"key {kind}, start int, run long")
-                  .groupBy("run").agg(F.min(F.struct("key", "start")).alias("place"), F.count("*").alias("times"))
-                  .filter("times > 1").select("place.key", F.col("place.start").alias("first"), F.col("place.start").alias("last")))
+                  .mapInArrow(runs, f"key {kind}, text_hash long, start int, run long")
+                  .groupBy("run").agg(F.min(F.struct("key", "start", "text_hash")).alias("place"), F.count("*").alias("times"))
+                  .filter("times > 1")
+                  .select("place.key", "place.text_hash", *(F.col("place.start").alias(c) for c in ("first", "last"))))
     places = joined_ranges(recurring)
     for name, rows in (("alike", marks.filter("alike").select("place.*")), ("runs", first_runs)):
-        more = joined_ranges(rows).select(F.col("key").alias("_key"), F.col("ranges").alias(name))
-        places = places.join(more, F.col("key").eqNullSafe(F.col("_key")), "left").drop("_key")
+        places = joined(places, joined_ranges(rows).withColumnRenamed("ranges", name), "left")
     return recurring, stored(places)
 
 
 def repeated(texts: DataFrame, kind: str) -> DataFrame:
-    """Ranges (key, first, last) of words that the shards' automata find later than a passage's first place."""
+    """Ranges (first, last) of each text's words that the shards' automata find later than a passage's first place."""
     recurring, places = passages(texts, kind)
     length = lambda ranges: F.coalesce(  # of first, last, first, last...
         F.aggregate(ranges, F.lit(0), lambda total, end: end - total) + F.size(ranges) / 2, F.lit(0))
@@ -249,24 +258,25 @@ def repeated(texts: DataFrame, kind: str) -> DataFrame:
     loads = (recurring.groupBy(F.pmod("anchor", F.lit(shards)).alias("shard"))
              .agg(F.ceil(F.sum(F.col("last") - F.col("first") + 1) / SHARE).cast("int").alias("shares")))
     dealt = (beside(texts, places, "inner")
-             .mapInArrow(texts_for(shards), f"key {kind}, shard long, is_text boolean, width int, start int, words binary")
+             .mapInArrow(texts_for(shards), f"key {kind}, text_hash long, shard long, is_text boolean, width int, start int, words binary")
              .join(F.broadcast(loads) if shards <= SMALL else loads, "shard"))
-    own = F.pmod(F.xxhash64("key", "start"), "shares").cast("int")
+    own = F.pmod(F.xxhash64(*ID, "start"), "shares").cast("int")
     share = F.when(F.col("is_text"), F.array(own)).otherwise(F.sequence(F.lit(0), F.col("shares") - 1))
     return (dealt.withColumn("share", F.explode(share)).repartition("shard", "share")
             .sortWithinPartitions("shard", "share", "is_text", F.desc("key"), F.desc("start"))
-            .mapInArrow(located, f"key {kind}, first int, last int"))
+            .mapInArrow(located, f"key {kind}, text_hash long, first int, last int"))
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each document's key, n_words, n_removed and the kept words, joined by single spaces."""
     texts = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
     kind = texts.schema["key"].dataType.simpleString()
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part, rows = batch.slice(start, 512), []
-                for content, ranges in zip(part.column(1), part.column(2)):
+                for content, ranges in zip(part["text"], part["ranges"]):
                     words = content.as_py().split()
                     kept, at = [], 0
                     ends = ranges.as_py() or []

@@ -29,9 +29,15 @@ def well_formed(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each group of similar ones: that of the smallest id. Rows of one id stay together."""
-    copies = stored(similar_documents(docs).filter("component < doc_id").select("doc_id").distinct())
-    return docs.join(F.broadcast(copies) if copies.count() <= SMALL else copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of similar documents: that of the smallest id, null ids last. Texts without words all stay."""
+    row = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64(*docs.columns).alias("content"))
+    docs = docs.withColumn("_row", row)
+    groups = stored(similar_documents(docs, "_row").filter("n_shingles > 0").groupBy("_row")
+                    .agg((F.min("component") == F.col("_row")).alias("first"), F.count("*").alias("times"))
+                    .filter("not first or times > 1").select("_row", "first"))
+    marks = F.broadcast(groups) if 4 * groups.count() <= SMALL else groups  # each as large as four names
+    equal = docs.join(marks.filter("first"), "_row", "left_semi").dropDuplicates(["_row"])
+    return docs.join(marks, "_row", "left_anti").unionByName(equal).select(*docs.columns[:-1])
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -267,6 +267,19 @@ def test_repeated_passages_of_texts_under_one_key(spark, key):
     assert got == [(33, 30, words("c", 3)), (35, 0, short), (35, 0, short), (120, 30, words("a", 90))]
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    draw = random.Random(2)
+    first, second, third = (" ".join(draw.choices([f"w{i}" for i in range(400)], k=90)) for _ in range(3))
+    rows = [(1, first), (1, first), (1, f"{first} more"), (None, first), (None, second), (None, second), (None, f"{second} more"),
+            (1, third), (4, third), (5, ""), (5, "")]
+    docs = spark.createDataFrame([(i, t, "en", None, len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long").repartition(3)
+    kept = corpus_pipeline.without_copies(spark, docs, "").collect()
+    assert len(kept) == 5
+    assert [sum(r.text.startswith(t) for r in kept) for t in (first, second, third)] == [1, 1, 1]
+    assert {r.doc_id for r in kept if r.text.startswith((first, third))} == {1}
+
+
 def test_pipeline_stages_take_odd_documents(spark, odd, scratch):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     columns = docs.columns

@@ -206,6 +206,16 @@ def test_neighbours_recall_and_ties(spark):
     assert neighbours.nearest(df.limit(0), df, 5).count() == 0
 
 
+def test_neighbours_that_tie_in_single_precision(spark):
+    """Multiples by powers of two have exactly the same direction, so the smallest ids are nearest."""
+    draws = np.random.default_rng(4)
+    rows = [(i, (np.array([1.0, 2.0, 3.0]) * 2.0 ** i).tolist()) for i in range(40)]
+    rows += [(100 + i, v.tolist()) for i, v in enumerate(draws.normal(size=(60, 3)))]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest(df, df.filter("vec_id = 39"), 5).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [0, 1, 2, 3, 4]
+
+
 def test_similar_documents_equal_brute_force(docs, empty):
     sets = []
     for text in texts():

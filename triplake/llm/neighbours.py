@@ -200,7 +200,7 @@ def search(index: DataFrame, queries: DataFrame, k: int, shards: int, key: str =
                 query_vectors = np.frombuffer(row["query_vectors"]).reshape(len(query_ids), -1)
                 found = []
                 for query_id, query, direction in zip(query_ids, query_vectors, unit(query_vectors)):
-                    near = np.array(graph.nearest(direction, WIDTH)[:2 * k + 2])
+                    near = np.array(graph.nearest(direction, WIDTH))
                     scores = cosines(np.broadcast_to(query, (len(near), len(query))), vectors[near])
                     best = sorted((-s, i) for s, n in zip(scores.tolist(), near)
                                   for i in ids[by_node[starts[n]:starts[n + 1]]].tolist() if i != query_id)[:k]

@@ -277,6 +277,15 @@ def test_repeated_passages_of_texts_under_one_key(spark, key):
     assert got == [(33, 30, words("c", 3)), (35, 0, short), (35, 0, short), (120, 30, words("a", 90))]
 
 
+def test_ranges_are_broadcast_by_their_size(spark, monkeypatch):
+    texts = spark.createDataFrame([(1, 5, b"a b")], "key long, text_hash long, text binary")
+    ranges = spark.createDataFrame([(1, 5, list(range(4000)))], "key long, text_hash long, ranges array<int>")
+    hinted = lambda: "broadcast" in passages.beside(texts, ranges, "left")._jdf.queryExecution().optimizedPlan().toString()
+    assert hinted()
+    monkeypatch.setattr(passages, "BROADCAST", 10_000, raising=False)
+    assert not hinted() and passages.beside(texts, ranges, "inner").count() == 1
+
+
 def test_one_row_of_each_group_of_copies_stays(spark):
     draw = random.Random(2)
     first, second, third = (" ".join(draw.choices([f"w{i}" for i in range(400)], k=90)) for _ in range(3))

@@ -37,7 +37,8 @@ from .words import mixed, window_hashes, word_hashes
 
 RUN, PHRASE = 20, 8
 ID = "key", "text_hash"  # what ranges belong to; the key alone tells which document is earlier
-SMALL = 500_000  # documents whose ranges may be broadcast, some 50 MB
+SMALL = 500_000  # anchors or shards that may be broadcast, a few numbers each
+BROADCAST = 50_000_000  # bytes of ranges that may be broadcast
 SHARD = 50_000  # passages an automaton holds, about 100 MB
 SHARE = 2_000_000  # runs of text that one task looks through with an automaton
 
@@ -217,7 +218,9 @@ def joined_ranges(rows: DataFrame) -> DataFrame:
 
 def beside(texts: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
     """Join stored ranges to texts, without moving the texts while the ranges are small."""
-    small = F.broadcast(ranges) if ranges.count() <= SMALL else ranges
+    numbers = sum(F.coalesce(F.greatest(F.size(c), F.lit(0)), F.lit(0)) for c in ranges.columns if c not in ID)
+    size = ranges.agg(F.sum(4 * numbers + 64)).first()[0] or 0
+    small = F.broadcast(ranges) if size <= BROADCAST else ranges
     return joined(texts, small, how)
 
 

@@ -36,13 +36,13 @@ def test_runs_equal_those_found_by_trying_every_period():
 def test_texts_are_cut_to_one_period_of_each_run(spark):
     plain = "one two three four five"
     texts = [None, "", " \n\t ", plain, "a " * 23, "a " * 24, f"{plain} " + "x y\n" * 12 + "x end", f"{plain} " + "x y\n" * 12 + "x end",
-             "    " * 12, "ä b c " * 200_000]
+             "\u00a0 \u00a0 " * 12, "ä b c " * 200_000]
     rows = (spark.createDataFrame(list(enumerate(texts)), "id int, text string")
             .select("id", periodic_runs(F.col("text")).alias("f")).select("id", "f.*").orderBy("id").collect())
     assert [r["n_words"] for r in rows] == [0, 0, 0, 5, 23, 24, 31, 31, 24, 600_000]
     assert [[tuple(run) for run in r["runs"]] for r in rows] == [
         [], [], [], [], [], [(0, 24, 1)], [(5, 25, 2)], [(5, 25, 2)], [(0, 24, 1)], [(0, 600_000, 3)]]
-    assert [r["kept"] for r in rows] == ["", "", "", plain, " ".join("a" * 23), "a", f"{plain} x y end", f"{plain} x y end", " ", "ä b c"]
+    assert [r["kept"] for r in rows] == ["", "", "", plain, " ".join("a" * 23), "a", f"{plain} x y end", f"{plain} x y end", "\u00a0", "ä b c"]
 
 
 def test_a_table_without_rows_has_no_runs(spark):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from .fertility import judge, measures
 from .grades import fit_grades, graded
+from .lexical import ranked
 from .mixing import mix_sources
 from .neighbours import nearest
 from .packing import pack_documents
@@ -113,3 +114,8 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words of each document that lie in passages seen before, and a digest of the rest."""
     rest = without_repeats(documents(spark, source_dir))
     return rest.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def search_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 documents that best match the terms of each benchmark item."""
+    return ranked(documents(spark, source_dir), spark.read.parquet(f"{source_dir}/benchmark.parquet"), k=20)

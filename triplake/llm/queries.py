@@ -22,6 +22,7 @@ from .secret_scan import FORMS, secret_spans, spelled
 from .shards import even_tree, shard_of, with_slots
 from .similar import similar_documents
 from .token_counts import token_count
+from .toxicity import fit_toxicity, toxicity
 from .storage import stored
 from .words import word_count
 
@@ -119,3 +120,12 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def search_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 documents that best match the terms of each benchmark item."""
     return ranked(documents(spark, source_dir), spark.read.parquet(f"{source_dir}/benchmark.parquet"), k=20)
+
+
+def score_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is toxic. A fifth of the labels, held out by the crc32 of the id, isn't learned from."""
+    docs, labels = documents(spark, source_dir), spark.read.parquet(f"{source_dir}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = fit_toxicity(docs, labels.filter(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))

@@ -300,7 +300,8 @@ def test_one_row_of_each_group_of_copies_stays(spark):
 
 
 def test_pipeline_stages_take_odd_documents(spark, odd, scratch):
-    docs = spark.read.parquet(f"{odd}/documents.parquet")
+    names = ("col", "_id", "_row", "_spans", "row", "place", "measures", "kept", "base_failed", "copies", "id")
+    docs = spark.read.parquet(f"{odd}/documents.parquet").withColumns({name: F.lit(name) for name in names})
     columns = docs.columns
     for number, (name, stage) in enumerate(corpus_pipeline.STAGES):
         stage(spark, docs, odd).write.parquet(f"{scratch}/{number}")
@@ -308,3 +309,4 @@ def test_pipeline_stages_take_odd_documents(spark, odd, scratch):
         assert docs.count() > 0, name
         if number < 4:
             assert docs.columns == columns
+            assert docs.select(*names).distinct().collect() == [names]

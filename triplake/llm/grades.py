@@ -108,7 +108,9 @@ def word_buckets(text: Column) -> Column:
 def fit_grades(labelled: DataFrame, levels: int, key: str = "doc_id", text: str = "text", grade: str = "grade",
                rows: int = 20_000) -> GradeModel:
     """Fit on rows with a text and a grade from 0 to ``levels`` - 1."""
-    sample = (labelled.filter(F.col(grade).between(0, levels - 1)).orderBy(F.xxhash64(key), key).limit(rows)
+    labelled = labelled.filter(F.col(grade).between(0, levels - 1))
+    chosen = labelled.select(key).orderBy(F.xxhash64(key), key).limit(rows)  # without texts, which only these need
+    sample = (labelled.join(F.broadcast(chosen), key, "left_semi")
               .select(word_buckets(F.col(text)).alias("buckets"), F.col(grade).cast("int").alias("grade")).collect())
     return fit([np.frombuffer(r["buckets"], "<u4") for r in sample], np.array([r["grade"] for r in sample], int), levels)
 

@@ -149,7 +149,7 @@ def is_quoted(words: list[bytes], place: int) -> bool:
 
 
 class Reader:
-    """Finds the terms of whole texts; words met before are remembered, very long ones aside."""
+    """Finds the terms of whole texts; words met before are remembered."""
 
     def __init__(self, terms: list[str]):
         self.size, lexicon = len(terms), Lexicon(terms)
@@ -159,7 +159,7 @@ class Reader:
         """How often a text holds each term, on a scale that flattens; misspelled terms also count by themselves."""
         self.terms.trim()
         words = text.split()
-        found = {w: terms for w in set(words) if (terms := self.terms[w] if len(w) <= 64 else self.terms.make(w))}
+        found = {w: terms for w in set(words) if (terms := self.terms[w])}
         times: Counter[int] = Counter()
         for place, word in enumerate(words if found else ()):
             if word in found:

@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+LONG = 200
 
 
 def word_count(text: Column) -> Column:
@@ -22,14 +23,19 @@ def word_count(text: Column) -> Column:
 
 
 class Memo(dict):
-    """What ``make`` gives for each key asked for. ``trim`` empties it beyond ``limit`` entries."""
+    """What ``make`` gives for each key asked for. ``trim`` empties it beyond ``limit`` entries.
+
+    Keys of over ``LONG`` characters aren't kept, so memory is bounded whatever the words are.
+    """
 
     def __init__(self, make: Callable, limit: int = 800_000):
         super().__init__()
         self.make, self.limit = make, limit
 
     def __missing__(self, key):
-        value = self[key] = self.make(key)
+        value = self.make(key)
+        if len(key) <= LONG:
+            self[key] = value
         return value
 
     def trim(self) -> None:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.llm.fertility import judge, measures
@@ -22,36 +22,43 @@ from triplake.llm.words import word_count
 from triplake.session import work_dir
 
 
+def whole() -> Column:
+    """All columns as one, which keeps them apart from those that a stage adds."""
+    return F.struct("*").alias("row")
+
+
 def well_formed(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that pass the plain rules and their language's tokeniser bands."""
-    measured = docs.withColumn("measures", measures(F.col("text"), vocabulary("piece_bpe_32k.model")))
-    return judge(measured).filter("kept").select(docs.columns)
+    # Stored, as the judging reads the measures twice.
+    measured = stored(docs.select(whole(), F.col("lang"), measures(F.col("text"), vocabulary("piece_bpe_32k.model")).alias("measures")))
+    return judge(measured).filter("kept").select("row.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One row of each group of similar documents: that of the smallest id, null ids last. Texts without words all stay."""
-    row = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64(*docs.columns).alias("content"))
-    docs = docs.withColumn("_row", row)
-    groups = stored(similar_documents(docs, "_row").filter("n_shingles > 0").groupBy("_row")
-                    .agg((F.min("component") == F.col("_row")).alias("first"), F.count("*").alias("times"))
-                    .filter("not first or times > 1").select("_row", "first"))
+    place = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64(*docs.columns).alias("content"))
+    placed = docs.select(whole(), F.col("text"), place.alias("place"))
+    groups = stored(similar_documents(placed, "place").filter("n_shingles > 0").groupBy("place")
+                    .agg((F.min("component") == F.col("place")).alias("first"), F.count("*").alias("times"))
+                    .filter("not first or times > 1").select("place", "first"))
     marks = F.broadcast(groups) if 4 * groups.count() <= SMALL else groups  # each as large as four names
-    equal = docs.join(marks.filter("first"), "_row", "left_semi").dropDuplicates(["_row"])
-    return docs.join(marks, "_row", "left_anti").unionByName(equal).select(*docs.columns[:-1])
+    equal = placed.join(marks.filter("first"), "place", "left_semi").dropDuplicates(["place"])
+    return placed.join(marks, "place", "left_anti").unionByName(equal).select("row.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """All documents, with secrets masked."""
-    text = redacted(F.col("text"), F.col("_spans"))
-    return (docs.withColumn("_spans", secret_spans(F.col("text"))).withColumn("text", text)
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
+    found = docs.select(whole(), secret_spans(F.col("text")).alias("spans"))
+    masked = found.select("row", redacted(F.col("row.text"), F.col("spans")).alias("masked"))
+    new = {"text": F.col("masked"), "n_chars": F.length("masked").cast(docs.schema["n_chars"].dataType)}
+    return masked.select(*(new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them. Rows of one id are taken together."""
     mix = mix_sources(docs, word_count(F.col("text")), repeating_weights).filter("copies > 0")
-    mix = mix.select(F.col("doc_id").alias("_id"), F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return docs.join(mix, F.col("doc_id").eqNullSafe(F.col("_id"))).select(docs.columns)
+    mix = mix.select(F.col("doc_id").alias("id"), F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    return docs.select(whole()).join(mix, F.col("row.doc_id").eqNullSafe(F.col("id"))).select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -120,6 +120,6 @@ def test_refined_table_holds_only_rows_outside_the_quarantine(spark, scratch):
     folder = golden_folder(scratch)
     held = jobs.quarantine_out_of_period(spark, folder)
     database = held.select("_metadata.file_path").first()[0].split("/raw/")[0]
-    refined = spark.read.parquet(f"{database}/refined/{YELLOW.raw_table}")
+    refined = spark.read.parquet(f"{database}/refined/{YELLOW.raw_table}-*")  # the one version written
     assert refined.where("year(tpep_pickup_datetime) < 2023").count() == 0 and refined.count() > 0
     assert held.where("year(tpep_pickup_datetime) < 2023").count() == 2

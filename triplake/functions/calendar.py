@@ -36,3 +36,14 @@ def month_index(ts: str | Column) -> Column:
     """Months since year 0 (``year * 12 + month - 1``), for comparing calendar months by subtraction."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     return F.year(ts) * 12 + F.month(ts) - 1
+
+
+def year_month(ts: str | Column) -> Column:
+    """Calendar month of ``ts`` as the integer ``yyyymm``; 0 for NULL."""
+    return F.coalesce(F.year(ts) * 100 + F.month(ts), F.lit(0))
+
+
+def in_months(column: str, period: Period) -> Column:
+    """``column``, a ``year_month``, is one of the months that ``period`` touches."""
+    last = period.end - dt.timedelta(microseconds=1)
+    return F.col(column).between(period.start.year * 100 + period.start.month, last.year * 100 + last.month)

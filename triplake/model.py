@@ -77,6 +77,12 @@ FACT_TRIP = schema(
     "fact_id STRING, vendor_id STRING, trip_time_id STRING, passenger_count BIGINT, total_amount DOUBLE"
 )
 
+# Columns that stored tables are partitioned by, besides their own: facts by fleet label and dropoff month
+# (``yyyymm``), trip times by dropoff month.
+DROPOFF_YM = T.StructField("dropoff_ym", T.IntegerType(), True)
+FACT_PARTITIONS = (T.StructField("fleet", T.StringType(), True), DROPOFF_YM)
+TIME_PARTITIONS = (DROPOFF_YM,)
+
 # Vendor code -> name, as published for the street-hail fleets. Code 7 is a yellow-only vendor.
 VENDORS_GREEN = {
     1: "Creative Mobile Technologies, LLC",

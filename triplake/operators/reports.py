@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import format_count, format_money, outside, within
+from ..functions import format_count, format_money, outside
 from ..model import SAMPLE, Period
 from .star import Star
 
@@ -33,11 +33,6 @@ def mean_of_totals(df: DataFrame, value: str, total_by: Sequence[str | Column],
     return totals.groupBy(*mean_by).agg(F.avg(total).alias(mean))
 
 
-def _time_in(star: Star, period: Period | None) -> DataFrame:
-    t = star.dim_trip_time
-    return t if period is None else t.where(within("dropoff_datetime", period))
-
-
 def star_join(star: Star) -> DataFrame:
     """Each fact with its vendor and trip-time attributes; facts with NULL or unmatched keys drop out."""
     return (star.fact
@@ -53,8 +48,8 @@ def fleet_trips(star: Star, car_type: str | None, period: Period | None) -> Data
     vendors = star.dim_vendor.select("vendor_id", "car_type")
     if car_type is not None:
         vendors = vendors.where(F.col("car_type") == car_type)
-    times = _time_in(star, period).select("trip_time_id", "dropoff_datetime")
-    return (star.fact.select("vendor_id", "trip_time_id", "passenger_count", "total_amount")
+    times = star.times_in(period).select("trip_time_id", "dropoff_datetime")
+    return (star.facts_in(period, car_type).select("vendor_id", "trip_time_id", "passenger_count", "total_amount")
             .join(vendors, "vendor_id", "inner")
             .join(times, "trip_time_id", "inner"))
 
@@ -86,9 +81,9 @@ def avg_monthly_revenue(star: Star, car_type: str, period: Period = SAMPLE, pref
 
 
 def _trip_times(star: Star, period: Period | None) -> DataFrame:
-    times = _time_in(star, period).select("trip_time_id", "dropoff_datetime", "dropoff_month",
+    times = star.times_in(period).select("trip_time_id", "dropoff_datetime", "dropoff_month",
                                           "dropoff_hour")
-    return star.fact.select("trip_time_id", "passenger_count").join(times, "trip_time_id", "inner")
+    return star.facts_in(period).select("trip_time_id", "passenger_count").join(times, "trip_time_id", "inner")
 
 
 def hourly_passenger_totals(star: Star, period: Period = SAMPLE) -> DataFrame:

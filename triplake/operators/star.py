@@ -15,8 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import calendar_parts, decode, surrogate_key
-from ..model import DIM_TRIP_TIME, DIM_VENDOR, FACT_TRIP, UNKNOWN_VENDOR, Fleet
+from ..functions import calendar_parts, decode, in_months, surrogate_key, within, year_month
+from ..model import DIM_TRIP_TIME, DIM_VENDOR, DROPOFF_YM, FACT_TRIP, UNKNOWN_VENDOR, Fleet, Period
 
 HARMONISED_COLUMNS = [
     "vendor_code", "passenger_count", "total_amount", "pickup_datetime", "dropoff_datetime",
@@ -66,11 +66,37 @@ def fact_key():
 
 @dataclass
 class Star:
-    """The three star tables as DataFrames (stored or lazily derived)."""
+    """The three star tables as DataFrames (stored or lazily derived).
+
+    A stored star also has the facts and trip times with the columns they are partitioned by, so that
+    reports over a fleet or a period read only its partitions.
+    """
 
     fact: DataFrame
     dim_vendor: DataFrame
     dim_trip_time: DataFrame
+    stored_facts: DataFrame | None = None
+    stored_times: DataFrame | None = None
+
+    def facts_in(self, period: Period | None = None, car_type: str | None = None) -> DataFrame:
+        """Facts that may belong to the fleet and to a dropoff in ``period``; joins settle the rest."""
+        if self.stored_facts is None:
+            return self.fact
+        facts = self.stored_facts
+        if car_type is not None:
+            facts = facts.where(F.col("fleet") == car_type)
+        if period is not None:
+            facts = facts.where(in_months(DROPOFF_YM.name, period))
+        return facts.select(*FACT_TRIP.fieldNames())
+
+    def times_in(self, period: Period | None = None) -> DataFrame:
+        """Trip times with a dropoff in ``period``."""
+        if period is None:
+            return self.dim_trip_time
+        if self.stored_times is None:
+            return self.dim_trip_time.where(within("dropoff_datetime", period))
+        times = self.stored_times.where(in_months(DROPOFF_YM.name, period) & within("dropoff_datetime", period))
+        return times.select(*DIM_TRIP_TIME.fieldNames())
 
 
 def dim_vendor(trips: DataFrame) -> DataFrame:
@@ -93,14 +119,16 @@ def dim_trip_time(trips: DataFrame) -> DataFrame:
     }).select(*DIM_TRIP_TIME.fieldNames())
 
 
-def facts(trips: DataFrame) -> DataFrame:
-    """One fact per harmonised trip, no deduplication.
+def facts(trips: DataFrame, partitioned: bool = False) -> DataFrame:
+    """One fact per harmonised trip, no deduplication; ``partitioned`` adds the columns facts are stored by.
 
     ``vendor_id`` is derived in a step of its own before ``fact_id`` reads it, so an input column of
     the same name can never be hashed by mistake.
     """
     with_vendor = trips.withColumns({"vendor_id": vendor_key(), "trip_time_id": time_key()})
-    return with_vendor.withColumn("fact_id", fact_key()).select(*FACT_TRIP.fieldNames())
+    parts = [F.col("car_type").alias("fleet"), year_month("dropoff_datetime").alias(DROPOFF_YM.name)]
+    return (with_vendor.withColumn("fact_id", fact_key())
+            .select(*FACT_TRIP.fieldNames(), *(parts if partitioned else ())))
 
 
 def split_star(trips: DataFrame) -> Star:

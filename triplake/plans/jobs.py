@@ -23,9 +23,9 @@ from ..operators.outliers import approx_quartiles, outside_fences
 from ..operators.star import Star, harmonise, split_star
 from ..session import work_dir
 from ..sources.folder import SOURCE_FILE, SourceFolder
-from ..sources.lake import RAW, REFINED, TRUSTED, Lake
+from ..sources.lake import RAW, REFINED, Lake
 from ..streaming.refine_stream import start_refine_stream
-from . import landing, pipeline, upsert
+from . import changes, landing, pipeline, upsert
 from .concurrent import run_all
 
 ALL_FLEETS = (YELLOW, GREEN, FHV, FHVHV)
@@ -208,6 +208,15 @@ def refine_yellow_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.refined(YELLOW).select(*YELLOW.refined_columns)
 
 
+def lake_monthly_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply every delivered month of both street-hail fleets as a set of changes; the facts after the last."""
+    lake = new_lake(spark)
+    changes.register(lake)
+    for files in changes.delivered_months(source(spark, source_dir)):
+        changes.apply_month(lake, files)
+    return lake.star_table("fact_trip")
+
+
 def quarantine_out_of_period(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine raw yellow rows dated outside their file's window or ending before they start,
     refine the clean rows, and return the stored quarantine."""
@@ -224,17 +233,17 @@ def quarantine_out_of_period(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_star(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the star once into an empty lake; the stored facts."""
-    return loaded_lake(spark, source_dir).table(TRUSTED, "fact_trip")
+    return loaded_lake(spark, source_dir).star_table("fact_trip")
 
 
 def dim_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored vendor dimension after one load."""
-    return loaded_lake(spark, source_dir).table(TRUSTED, "dim_vendor")
+    return loaded_lake(spark, source_dir).star_table("dim_vendor")
 
 
 def dim_trip_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored trip-time dimension after one load."""
-    return loaded_lake(spark, source_dir).table(TRUSTED, "dim_trip_time")
+    return loaded_lake(spark, source_dir).star_table("dim_trip_time")
 
 
 def harmonised_trips(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -246,7 +255,7 @@ def star_second_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows per fact_id after two appending loads on unchanged input."""
     lake = loaded_lake(spark, source_dir)
     pipeline.load_star(lake, "append")
-    return lake.table(TRUSTED, "fact_trip").groupBy("fact_id").agg(F.count(F.lit(1)).alias("copies"))
+    return lake.star_table("fact_trip").groupBy("fact_id").agg(F.count(F.lit(1)).alias("copies"))
 
 
 def star_reload_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -254,7 +263,7 @@ def star_reload_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = loaded_lake(spark, source_dir)
     pipeline.load_star(lake, "append")
     pipeline.load_star(lake, "overwrite")
-    return lake.table(TRUSTED, "fact_trip")
+    return lake.star_table("fact_trip")
 
 
 def fact_append_new_only(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -262,7 +271,7 @@ def fact_append_new_only(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = refined_lake(spark, source_dir)
     pipeline.load_star(lake, "new_only")
     pipeline.load_star(lake, "new_only")
-    return lake.table(TRUSTED, "fact_trip")
+    return lake.star_table("fact_trip")
 
 
 def star_integrity(spark: SparkSession, source_dir: str) -> DataFrame:

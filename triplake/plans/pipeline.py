@@ -12,11 +12,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..model import STREET_HAIL, Fleet
+from ..functions import year_month
+from ..model import DROPOFF_YM, STREET_HAIL, Fleet
 from ..operators.conform import conform
 from ..operators.dedup import TRIP_PREFERENCE, dedup
 from ..operators.merge import missing_copies
-from ..operators.star import Star, harmonise, split_star
+from ..operators.star import Star, dim_trip_time, dim_vendor, facts, harmonise
 from ..sources.lake import REFINED, TRUSTED, Lake
 from .concurrent import run_all
 
@@ -74,27 +75,44 @@ def load_star(lake: Lake, fact_mode: str = "append", fleets: Sequence[Fleet] = S
     """
     if fact_mode not in FACT_MODES:
         raise ValueError(f"fact_mode must be one of {FACT_MODES}")
-    star = split_star(harmonised(lake, fleets))
+    trips = harmonised(lake, fleets)
+    new = facts(trips, partitioned=True)
 
     def load_facts() -> None:
         if fact_mode == "append":
-            lake.append(TRUSTED, "fact_trip", star.fact)
+            lake.append(TRUSTED, "fact_trip", new)
         elif fact_mode == "overwrite":
-            lake.overwrite(TRUSTED, "fact_trip", star.fact)
+            lake.overwrite(TRUSTED, "fact_trip", new)
         else:
-            stored = lake.table(TRUSTED, "fact_trip")
-            lake.append(TRUSTED, "fact_trip", missing_copies(star.fact, stored))
+            months = [r[0] for r in trips.select(year_month("dropoff_datetime")).distinct().collect()]
+            stored = lake.table(TRUSTED, "fact_trip").where(F.col(DROPOFF_YM.name).isin(months))
+            lake.append(TRUSTED, "fact_trip", missing_copies(new, stored))
 
     # The three tables are written by independent jobs, side by side.
-    run_all([lambda: lake.overwrite(TRUSTED, "dim_vendor", star.dim_vendor),
-             lambda: lake.overwrite(TRUSTED, "dim_trip_time", star.dim_trip_time),
+    run_all([lambda: lake.overwrite(TRUSTED, "dim_vendor", dim_vendor(trips)),
+             lambda: lake.overwrite(TRUSTED, "dim_trip_time", partitioned_times(trips)),
              load_facts])
 
 
+def partitioned_times(trips: DataFrame) -> DataFrame:
+    """The trip-time dimension of harmonised trips, with the month it is stored by."""
+    return dim_trip_time(trips).withColumn(DROPOFF_YM.name, year_month("dropoff_datetime"))
+
+
+SMALL_DIMENSION = 10_000
+
+
 def stored_star(lake: Lake) -> Star:
-    """The star tables as stored in the lake."""
-    return Star(fact=lake.table(TRUSTED, "fact_trip"), dim_vendor=lake.table(TRUSTED, "dim_vendor"),
-                dim_trip_time=lake.table(TRUSTED, "dim_trip_time"))
+    """The star tables as stored in the lake.
+
+    The vendor dimension is counted, and sent to the facts instead of moving facts by vendor unless it
+    has more than ``SMALL_DIMENSION`` rows.
+    """
+    vendors = lake.table(TRUSTED, "dim_vendor")
+    if vendors.count() <= SMALL_DIMENSION:
+        vendors = F.broadcast(vendors)
+    return Star(fact=lake.star_table("fact_trip"), dim_vendor=vendors, dim_trip_time=lake.star_table("dim_trip_time"),
+                stored_facts=lake.table(TRUSTED, "fact_trip"), stored_times=lake.table(TRUSTED, "dim_trip_time"))
 
 
 def star_integrity(lake: Lake, fleets: Sequence[Fleet] = STREET_HAIL) -> DataFrame:

@@ -127,6 +127,12 @@ class SourceFolder:
         return (self.spark.read.schema(declared).parquet(*paths)
                 .withColumn(SOURCE_FILE, F.col("_metadata.file_name")))
 
+    def scan_file(self, table: str, name: str) -> DataFrame:
+        """Rows of one monthly file of ``table`` with their stored types."""
+        if self._has_source_column(table):
+            return self.spark.read.parquet(self.path(table)).where(F.col(SOURCE_FILE) == name)
+        return self.spark.read.parquet(f"{self.path(table)}/{name}").withColumn(SOURCE_FILE, F.lit(name))
+
     def files(self, table: str) -> list[str]:
         """Distinct monthly file names present for ``table``, at most one entry per file; none when
         the table is absent from the folder.

@@ -7,11 +7,15 @@ ever sees what an earlier stage stored.
 * Raw tables are partitioned by source period (``source_year``, ``source_month``). Landing a period
   replaces that period's partition only (dynamic partition overwrite), so reruns neither double nor
   lose periods, and periods outside a run are untouched.
-* Refined and trusted tables are unpartitioned; ``overwrite`` replaces all rows, ``append`` adds rows.
-  Both go through ``insertInto``, which keeps the table's declared types and location.
-
-Parquet has no transaction log: an overwrite that fails midway leaves the table partial until the
-job runs again, and concurrent writers to one table are not supported.
+* Facts are partitioned by fleet and dropoff month, trip times by dropoff month, so that loads and reports
+  read only the months they are about. Other refined and trusted tables are unpartitioned.
+* ``overwrite`` and ``replace_partitions`` write new rows to a folder beside the old ones and then point the
+  catalog there. A write that stops midway leaves the old rows readable, and queries that began before
+  keep their files. The folders replaced are listed in ``Lake.replaced``; clearing them is up to whoever
+  knows that no query reads them any more.
+* ``append`` adds rows where the table lies.
+
+Concurrent writers to one table are not supported.
 """
 
 from __future__ import annotations
@@ -20,14 +24,18 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..model import DIM_TRIP_TIME, DIM_VENDOR, FACT_TRIP, FLEETS, PERIOD_COLUMNS, Fleet
+from ..model import (DIM_TRIP_TIME, DIM_VENDOR, FACT_PARTITIONS, FACT_TRIP, FLEETS, PERIOD_COLUMNS, TIME_PARTITIONS,
+                     Fleet)
 
 RAW, REFINED, TRUSTED = "raw", "refined", "trusted"
 LAYERS = (RAW, REFINED, TRUSTED)
-STAR_TABLES = {"dim_vendor": DIM_VENDOR, "dim_trip_time": DIM_TRIP_TIME, "fact_trip": FACT_TRIP}
+#: Columns of each star table, and those it is partitioned by.
+STAR_TABLES = {"dim_vendor": (DIM_VENDOR, ()), "dim_trip_time": (DIM_TRIP_TIME, TIME_PARTITIONS),
+               "fact_trip": (FACT_TRIP, FACT_PARTITIONS)}
 
 
 def _columns_ddl(schema: T.StructType) -> str:
@@ -41,6 +49,7 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix or f"lake_{uuid.uuid4().hex[:10]}"
+        self.replaced: list[str] = []
 
     # -- names and locations -------------------------------------------------------------------
 
@@ -65,18 +74,22 @@ class Lake:
     # -- registration ----------------------------------------------------------------------------
 
     def _database(self, layer: str) -> None:
-        """The layer's catalog database, located in the lake folder rather than a warehouse."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}_{layer} LOCATION '{self.root}/{layer}'")
+        """The layer's catalog database. Its own folder stays empty, as tables have theirs elsewhere."""
+        database = f"{self.prefix}_{layer}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self.root}/_catalog/{database}'")
+
+    def drop(self) -> None:
+        """Remove the lake's databases from the catalog. The tables' files stay where they are."""
+        for layer in LAYERS:
+            self.spark.sql(f"DROP DATABASE IF EXISTS {self.prefix}_{layer} CASCADE")
 
     def _create(self, layer: str, table: str, schema: T.StructType, location: str,
                 partitioned: bool = False, comment: str | None = None,
-                partition_by: tuple[str, ...] | None = None) -> None:
-        cols = schema
-        partition_by = PERIOD_COLUMNS if partitioned and partition_by is None else partition_by
-        if partition_by:
-            cols = T.StructType(schema.fields + [T.StructField(c, T.IntegerType(), True)
-                                                 for c in partition_by])
-        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+                partition_by: Sequence[str | T.StructField] | None = None) -> None:
+        partition_by = PERIOD_COLUMNS if partitioned and partition_by is None else partition_by or ()
+        added = [c if isinstance(c, T.StructField) else T.StructField(c, T.IntegerType(), True) for c in partition_by]
+        cols = T.StructType(schema.fields + added)
+        parts = f" PARTITIONED BY ({', '.join(f.name for f in added)})" if added else ""
         note = f" COMMENT '{comment}'" if comment else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} ({_columns_ddl(cols)}) "
@@ -98,8 +111,8 @@ class Lake:
             if f.refined:
                 self._create(REFINED, f.raw_table, f.refined_schema, self.location(REFINED, f.raw_table),
                              comment=f"{f.name} trips, one row per vendor and trip times")
-        for table, schema in STAR_TABLES.items():
-            self._create(TRUSTED, table, schema, self.location(TRUSTED, table))
+        for table, (schema, partitions) in STAR_TABLES.items():
+            self._create(TRUSTED, table, schema, self.location(TRUSTED, table), partition_by=partitions)
         for f in fleets:
             self.recover(f)
 
@@ -136,6 +149,10 @@ class Lake:
     def table(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.name(layer, table))
 
+    def star_table(self, table: str) -> DataFrame:
+        """A star table without the columns that only partition it."""
+        return self.table(TRUSTED, table).select(*STAR_TABLES[table][0].fieldNames())
+
     def raw(self, fleet: Fleet) -> DataFrame:
         return self.table(RAW, fleet.raw_table)
 
@@ -166,10 +183,51 @@ class Lake:
             rows.select(*cols).limit(0).write.mode("overwrite").parquet(f"{location}/{folder}")
         self.recover(fleet)
 
-    def _insert(self, layer: str, table: str, df: DataFrame, overwrite: bool) -> None:
-        name = self.name(layer, table)
-        df.select(*self.spark.table(name).columns).write.insertInto(name, overwrite=overwrite)
+    def _partition_columns(self, name: str) -> list[str]:
+        return [c.name for c in self.spark.catalog.listColumns(name) if c.isPartition]
+
+    def _for_table(self, name: str, df: DataFrame) -> DataFrame:
+        """The table's columns of ``df``; rows of a partition are gathered, large partitions in several tasks."""
+        df = df.select(*self.spark.table(name).columns)
+        by = self._partition_columns(name)
+        return df.hint("rebalance", *map(F.col, by)) if by else df
+
+    def _location(self, name: str) -> str:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+        return rows[0]["data_type"]
+
+    def _written_beside(self, layer: str, table: str, df: DataFrame) -> str:
+        """The folder of a new version of the table's rows, or of some of its partitions."""
+        name, folder = self.name(layer, table), f"{self.location(layer, table)}-{uuid.uuid4().hex[:12]}"
+        self._for_table(name, df).write.partitionBy(*self._partition_columns(name)).parquet(folder)
+        return folder
+
+    def _point_partitions(self, name: str, folder: str, found: list[Row]) -> None:
+        """Let the catalog read the ``found`` partitions from ``folder``: new ones at once, others one by one."""
+        known = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        new = []
+        for row in found:
+            values = row.asDict().items()
+            path = "/".join(f"{c}={v}" for c, v in values)
+            spec = f"PARTITION ({', '.join(f'{c}={v!r}' for c, v in values)})"
+            if path in known:
+                self.spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION '{folder}/{path}'")
+            else:
+                new.append(f"{spec} LOCATION '{folder}/{path}'")
+        if new:
+            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(new)}")
+
+    def replace_partitions(self, layer: str, table: str, df: DataFrame, found: list[Row] | None = None) -> list[Row]:
+        """Replace the partitions that ``df`` has rows of, each whole and at once, and return them.
+
+        A caller that knows these partitions can pass them as ``found``, which saves looking.
+        """
+        name, folder = self.name(layer, table), self._written_beside(layer, table, df)
+        if found is None:
+            found = self.spark.read.parquet(folder).select(*self._partition_columns(name)).distinct().collect()
+        self._point_partitions(name, folder, found)
         self.spark.catalog.refreshTable(name)
+        return found
 
     def save(self, layer: str, table: str, df: DataFrame) -> None:
         """Store ``df`` as a new external table at the lake location, replacing one of that name."""
@@ -178,12 +236,31 @@ class Lake:
          .saveAsTable(self.name(layer, table)))
 
     def overwrite(self, layer: str, table: str, df: DataFrame) -> None:
-        """Replace all rows of a table with ``df`` (matched to the table's columns by name)."""
-        self._insert(layer, table, df, overwrite=True)
+        """Replace all rows of a table with ``df`` (matched to the table's columns by name).
+
+        A table without partitions changes at once, others partition by partition.
+        """
+        name = self.name(layer, table)
+        by = self._partition_columns(name)
+        if by:
+            known = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+            found = self.replace_partitions(layer, table, df)
+            kept = {"/".join(f"{c}={v}" for c, v in row.asDict().items()) for row in found}
+            gone = [", ".join(f"{c}='{v}'" for c, v in (part.split("=", 1) for part in path.split("/")))
+                    for path in sorted(known - kept)]
+            if gone:
+                self.spark.sql(f"ALTER TABLE {name} DROP {', '.join(f'PARTITION ({spec})' for spec in gone)}")
+        else:
+            folder, old = self._written_beside(layer, table, df), self._location(name)
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+            self.replaced.append(old)
+        self.spark.catalog.refreshTable(name)
 
     def append(self, layer: str, table: str, df: DataFrame) -> None:
         """Add the rows of ``df`` to a table without looking at the rows already stored."""
-        self._insert(layer, table, df, overwrite=False)
+        name = self.name(layer, table)
+        self._for_table(name, df).write.insertInto(name)
+        self.spark.catalog.refreshTable(name)
 
     def counts(self) -> DataFrame:
         """Row counts of every stored table: ``(layer, table_name, rows)``."""

@@ -6,7 +6,7 @@ import math
 import duckdb
 
 TABLES = ("yellow_taxi", "green_taxi", "yellow_staging", "green_staging", "fhv_trips", "fhvhv_trips",
-          "ingest_control")
+          "ingest_control", "taxi_zones")
 
 
 def duck(source_dir):

@@ -32,7 +32,8 @@ ODD = ["refine_yellow", "refine_green", "repair_yellow", "repair_green", "build_
        "out_of_period_by_file", "quarantine_out_of_period", "drift_cast_failures", "land_from_control",
        "land_periods", "refine_yellow_upsert", "may_hourly_mean_passengers", "scan_declared_fhv",
        "schema_drift_report", "star_join", "harmonised_trips", "conform_yellow_staging",
-       "fhv_base_activity", "fhvhv_trip_time_drift"]
+       "fhv_base_activity", "fhvhv_trip_time_drift", "lake_monthly_changes", "peak_trips_under_way",
+       "zone_to_zone_trips", "refine_for_hire", "fleet_market_share"]
 
 
 @pytest.mark.parametrize("name", [n for n in ODD if n in SQL])

@@ -83,3 +83,61 @@ def wait_times(trips: DataFrame, zones: DataFrame) -> DataFrame:
         at(9, 10).alias("p90_wait"))
     return with_zone_names(figures, zones).select("hvfhs_license_num", "PULocationID", "borough", "zone", "pickup_hour",
                                                   "trips", "waits", "median_wait", "p90_wait")
+
+
+def street_trips(tables: Sequence[tuple[DataFrame, Fleet]], *more: str) -> DataFrame:
+    """Distinct trips of the street-hail tables: fleet, vendor, both times and the columns ``more``.
+
+    Repeats, reversals and trips delivered in two files are one trip; NULL vendors are one value.
+    """
+    parts = [rows.select(F.lit(fleet.name).alias("car_type"), F.col("VendorID").cast("bigint").alias("VendorID"),
+                         F.col(fleet.pickup).alias("pickup_datetime"), F.col(fleet.dropoff).alias("dropoff_datetime"),
+                         *(F.col(c).cast("bigint").alias(c) for c in more)) for rows, fleet in tables]
+    return reduce(DataFrame.unionByName, parts).distinct()
+
+
+def zone_flows(tables: Sequence[tuple[DataFrame, Fleet]], zones: DataFrame, period: Period) -> DataFrame:
+    """Trips from zone to zone with a dropoff in ``period``, trips the opposite way, and the median duration.
+
+    Both directions of a pair are counted in one group of zones in ascending order, so no flow is joined
+    with its opposite. Durations are counted per distinct length first, so ranks run over few rows.
+    """
+    ends = ["PULocationID", "DOLocationID"]
+    trips = street_trips([(rows.where(within(fleet.dropoff, period)), fleet) for rows, fleet in tables], *ends)
+    seconds = (F.col("dropoff_datetime") - F.col("pickup_datetime")).cast("interval second").cast("bigint")
+    counts = (trips.select(*ends, F.when(seconds > 0, seconds).alias("seconds"))
+              .groupBy(*ends, "seconds").agg(F.count("*").alias("n")))
+    timed, flow = F.when(F.col("seconds").isNotNull(), F.col("n")).otherwise(0), Window.partitionBy(*ends)
+    ranked = counts.withColumns({"upto": F.sum(timed).over(flow.orderBy(F.asc_nulls_first("seconds"))),
+                                 "timed": F.sum(timed).over(flow)})
+    flows = ranked.groupBy(*ends).agg(
+        F.sum("n").alias("trips"), F.min(F.when(2 * F.col("upto") >= F.col("timed"), F.col("seconds"))).alias("median_seconds"))
+    pair = Window.partitionBy(F.least(*ends), F.greatest(*ends))
+    both = F.sum("trips").over(pair)
+    back = F.when(F.col(ends[0]) == F.col(ends[1]), F.col("trips")).otherwise(both - F.col("trips"))
+    flows = flows.withColumn("return_trips", back)
+    for column, name in zip(ends, ("pickup_zone", "dropoff_zone")):
+        flows = flows.join(zones.select(F.col("LocationID").alias(column), F.col("Zone").alias(name)), column, "left")
+    return flows.select(*ends, "pickup_zone", "dropoff_zone", "trips", "return_trips", "median_seconds")
+
+
+def market_share(street: Sequence[tuple[DataFrame, Fleet]], hired: Sequence[tuple[DataFrame, Fleet]], zones: DataFrame,
+                 period: Period) -> DataFrame:
+    """Each fleet's trips and share of all trips per dropoff month and pickup borough.
+
+    Of the street-hail fleets a trip is a distinct vendor, both times and pickup zone; of the hired ones a distinct
+    row, whatever file it came in. Zones without a borough fall under one NULL borough.
+    """
+    def narrowed(rows: DataFrame, fleet: Fleet) -> DataFrame:
+        return rows.select(F.lit(fleet.name).alias("car_type"), F.month(fleet.dropoff).alias("dropoff_month"),
+                           F.col("PULocationID").cast("bigint").alias("PULocationID"))
+
+    taxis = street_trips([(rows.where(within(fleet.dropoff, period)), fleet) for rows, fleet in street], "PULocationID")
+    parts = [taxis.select("car_type", F.month("dropoff_datetime").alias("dropoff_month"), "PULocationID")]
+    for rows, fleet in hired:
+        rows = rows.where(within(fleet.dropoff, period))
+        parts.append(narrowed(rows.dropDuplicates([c for c in rows.columns if c != SOURCE_FILE]), fleet))
+    counts = reduce(DataFrame.unionByName, parts).groupBy("car_type", "dropoff_month", "PULocationID").agg(F.count("*").alias("n"))
+    trips = (with_zone_names(counts, zones).groupBy("dropoff_month", "borough", "car_type").agg(F.sum("n").alias("trips")))
+    whole = F.sum("trips").over(Window.partitionBy("dropoff_month", "borough"))
+    return trips.withColumn("share", F.col("trips") / whole)

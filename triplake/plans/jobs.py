@@ -19,6 +19,7 @@ from ..functions import within
 from ..model import FHV, FHVHV, GREEN, SAMPLE, STREET_HAIL, YELLOW, Fleet, Period
 from ..operators import quality, reports, zones
 from ..operators.conform import conform
+from ..operators.occupancy import daily_peaks
 from ..operators.outliers import approx_quartiles, outside_fences
 from ..operators.star import Star, harmonise, split_star
 from ..session import work_dir
@@ -446,3 +447,29 @@ def fhvhv_wait_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Median and 90th percentile wait for each high-volume service, pickup zone and hour of day."""
     src = source(spark, source_dir)
     return zones.wait_times(src.scan(FHVHV.source_table), src.scan("taxi_zones"))
+
+
+def zone_to_zone_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Street-hail trips between zones in January-May 2023, those the opposite way, and the median duration."""
+    src = source(spark, source_dir)
+    return zones.zone_flows([(src.scan(t), f) for t, f in STREET_TABLES], src.scan("taxi_zones"), SAMPLE)
+
+
+def peak_trips_under_way(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most trips of each street-hail fleet under way at once on each day of January-May 2023, and when."""
+    src = source(spark, source_dir)
+    return daily_peaks(zones.street_trips([(src.scan(t), f) for t, f in STREET_TABLES]), SAMPLE)
+
+
+def fleet_market_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each fleet's share of trips per dropoff month and pickup borough of January-May 2023."""
+    src = source(spark, source_dir)
+    tables = [(src.scan(t), f) for t, f in TRIP_TABLES]
+    return zones.market_share(tables[:4], tables[4:], src.scan("taxi_zones"), SAMPLE)
+
+
+def refine_for_hire(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the refined tables of both for-hire fleets; the trips of both."""
+    src, lake = source(spark, source_dir), new_lake(spark)
+    run_all([lambda f=f: pipeline.refine_hired(lake, f, src.scan(f.source_table)) for f in (FHV, FHVHV)])
+    return lake.table(REFINED, FHV.raw_table).unionByName(lake.table(REFINED, FHVHV.raw_table))

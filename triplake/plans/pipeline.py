@@ -16,6 +16,7 @@ from ..functions import year_month
 from ..model import DROPOFF_YM, STREET_HAIL, Fleet
 from ..operators.conform import conform
 from ..operators.dedup import TRIP_PREFERENCE, dedup
+from ..operators.hired import hired_trips
 from ..operators.merge import missing_copies
 from ..operators.star import Star, dim_trip_time, dim_vendor, facts, harmonise
 from ..sources.lake import REFINED, TRUSTED, Lake
@@ -41,6 +42,13 @@ def refine(lake: Lake, fleet: Fleet, raw: DataFrame | None = None,
     lake.overwrite(REFINED, fleet.raw_table, refined_rows(raw, fleet, prefer))
 
 
+def refine_hired(lake: Lake, fleet: Fleet, rows: DataFrame) -> None:
+    """Rebuild the refined table of a for-hire fleet from all its rows."""
+    trips = hired_trips(rows, fleet)
+    lake.declare(REFINED, fleet.raw_table, trips.schema)
+    lake.overwrite(REFINED, fleet.raw_table, trips)
+
+
 def repaired_rows(staging: DataFrame, fleet: Fleet, target, strict: bool = True,
                   prefer: Sequence[str] | None = TRIP_PREFERENCE) -> DataFrame:
     """A drifted file's refined columns cast to ``target`` types, deduplicated within the file."""

@@ -1,8 +1,8 @@
 """Plain SQL stating what each named job returns, run by DuckDB over the source tables as views.
 
 Each ``sql/<name>.sql`` file states in plain SQL what the job of that name returns; tests compare
-the Spark job with it. A file may include the shared refine-repair-star definition by a line
-``-- include: trip_star``, which is replaced by ``sql/trip_star.sql`` (a list of CTEs).
+the Spark job with it. A file may include a shared list of CTEs by a line ``-- include: trip_star`` (refine,
+repair and star) or ``-- include: street`` (all street-hail rows), which is replaced by that file.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 _DIR = resources.files(__package__) / "sql"
-_SHARED = {"trip_star"}
+_SHARED = {"trip_star", "street"}
 
 
 def _text(name: str) -> str:

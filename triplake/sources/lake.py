@@ -124,6 +124,11 @@ class Lake:
         self._database(RAW)
         self._create(RAW, fleet.raw_table, fleet.raw_schema, location)
 
+    def declare(self, layer: str, table: str, schema: T.StructType) -> None:
+        """Create an empty table without partitions, if missing."""
+        self._database(layer)
+        self._create(layer, table, schema, self.location(layer, table))
+
     def register_partitioned(self, layer: str, table: str, schema: T.StructType, partition_by: tuple[str, ...],
                              location: str | None = None) -> None:
         """Expose a folder partitioned by integer ``partition_by`` columns as a table; safe to repeat."""

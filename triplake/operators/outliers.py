@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 FENCE_FACTOR = 1.5
+FEW_GROUPS = 100_000
 
 
 def _fences(q1, q3):
@@ -87,10 +88,12 @@ def exact_fences(df: DataFrame, by: Sequence[str], value: str, accuracy: int = 1
 def outside_fences(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Rows whose ``value`` lies strictly outside their group's exact fences, with the fences.
 
-    The fences table has one row per group and joins back on the group columns; adaptive execution
-    broadcasts it when its measured size allows.
+    The fences table has one row per group. The groups are counted first, and unless there are more than
+    ``FEW_GROUPS`` the fences are sent to the rows, so that no row moves to the task of its group.
     """
     fences = exact_fences(df, by, value).select(*by, "lower_fence", "upper_fence")
+    if df.select(*by).distinct().count() <= FEW_GROUPS:
+        fences = F.broadcast(fences)
     v = F.col(value)
     return (df.join(fences, list(by), "inner")
             .where((v < F.col("lower_fence")) | (v > F.col("upper_fence"))))

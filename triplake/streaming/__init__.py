@@ -1,5 +1,5 @@
 """Structured Streaming jobs of the ride lake."""
 
-from .refine_stream import refined_stream, start_refine_stream
+from .refine_stream import start_refine_stream
 
-__all__ = ["refined_stream", "start_refine_stream"]
+__all__ = ["start_refine_stream"]

@@ -1,42 +1,55 @@
 """Continuous refinement: raw files arriving in a folder become refined rows, each key once.
 
-The stream keeps the set of keys it has emitted in Spark's state store (partitioned across the
-cluster by key; use the RocksDB provider when the key set outgrows executor memory), so a later row
-with a known key is dropped however late or oddly dated it is. Progress and state live in the
-checkpoint folder, and the file sink commits each micro-batch through its own log, so a restart
-after a stop resumes from the last committed batch: no row is repeated or lost.
+Every micro-batch is compared with the refined trips of the pickup months it touches, and trips not held
+yet are appended there. So the refined rows themselves tell which keys are known: the stream keeps no state
+of its own, however many keys there are, and a late row finds its key however old it is.
+
+A batch that stopped midway runs again after a restart and adds only what is still missing: no row is
+repeated or lost. One stream at a time may write to a folder.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions import year_month
 from ..model import Fleet
-
-
-def refined_stream(spark: SparkSession, fleet: Fleet, source: str, schema: T.StructType,
-                   max_files_per_trigger: int = 1000) -> DataFrame:
-    """A streaming DataFrame of refined rows of ``fleet``: each (vendor, pickup, dropoff) key the
-    first time it is seen. ``schema`` is the declared schema of the files arriving under ``source``
-    (plus any partition columns of its folder layout)."""
-    rows = (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(source))
-    return rows.select(*fleet.refined_columns).dropDuplicates(fleet.key)
+from ..operators.dedup import TRIP_PREFERENCE, dedup
+from ..operators.merge import null_safe_on
+from ..plans.upsert import MONTH_PARTITION
+
+
+def append_new_trips(fleet: Fleet, rows: DataFrame, refined: str) -> None:
+    """Append the trips of ``rows`` whose key the folder ``refined``, partitioned by pickup month, lacks."""
+    trips = dedup(rows.select(*fleet.refined_columns), fleet.key, TRIP_PREFERENCE)
+    trips = trips.withColumn(MONTH_PARTITION, year_month(fleet.pickup))
+    months = [row[0] for row in rows.select(year_month(fleet.pickup)).distinct().collect()]
+    try:
+        held = rows.sparkSession.read.parquet(refined)
+    except AnalysisException:  # the first batch
+        new = trips
+    else:
+        known = held.where(F.col(MONTH_PARTITION).isin(months)).select(*fleet.key)
+        new = trips.join(known, null_safe_on(trips, known, fleet.key), "left_anti")
+    new.write.mode("append").partitionBy(MONTH_PARTITION).parquet(refined)
 
 
 def start_refine_stream(spark: SparkSession, fleet: Fleet, source: str, schema: T.StructType,
                         sink: str, checkpoint: str, available_now: bool = True,
                         max_files_per_trigger: int = 1000) -> StreamingQuery:
-    """Start refining ``source`` into Parquet files at ``sink``, appending each key once.
+    """Start refining the files under ``source`` into Parquet files at ``sink``, partitioned by pickup month.
 
-    With ``available_now`` the query processes every file present at start in several batches and
+    ``schema`` is the declared schema of the arriving files, plus any partition columns of their folder
+    layout. With ``available_now`` the query processes every file present at start in several batches and
     then stops; otherwise it keeps polling for new files.
     """
-    writer = (refined_stream(spark, fleet, source, schema, max_files_per_trigger)
-              .writeStream.format("parquet").outputMode("append")
+    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
+    writer = (rows.select(*fleet.refined_columns).writeStream
+              .foreachBatch(lambda batch, _: append_new_trips(fleet, batch, sink))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(sink)
+    return writer.start()

@@ -90,3 +90,9 @@ def test_dedup_and_distincts_combine_before_the_shuffle(spark, sf0001):
     for df in (dim_vendor(trips), dim_trip_time(trips)):
         assert _aggregates_below_exchange(plan(df))
     assert not _aggregates_below_exchange(plan(jobs.declared_raw(src, YELLOW).repartition(4, "VendorID")))
+
+
+def test_no_trip_moves_by_vendor(spark, sf0001):
+    for name in ("avg_monthly_total_amount", "star_join", "monthly_total_amount"):
+        p = plan(getattr(jobs, name)(spark, sf0001))
+        assert "hashpartitioning(vendor_id" not in p and "BroadcastHashJoin" in p, name

@@ -22,6 +22,7 @@ from ..operators.conform import conform
 from ..operators.occupancy import daily_peaks
 from ..operators.outliers import approx_quartiles, outside_fences
 from ..operators.star import Star, harmonise, split_star
+from ..operators.star import dim_vendor as vendors
 from ..session import work_dir
 from ..sources.folder import SOURCE_FILE, SourceFolder
 from ..sources.lake import RAW, REFINED, Lake
@@ -61,14 +62,22 @@ def harmonised_source(src: SourceFolder) -> DataFrame:
     return harmonise([(refined_trips(src, f), f) for f in STREET_HAIL])
 
 
-def derived_star(spark: SparkSession, source_dir: str, period: Period | None = None) -> Star:
+def derived_star(spark: SparkSession, source_dir: str, period: Period | None = None, by_vendor: bool = False) -> Star:
     """The star one load would store after refine and repair, derived without writing.
 
     With a ``period`` only trips dropped off in it: the range reaches every scan, because the dropoff
-    time is part of the key by which trips are deduplicated.
+    time is part of the key by which trips are deduplicated. ``by_vendor`` prepares the star for reports
+    that join vendors: these are counted first, so that they are sent to the trips and no trip moves by vendor.
     """
-    trips = harmonised_source(source(spark, source_dir))
-    return split_star(trips if period is None else trips.where(within("dropoff_datetime", period)))
+    src = source(spark, source_dir)
+    chosen = F.lit(True) if period is None else within("dropoff_datetime", period)
+    star = split_star(harmonised_source(src).where(chosen))
+    if by_vendor:
+        # Vendors are the same before trips are deduplicated, and one column tells them.
+        rows = [(declared_raw(src, f).select(*f.refined_columns).unionByName(
+            conform(src.scan(f.staging_table), f.refined_schema)), f) for f in STREET_HAIL]
+        star.dim_vendor = pipeline.sent_if_small(vendors(harmonise(rows).where(chosen)))
+    return star
 
 
 def refined_lake(spark: SparkSession, source_dir: str) -> Lake:
@@ -279,7 +288,7 @@ def star_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def star_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each fact with its vendor and trip-time attributes."""
-    return reports.star_join(derived_star(spark, source_dir))
+    return reports.star_join(derived_star(spark, source_dir, by_vendor=True))
 
 
 def fact_id_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -295,17 +304,17 @@ def fact_id_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def avg_monthly_total_amount(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean monthly yellow revenue over January-May 2023 dropoffs, formatted."""
-    return reports.avg_monthly_revenue(derived_star(spark, source_dir, SAMPLE), YELLOW.car_type, SAMPLE)
+    return reports.avg_monthly_revenue(derived_star(spark, source_dir, SAMPLE, by_vendor=True), YELLOW.car_type, SAMPLE)
 
 
 def avg_monthly_total_amount_green(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean monthly green revenue over January-May 2023 dropoffs, formatted."""
-    return reports.avg_monthly_revenue(derived_star(spark, source_dir, SAMPLE), GREEN.car_type, SAMPLE)
+    return reports.avg_monthly_revenue(derived_star(spark, source_dir, SAMPLE, by_vendor=True), GREEN.car_type, SAMPLE)
 
 
 def monthly_total_amount(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips and revenue per fleet and dropoff year and month, every date."""
-    return reports.monthly_totals(derived_star(spark, source_dir))
+    return reports.monthly_totals(derived_star(spark, source_dir, by_vendor=True))
 
 
 def avg_hourly_passengers(spark: SparkSession, source_dir: str) -> DataFrame:

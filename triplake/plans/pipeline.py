@@ -110,16 +110,18 @@ def partitioned_times(trips: DataFrame) -> DataFrame:
 SMALL_DIMENSION = 10_000
 
 
+def sent_if_small(dimension: DataFrame) -> DataFrame:
+    """The dimension, to be broadcast in joins unless it has more than ``SMALL_DIMENSION`` rows."""
+    return F.broadcast(dimension) if dimension.count() <= SMALL_DIMENSION else dimension
+
+
 def stored_star(lake: Lake) -> Star:
     """The star tables as stored in the lake.
 
-    The vendor dimension is counted, and sent to the facts instead of moving facts by vendor unless it
-    has more than ``SMALL_DIMENSION`` rows.
+    A small vendor dimension is sent to the facts, so that no fact moves by vendor.
     """
-    vendors = lake.table(TRUSTED, "dim_vendor")
-    if vendors.count() <= SMALL_DIMENSION:
-        vendors = F.broadcast(vendors)
-    return Star(fact=lake.star_table("fact_trip"), dim_vendor=vendors, dim_trip_time=lake.star_table("dim_trip_time"),
+    return Star(fact=lake.star_table("fact_trip"), dim_vendor=sent_if_small(lake.table(TRUSTED, "dim_vendor")),
+                dim_trip_time=lake.star_table("dim_trip_time"),
                 stored_facts=lake.table(TRUSTED, "fact_trip"), stored_times=lake.table(TRUSTED, "dim_trip_time"))
 
 

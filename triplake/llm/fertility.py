@@ -38,6 +38,7 @@ CHARS_SPREAD = 0.9  # of characters per token, times the root of the number of t
 USUAL = {"de": (2.24, 6.95, 12.6), "en": (2.22, 7.20, 14.8), "es": (1.94, 7.03, 13.5), "fr": (1.98, 6.86, 11.6)}
 BEST = {"_chars": 0.9, "_entropy": 0.9, "_bytes": 0.1}  # where the best tenth begins
 TO_BEST = 1.28  # spreads from the centre to there
+REMEMBERED = 150_000  # words a worker keeps, in about 60 MB
 SYMBOLS = b"#*$%&|<>"
 NOT_COUNTED = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))  # separators, and all but the first byte of a character
 MEASURES = ("struct<n_words: long, word_chars: long, n_symbols: long, n_dup_lines: long, n_repeat_words: long,"
@@ -67,7 +68,7 @@ class Gauge:
     def __init__(self, model: bytes):
         pieces = SentencePieceProcessor(model_proto=model)
         self.is_byte = np.array([pieces.is_byte(i) for i in range(pieces.get_piece_size())])
-        self.tokens = Memo(lambda word: np.array(pieces.encode(word.decode()), "<u4").tobytes())
+        self.tokens = Memo(lambda word: np.array(pieces.encode(word.decode()), "<u4").tobytes(), limit=REMEMBERED)
         self.numbers: defaultdict[bytes, int] = defaultdict()
         self.numbers.default_factory = self.numbers.__len__
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from triplake.llm import grades, neighbours, passages
+from triplake.llm import grades, neighbours, passages, similar
 from triplake.llm.fertility import judge, measures
 from triplake.llm.mixing import mix_sources, source_targets
 from triplake.llm.packing import pack_documents
@@ -216,25 +216,49 @@ def test_neighbours_that_tie_in_single_precision(spark):
     assert [r.vec_id for r in got] == [0, 1, 2, 3, 4]
 
 
-def test_similar_documents_equal_brute_force(docs, empty):
+def groups_by_brute_force(rows: list[str | None]) -> dict[int, tuple[int, int]]:
+    """(set size, smallest reachable row) of each row, from all pairs."""
     sets = []
-    for text in texts():
+    for text in rows:
         words = WORD.findall((text or "").lower() if (text or "").isascii() else text)
         sets.append({tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set())
-    group = list(range(len(sets)))
-    for _ in sets:
-        for a in range(len(sets)):
-            for b in range(a):
-                both = len(sets[a] & sets[b])
-                if both and 100 * both >= 75 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
-        if all(group[group[a]] == group[a] for a in range(len(sets))):
-            break
+    linked = [(a, b) for a in range(len(sets)) for b in range(a)
+              if (both := len(sets[a] & sets[b])) and 100 * both >= 75 * len(sets[a] | sets[b])]
+    group, before = list(range(len(sets))), None
+    while group != before:
+        before = list(group)
+        for a, b in linked:
+            group[a] = group[b] = min(group[a], group[b])
+    return {i: (len(s), group[i]) for i, s in enumerate(sets)}
+
+
+def test_similar_documents_equal_brute_force(docs, empty):
     got = {r.doc_id: (r.n_shingles, r.component) for r in similar_documents(docs).collect()}
-    assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
+    assert got == groups_by_brute_force(texts())
     assert similar_documents(empty).count() == 0
 
 
+@pytest.mark.parametrize("block, weight", [(1024, 1 << 20), (4, 3000)])
+def test_groups_of_edited_copies_equal_brute_force(spark, monkeypatch, block, weight):
+    """Copies with so many edits that about half of the pairs are similar, in few and in many blocks."""
+    monkeypatch.setattr(similar, "BLOCK", block)
+    monkeypatch.setattr(similar, "WEIGHT", weight)
+    draw = random.Random(8)
+    rows = []
+    for base, copies, edits in [(120, 60, 4), (60, 40, 2), (8, 30, 1), (7, 20, 1), (6, 10, 1), (400, 20, 12)]:
+        words = [f"w{draw.randrange(900)}" for _ in range(base)]
+        for _ in range(copies):
+            own = list(words)
+            for _ in range(draw.randint(0, edits)):
+                own[draw.choice([0, -1, draw.randrange(base)])] = f"x{draw.randrange(9)}"
+            rows.append(" ".join(own))
+    frame = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component) for r in similar_documents(frame).collect()}
+    expected = groups_by_brute_force(rows)
+    assert got == expected
+    assert 6 < len({group for _, group in expected.values()}) < len(rows) / 2
+
+
 def test_shards_grow_into_the_new_one_only(spark, docs):
     keys = spark.range(4000).withColumn("shard", shard_of(F.col("id"), even_tree(8)))
     moved = keys.withColumn("grown", shard_of(F.col("id"), even_tree(9))).filter("shard <> grown").collect()

@@ -14,8 +14,11 @@ The join is exact; sketches only decide which pairs are worth comparing.
   symmetric difference either, and only what passes is compared in full.
 
 Sets that meet on a word are first compared with the smallest and largest of them, which joins most
-copies; then all remaining pairs from different groups are filtered in blocks. Equal sets are one node
-throughout, named by a 64-bit hash, so copies never multiply.
+copies. Sets that are still apart are tied together in blocks where their sketches are near, so n sets give
+at most n - 1 ties. What ties connect is a cluster; all similar pairs left lie within one. If its sets aren't
+all linked yet, they come together, each with its full set, and are compared there in blocks. So what is
+shuffled grows with the sets, not with their pairs. Equal sets are one node throughout, named by a 64-bit
+hash, so copies never multiply.
 
 Null texts and texts without words have an empty set and no links. Rows that share a key are grouped by
 their own texts. Ties don't arise: a group is named by its smallest key.
@@ -36,7 +39,8 @@ from .words import mixed, window_hashes, word_hashes
 
 SHINGLE = 5
 SKETCH_WORDS = 16  # 64-bit words of a bit sketch
-BLOCK = 1024  # sets compared with each other at once
+BLOCK = 1024  # sets compared by sketch at once
+WEIGHT = 1 << 20  # shingles of the sets compared in full at once, each set counting as SKETCH_WORDS ** 2 more
 SMALL = 2_000_000  # node names that may be broadcast, 16 MB
 
 
@@ -55,11 +59,14 @@ def node_name(hashes: np.ndarray) -> np.int64:
 
 
 def published(hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray, int]]:
-    """(band, words to publish, how many of them to withdraw) for each band of the set's size."""
+    """(band, words to publish, how many of them to withdraw) for each band of the set's size.
+
+    Sets of the lowest band, up to 3 shingles, are similar only if equal. In the next one, each shingle is a part.
+    """
     size = len(hashes)
     third = size // 3 + 1
-    for band in {(size.bit_length() - 1) // 2, ((size * 4 // 3).bit_length() - 1) // 2}:
-        part = hashes >> np.uint64(62 - 2 * band)  # 4 parts for each set size at the band's lower end
+    for band in {(size.bit_length() - 1) // 2, ((size * 4 // 3).bit_length() - 1) // 2} - {0}:
+        part = hashes >> np.uint64(62 - 2 * band if band > 1 else 0)  # 4 parts for each set size at the band's lower end
         starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
         words = mixed(np.bitwise_xor.reduceat(hashes, starts) + np.uint64(band))
         most = third + 4 ** band // 4
@@ -117,9 +124,9 @@ def words_to_publish(batch: pa.RecordBatch) -> pa.RecordBatch:
 def full_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
     sets = [s for s in (shingles(t.as_py()) for t in batch.column(1)) if len(s)]
     return pa.RecordBatch.from_arrays([
-        pa.array([node_name(s) for s in sets], pa.int64()),
+        pa.array([node_name(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int32()),
         pa.array([bit_sketch(s) for s in sets], pa.list_(pa.int64())),
-        pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "sketch", "hashes"])
+        pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "size", "sketch", "hashes"])
 
 
 def meetings(words: DataFrame) -> DataFrame:
@@ -135,7 +142,7 @@ def meetings(words: DataFrame) -> DataFrame:
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Of distinct pairs (a, b) of nodes those that are similar: by sketch, then in full."""
-    light = sets.select("node", "sketch", F.size("hashes").alias("size"))
+    light = sets.select("node", "sketch", "size")
     side = lambda table, name: table.select(*(F.col(c).alias(name if c == "node" else f"{c}_{name}") for c in table.columns))
     differing = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                             F.lit(0), lambda total, n: total + n)
@@ -147,48 +154,108 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .filter(similar(common, F.size("hashes_a"), F.size("hashes_b"))).select("a", "b"))
 
 
-def near_in_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of different groups within each run of equal (word, low, high) that pass the sketch."""
-    held: list[pa.RecordBatch] = []
+def ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs that tie together what is near within each run of equal (meeting, low, high).
+
+    Near means similar where rows hold full sets, else not ruled out by the sketch. Sets of one group count as
+    tied, so n sets give at most n - 1 pairs, whatever the number of near ones.
+    """
+    run_of = ["meeting", "low", "high"]
 
     def pairs(table: pa.Table) -> pa.RecordBatch:
-        word, low, high, block, node, size, group = (table[c].to_numpy() for c in (
-            "word", "low", "high", "block", "node", "size", "group"))
+        block, node, size, group = (table[c].to_numpy() for c in ("block", "node", "size", "group"))
+        low, high = table["low"].to_numpy(), table["high"].to_numpy()
         sketch = table["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, SKETCH_WORDS)
-        new = np.flatnonzero(np.concatenate([[True], (word[1:] != word[:-1]) | (low[1:] != low[:-1])
-                                             | (high[1:] != high[:-1]), [True]]))
-        found = [np.zeros((0, 2), np.int64)]
+        full = "hashes" in table.column_names
+        hashes = np.split(table["hashes"].combine_chunks().flatten().to_numpy(), np.cumsum(size)[:-1]) if full else []
+        changes = [table[c].to_numpy()[1:] != table[c].to_numpy()[:-1] for c in run_of]
+        new = np.flatnonzero(np.concatenate([[True], np.logical_or.reduce(changes), [True]]))
+        found = []
         for start, end in zip(new[:-1], new[1:]):
+            tied = group[start:end].copy()
             for i in range(start, end - 1):
-                rest = slice(i + 1, end)
-                apart = group[rest] != group[i]
+                apart = tied[i + 1 - start:] != tied[i - start]
                 if low[i] != high[i]:  # pairs within a block have a run of their own
-                    apart &= block[rest] != block[i]
-                others = np.flatnonzero(apart & (4 * np.minimum(size[rest], size[i]) >= 3 * np.maximum(size[rest], size[i])))
-                if len(others):
-                    others += i + 1
-                    differing = np.bitwise_count(sketch[others] ^ sketch[i]).sum(axis=1, dtype=np.int64)
-                    others = others[7 * differing <= size[others] + size[i]]
-                    ends = node[others]
-                    found.append(np.column_stack([np.minimum(ends, node[i]), np.maximum(ends, node[i])]))
-        a, b = np.unique(np.concatenate(found), axis=0).T
+                    apart &= block[i + 1:end] != block[i]
+                others = np.flatnonzero(apart) + i + 1
+                others = others[4 * np.minimum(size[others], size[i]) >= 3 * np.maximum(size[others], size[i])]
+                if not len(others):
+                    continue
+                differing = np.bitwise_count(sketch[others] ^ sketch[i]).sum(axis=1, dtype=np.int64)
+                near = 7 * differing <= size[others] + size[i]
+                others = others[near][np.argsort(differing[near], kind="stable")]
+                while len(others):
+                    other, others = others[0], others[1:]
+                    if full:
+                        common = len(np.intersect1d(hashes[i], hashes[other], assume_unique=True))
+                        if not similar(common, int(size[i]), int(size[other])):
+                            continue
+                    found.append(sorted((node[i], node[other])))
+                    tied[tied == tied[other - start]] = tied[i - start]
+                    others = others[tied[others - start] != tied[i - start]]
+        a, b = np.unique(np.array(found, np.int64).reshape(-1, 2), axis=0).T
         return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        last = [batch.column(c)[batch.num_rows - 1].as_py() for c in ("word", "low", "high")] if batch.num_rows else None
+        if not batch.num_rows:
+            continue
         held.append(batch)
         table = pa.Table.from_batches(held)
-        if last is None or table.num_rows < 8 * BLOCK:
+        if table.num_rows < 8 * BLOCK and table.nbytes < 16 * WEIGHT:
             continue
-        ongoing = np.logical_and.reduce([table[c].to_numpy() == v for c, v in zip(("word", "low", "high"), last)])
+        last = [batch.column(c)[batch.num_rows - 1].as_py() for c in run_of]
+        ongoing = np.logical_and.reduce([table[c].to_numpy() == v for c, v in zip(run_of, last)])
         done = table.num_rows - int(ongoing.sum())
         if done:
             yield pairs(table.slice(0, done))
             held = table.slice(done).to_batches()
-    if held and sum(b.num_rows for b in held):
+    if held:
         yield pairs(pa.Table.from_batches(held))
 
 
+def tied(rows: DataFrame, others: Column, sets: DataFrame) -> DataFrame:
+    """Distinct ties (a, b) of rows (meeting, block, node, group), each of which meets the blocks ``others``."""
+    runs = (rows.withColumn("other", F.explode(others)).join(sets, "node")
+            .select("meeting", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                    "block", "group", *sets.columns)
+            .repartition("meeting", "low", "high").sortWithinPartitions("meeting", "low", "high"))
+    return runs.mapInArrow(ties, "a long, b long").distinct()
+
+
+def near_on_words(met: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
+    """Ties by sketch between sets that meet on a word and that ``links`` don't join to one smaller set."""
+    grouped = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("group"))
+    rows = (met.select(F.col("word").alias("meeting"), "node").join(grouped, "node", "left")
+            .withColumn("group", F.coalesce("group", "node")))
+    open_ = (rows.groupBy("meeting").agg(F.count("*").alias("sets"), F.min("group").alias("g"), F.max("group").alias("h"))
+             .filter("g < h").select("meeting", F.ceil(F.col("sets") / BLOCK).cast("int").alias("blocks")))
+    rows = rows.join(open_, "meeting").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    return tied(rows, F.sequence(F.lit(0), F.col("blocks") - 1), sets.drop("hashes"))
+
+
+def links_in_clusters(links: DataFrame, near: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between the groups that ``links`` leave apart in each cluster, found from the full sets.
+
+    The largest group of a cluster is linked already, so its blocks meet only those of the other groups.
+    """
+    sized = sets.select("node", (F.col("size") + SKETCH_WORDS ** 2).alias("weight"))
+    rows = stored(components(links.unionByName(near)).withColumnRenamed("component", "meeting")
+                  .join(components(links).withColumnRenamed("component", "group"), "node", "left")
+                  .withColumn("group", F.coalesce("group", "node")).join(sized, "node"))
+    groups = rows.groupBy("meeting", "group").agg(F.sum("weight").alias("weight"))
+    blocks = lambda weight: F.ceil(weight / WEIGHT).cast("int")
+    open_ = (groups.groupBy("meeting").agg(F.max(F.struct("weight", "group")).alias("main"), F.sum("weight").alias("all"),
+                                           F.count("*").alias("groups")).filter("groups > 1")
+             .select("meeting", F.col("main.group").alias("main"), blocks(F.col("main.weight")).alias("first"),
+                     blocks(F.col("all") - F.col("main.weight")).alias("rest")))
+    linked, deal = F.col("group") == F.col("main"), F.xxhash64("node")
+    block = F.when(linked, F.pmod(deal, "first")).otherwise(F.col("first") + F.pmod(deal, "rest")).cast("int")
+    rows = rows.join(open_, "meeting").withColumn("block", block)
+    others = F.sequence(F.when(linked, F.col("first")).otherwise(0), F.col("first") + F.col("rest") - 1)
+    return tied(rows, others, sets)
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) of all linked nodes, a component being named by its smallest node.
 
@@ -218,7 +285,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     met = stored(meetings(per_text(texts, words_to_publish, "word long, node long, size int, band byte, spare int")))
     nodes = stored(met.select("node").distinct())
     wanted = F.broadcast(nodes) if nodes.count() <= SMALL else nodes
-    sets = stored(per_text(texts, full_sets, "node long, sketch array<long>, hashes array<long>")
+    sets = stored(per_text(texts, full_sets, "node long, size int, sketch array<long>, hashes array<long>")
                   .join(wanted, "node", "left_semi").dropDuplicates(["node"]))
 
     ends = met.groupBy("word").agg(F.min(F.struct("node", "size")).alias("x"), F.max(F.struct("node", "size")).alias("y"))
@@ -228,19 +295,9 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
              .select(F.least("node", "end.node").alias("a"), F.greatest("node", "end.node").alias("b")).distinct())
     links = stored(confirmed(pairs, sets))
 
-    grouped = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("group"))
-    rows = met.join(grouped, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    open_ = (rows.groupBy("word").agg(F.count("*").alias("sets"), F.min("group").alias("g"), F.max("group").alias("h"))
-             .filter("g < h").select("word", F.ceil(F.col("sets") / BLOCK).cast("int").alias("blocks")))
-    block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
-    rows = (rows.join(open_, "word").withColumn("block", block)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .join(sets.select("node", "sketch"), "node")
-            .select("word", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                    "block", "node", "size", "group", "sketch")
-            .repartition("word", "low", "high").sortWithinPartitions("word", "low", "high"))
-    more = confirmed(rows.mapInArrow(near_in_block, "a long, b long").distinct(), sets)
-    grouped = components(links.unionByName(more))
+    near = stored(near_on_words(met, links, sets))
+    links = stored(links.unionByName(confirmed(near, sets)))
+    grouped = components(links.unionByName(links_in_clusters(links, near, sets)))
 
     every = per_text(texts, members, f"key {texts.schema['key'].dataType.simpleString()}, size long, node long")
     every = stored(every.join(grouped, "node", "left")

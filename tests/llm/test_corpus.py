@@ -5,6 +5,7 @@ import os
 import random
 import re
 import string
+import time
 from collections import Counter
 
 import numpy as np
@@ -18,7 +19,7 @@ from triplake.llm.fertility import judge, measures
 from triplake.llm.mixing import mix_sources, source_targets
 from triplake.llm.packing import pack_documents
 from triplake.llm.passages import without_repeats
-from triplake.llm.secret_scan import redacted, secret_spans, spelled
+from triplake.llm.secret_scan import best_entropy, redacted, secret_spans, spelled
 from triplake.llm.shards import Shard, even_tree, shard_of, with_slots
 from triplake.llm.similar import similar_documents
 from triplake.llm.token_counts import counter, token_count
@@ -138,6 +139,33 @@ def test_rules_reject_poor_texts_however_many(spark, sf001, lang):
     assert kept[False] > 0.98 and kept[True] < 0.1
 
 
+def test_entropy_of_windows_equals_a_count_of_each(spark):
+    draw = random.Random(3)
+    alphabet = string.ascii_letters + string.digits
+    runs = ["".join(draw.choices(alphabet[:draw.randint(1, 62)], k=draw.randint(20, 90))) for _ in range(60)]
+
+    def entropy(window):
+        return -sum(n / 20 * np.log2(n / 20) for n in Counter(window).values())
+
+    got = spark.createDataFrame([(r,) for r in runs], "run string").select(
+        "run", best_entropy(F.col("run"), alphabet).alias("bits")).collect()
+    assert len(got) == 60
+    for row in got:
+        assert row.bits == pytest.approx(max(entropy(row.run[i:i + 20]) for i in range(len(row.run) - 19)), abs=1e-9)
+
+
+def test_long_and_many_random_runs_take_seconds(spark):
+    """An embedded image and a list of keys, both made up; work that grew with the square would take hours."""
+    draw = random.Random(4)
+    made_up = lambda length: "".join(draw.choices(string.ascii_letters + string.digits, k=length))
+    rows = [(0, made_up(200_000)), (1, " ".join(made_up(24) for _ in range(5_000)))]
+    start = time.monotonic()
+    sizes = {r.id: r.n for r in spark.createDataFrame(rows, "id int, text string").select(
+        "id", F.size(secret_spans(F.col("text"))).alias("n")).collect()}
+    assert sizes[0] == 1 and sizes[1] > 4_500
+    assert time.monotonic() - start < 60
+
+
 def test_secrets_are_found_and_masked(spark):
     key = "kR7zQ2mX9vT4bN8cL1pW6yH3"  # made up
     rows = [(f"é token = abcdefg1 then AKIA{'Q1' * 8}", "assign:2:18,access:24:44"), (f"see {key} here", "random_base64:4:28"),

@@ -17,6 +17,8 @@ never leave the JVM and other columns are untouched.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,6 +47,11 @@ ALLOWED = "(?i)example|placeholder|dummy|changeme|xxxxx|01234567|12345678|abcdef
 SPAN = "array<struct<kind: string, start: int, end: int>>"
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out only once, also where ``use`` needs it for each element of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def found(text: Column, kind: str, pattern: str, counts) -> Column:
     """Spans of the pattern's matches, leftmost first, for which ``counts`` holds."""
     matches, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
@@ -66,9 +73,9 @@ def best_entropy(run: Column, alphabet: str, window: int = WINDOW) -> Column:
     """Highest Shannon entropy, in bits a character, of the run's windows."""
     weight = lambda n: F.when(n > 1, n * F.log2(n)).otherwise(0.0)
     numbers = F.transform(F.split(run, ""), lambda c: F.instr(F.lit(alphabet), c) - 1)
-    moves = F.transform(numbers, lambda n, i: F.struct(
-        n.alias("enters"), F.when(i >= window, F.get(numbers, i - window)).otherwise(-1).alias("leaves"),
-        (i >= window - 1).alias("full")))
+    moves = once(numbers, lambda known: F.transform(known, lambda n, i: F.struct(
+        n.alias("enters"), F.when(i >= window, F.get(known, i - window)).otherwise(-1).alias("leaves"),
+        (i >= window - 1).alias("full"))))
     begin = F.struct(F.array_repeat(F.lit(0), len(alphabet)).alias("counts"), F.lit(0.0).alias("sum"),
                      F.lit(0.0).alias("best"))
 
@@ -102,9 +109,10 @@ def secret_spans(text: Column, allowed: str = ALLOWED) -> Column:
     random = F.concat(*(found(text, kind, pattern, lambda match, k=kind, a=alphabet: ~F.rlike(match, F.lit(allowed))
                               & (best_entropy(match, a) >= least_bits(match, k)))
                         for kind, (alphabet, pattern, _) in CLASSES.items()))
-    outside = F.filter(random, lambda r: ~F.exists(known, lambda k: (k["start"] <= r["start"]) & (r["end"] <= k["end"])))
+    within = lambda r, k: (k["start"] <= r["start"]) & (r["end"] <= k["end"])
+    spans = once(known, lambda ks: F.concat(ks, F.filter(random, lambda r: ~F.exists(ks, lambda k: within(r, k)))))
     order = F.array(*map(F.lit, [*FORMS, *CLASSES]))
-    keyed = F.transform(F.concat(known, outside), lambda s: F.struct(
+    keyed = F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), F.array_position(order, s["kind"]).alias("place"), s.alias("span")))
     return F.coalesce(F.transform(F.array_sort(keyed), lambda s: s["span"]), F.array().cast(SPAN))
 

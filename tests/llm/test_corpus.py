@@ -266,6 +266,12 @@ def test_similar_documents_equal_brute_force(docs, empty):
     assert similar_documents(empty).count() == 0
 
 
+def test_words_that_trade_letters_are_other_shingles(spark):
+    frame = spark.createDataFrame([(1, "ab cd x y z"), (2, "db ca x y z"), (3, "12 34 x y z 42 31 x y z")], "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component) for r in similar_documents(frame).collect()}
+    assert got == {1: (1, 1), 2: (1, 2), 3: (6, 3)}
+
+
 @pytest.mark.parametrize("block, weight", [(1024, 1 << 20), (4, 3000)])
 def test_groups_of_edited_copies_equal_brute_force(spark, monkeypatch, block, weight):
     """Copies with so many edits that about half of the pairs are similar, in few and in many blocks."""

@@ -89,7 +89,8 @@ def word_hashes(text: bytes) -> np.ndarray:
         edges = np.flatnonzero(np.diff(np.concatenate([[True], _SEPARATORS[codes], [True]]).view(np.int8)))
         up, down = _steps(len(codes))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_CODES[codes] * up[:len(codes)])])
-        parts.append((sums[edges[1::2]] - sums[edges[::2]]) * down[edges[::2]])
+        # Mixed, as a window adds up its words' hashes: unmixed, letters could change places between words.
+        parts.append(mixed((sums[edges[1::2]] - sums[edges[::2]]) * down[edges[::2]]))
         start = end
     return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
 

@@ -9,6 +9,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -272,6 +273,19 @@ def test_words_that_trade_letters_are_other_shingles(spark):
     assert got == {1: (1, 1), 2: (1, 2), 3: (6, 3)}
 
 
+def test_barely_similar_sets_are_tied():
+    """Pairs of 70 shingles that share exactly 60: no sketch may rule them out."""
+    rng, rows = np.random.default_rng(3), []
+    for meeting in range(100):
+        drawn = rng.integers(0, 1 << 64, 80, dtype=np.uint64)
+        for node, part in enumerate((drawn[:70], drawn[10:])):
+            rows.append({"meeting": meeting, "low": 0, "high": 0, "block": 0, "group": 2 * meeting + node,
+                         "node": 2 * meeting + node, "size": 70, "sketch": similar.bit_sketch(part).tolist(),
+                         "hashes": np.sort(part).view(np.int64).tolist()})
+    found = pa.Table.from_batches(similar.ties(pa.Table.from_pylist(rows).to_batches()))
+    assert found["a"].to_pylist() == [2 * meeting for meeting in range(100)]
+
+
 @pytest.mark.parametrize("block, weight", [(1024, 1 << 20), (4, 3000)])
 def test_groups_of_edited_copies_equal_brute_force(spark, monkeypatch, block, weight):
     """Copies with so many edits that about half of the pairs are similar, in few and in many blocks."""

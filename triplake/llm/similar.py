@@ -165,7 +165,8 @@ def ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def pairs(table: pa.Table) -> pa.RecordBatch:
         block, node, size, group = (table[c].to_numpy() for c in ("block", "node", "size", "group"))
         low, high = table["low"].to_numpy(), table["high"].to_numpy()
-        sketch = table["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, SKETCH_WORDS)
+        # Unsigned, as numpy counts the bits of a negative number's absolute value.
+        sketch = table["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS)
         full = "hashes" in table.column_names
         hashes = np.split(table["hashes"].combine_chunks().flatten().to_numpy(), np.cumsum(size)[:-1]) if full else []
         changes = [table[c].to_numpy()[1:] != table[c].to_numpy()[:-1] for c in run_of]

@@ -235,6 +235,17 @@ def test_neighbours_recall_and_ties(spark):
     assert neighbours.nearest(df.limit(0), df, 5).count() == 0
 
 
+def test_a_shard_is_sent_once_to_several_blocks_of_queries(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 8)
+    monkeypatch.setattr(neighbours, "TOGETHER", 3)
+    vectors = np.random.default_rng(7).normal(size=(120, 6))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r["rank"]): r.vec_id for r in neighbours.nearest(df, df, 3, shard_rows=60).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    scores = unit @ unit.T - 3 * np.eye(120)
+    assert got == {(q, place + 1): i for q in range(120) for place, i in enumerate(np.argsort(-scores[q])[:3].tolist())}
+
+
 def test_neighbours_that_tie_in_single_precision(spark):
     """Multiples by powers of two have exactly the same direction, so the smallest ids are nearest."""
     draws = np.random.default_rng(4)

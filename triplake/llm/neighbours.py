@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by cosine: a navigable small-world graph per shard of vectors.
 
 Vectors are dealt to shards by their content. Each shard is indexed on its own as a hierarchy of graphs,
-stored in one row of flat arrays. Queries come in blocks; a pair of block and shard is one unit of
-work, and the results of all shards are merged. Scores are exact cosines in double precision.
+stored in one row of flat arrays. Queries come in blocks; a shard's index is sent once to every ``TOGETHER``
+blocks, and the results of all shards are merged. Scores are exact cosines in double precision.
 
 Equal vectors tie, and smaller ids win ties, so of each distinct vector only the k + 1 smallest ids can
 be among anyone's k nearest. Only these are indexed, which keeps frequent vectors from crowding a graph.
@@ -13,7 +13,6 @@ Rows repeated under one id count once as a candidate. A table without usable vec
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from heapq import heappop, heappush, heapreplace
 
 import numpy as np
@@ -24,6 +23,7 @@ from pyspark.sql.window import Window
 
 SHARD = 4096  # vectors of a shard, by default
 BLOCK = 1024  # queries of a block
+TOGETHER = 32  # blocks that look up a shard in one task
 LINKS = 12  # a node's neighbours on upper levels; twice as many on the lowest
 WIDTH = 64  # nodes kept while searching
 
@@ -182,34 +182,38 @@ def search(index: DataFrame, queries: DataFrame, k: int, shards: int, key: str =
         return pa.table({"query_ids": [rows["id"].to_numpy().tobytes()],
                          "query_vectors": [matrix(rows["vector"]).tobytes()]})
 
+    parts = -(-blocks // TOGETHER)
     packed = (wanted.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
               .applyInArrow(pack, "query_ids binary, query_vectors binary")
+              .withColumn("part", F.pmod(F.xxhash64("query_ids"), F.lit(parts)))
               .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
-                ids, nodes = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["nodes"], np.int32)
-                levels = np.frombuffer(row["levels"], np.int64)
-                vectors = np.frombuffer(row["vectors"]).reshape(len(levels), -1)
-                links = [np.frombuffer(level, np.int32).reshape(len(levels), -1) for level in row["links"]]
-                graph = Graph(unit(vectors), levels, links, row["entry"])
-                by_node = np.argsort(nodes, kind="stable")
-                starts = np.searchsorted(nodes[by_node], np.arange(len(levels) + 1))
-                query_ids = np.frombuffer(row["query_ids"], np.int64)
-                query_vectors = np.frombuffer(row["query_vectors"]).reshape(len(query_ids), -1)
-                found = []
+    copies = index.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+
+    def look_up(shard: pa.Table, asked: pa.Table) -> pa.Table:
+        found: list[tuple[int, int, float]] = []
+        for row in shard.to_pylist():
+            ids, nodes = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["nodes"], np.int32)
+            levels = np.frombuffer(row["levels"], np.int64)
+            vectors = np.frombuffer(row["vectors"]).reshape(len(levels), -1)
+            links = [np.frombuffer(level, np.int32).reshape(len(levels), -1) for level in row["links"]]
+            graph = Graph(unit(vectors), levels, links, row["entry"])
+            by_node = np.argsort(nodes, kind="stable")
+            starts = np.searchsorted(nodes[by_node], np.arange(len(levels) + 1))
+            for block_ids, block_vectors in zip(asked["query_ids"], asked["query_vectors"]):
+                query_ids = np.frombuffer(block_ids.as_py(), np.int64)
+                query_vectors = np.frombuffer(block_vectors.as_py()).reshape(len(query_ids), -1)
                 for query_id, query, direction in zip(query_ids, query_vectors, unit(query_vectors)):
                     near = np.array(graph.nearest(direction, WIDTH))
                     scores = cosines(np.broadcast_to(query, (len(near), len(query))), vectors[near])
                     best = sorted((-s, i) for s, n in zip(scores.tolist(), near)
                                   for i in ids[by_node[starts[n]:starts[n + 1]]].tolist() if i != query_id)[:k]
                     found += [(int(query_id), i, -s) for s, i in best]
-                columns = zip(*found) if found else ([], [], [])
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                    columns, (pa.int64(), pa.int64(), pa.float64()))], ["query_id", "vec_id", "score"])
+        columns = zip(*found) if found else ([], [], [])
+        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))],
+                        ["query_id", "vec_id", "score"])
 
-    found = index.join(packed, "shard").mapInArrow(look_up, "query_id long, vec_id long, score double")
+    found = (copies.groupBy("shard", "part").cogroup(packed.groupBy("shard", "part"))
+             .applyInArrow(look_up, "query_id long, vec_id long, score double"))
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

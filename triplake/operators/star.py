@@ -111,7 +111,16 @@ def dim_trip_time(trips: DataFrame) -> DataFrame:
     The narrow pairs are deduplicated first, combined per task before the shuffle, so a pair shared
     by a third of all trips collapses map-side; the key is hashed on the surviving rows only.
     """
-    pairs = trips.select("pickup_datetime", "dropoff_datetime").distinct()
+    return described_times(trip_times(trips))
+
+
+def trip_times(trips: DataFrame) -> DataFrame:
+    """Distinct (pickup, dropoff) pairs."""
+    return trips.select("pickup_datetime", "dropoff_datetime").distinct()
+
+
+def described_times(pairs: DataFrame) -> DataFrame:
+    """The pairs with their key and month and hour parts."""
     return pairs.withColumns({
         "trip_time_id": time_key(),
         **calendar_parts("pickup", "pickup_datetime"),

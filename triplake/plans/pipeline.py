@@ -6,19 +6,19 @@ as separate jobs in any process of the cluster.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import year_month
-from ..model import DROPOFF_YM, STREET_HAIL, Fleet
+from ..model import DROPOFF_YM, FACT_PARTITIONS, STREET_HAIL, Fleet
 from ..operators.conform import conform
 from ..operators.dedup import TRIP_PREFERENCE, dedup
 from ..operators.hired import hired_trips
 from ..operators.merge import missing_copies
-from ..operators.star import Star, dim_trip_time, dim_vendor, facts, harmonise
+from ..operators.star import Star, described_times, dim_trip_time, dim_vendor, facts, harmonise, trip_times
 from ..sources.lake import REFINED, TRUSTED, Lake
 from .concurrent import run_all
 
@@ -84,24 +84,41 @@ def load_star(lake: Lake, fact_mode: str = "append", fleets: Sequence[Fleet] = S
     if fact_mode not in FACT_MODES:
         raise ValueError(f"fact_mode must be one of {FACT_MODES}")
     trips = harmonised(lake, fleets)
-    new = facts(trips, partitioned=True)
 
     def load_facts() -> None:
         if fact_mode == "append":
-            lake.append(TRUSTED, "fact_trip", new)
+            lake.append(TRUSTED, "fact_trip", *facts_to_store(trips))
         elif fact_mode == "overwrite":
-            lake.overwrite(TRUSTED, "fact_trip", new)
+            lake.overwrite(TRUSTED, "fact_trip", *facts_to_store(trips))
         else:
             months = [r[0] for r in trips.select(year_month("dropoff_datetime")).distinct().collect()]
             stored = lake.table(TRUSTED, "fact_trip").where(F.col(DROPOFF_YM.name).isin(months))
-            lake.append(TRUSTED, "fact_trip", missing_copies(new, stored))
+            lake.append(TRUSTED, "fact_trip", missing_copies(facts(trips, partitioned=True), stored))
 
     # The three tables are written by independent jobs, side by side.
     run_all([lambda: lake.overwrite(TRUSTED, "dim_vendor", dim_vendor(trips)),
-             lambda: lake.overwrite(TRUSTED, "dim_trip_time", partitioned_times(trips)),
+             lambda: lake.overwrite(TRUSTED, "dim_trip_time", *times_to_store(trips)),
              load_facts])
 
 
+def facts_to_store(trips: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Trips with the columns their facts are stored by, and what makes them facts once they lie together.
+
+    Keys are long and hardly compress, so they are worked out only after the trips have moved.
+    """
+    parts = [F.col("car_type").alias(FACT_PARTITIONS[0].name), year_month("dropoff_datetime").alias(DROPOFF_YM.name)]
+    narrow = trips.select("vendor_code", "vendor_name", "car_type", "pickup_datetime", "dropoff_datetime",
+                          "total_amount", "passenger_count", *parts)
+    return narrow, lambda rows: facts(rows, partitioned=True)
+
+
+def times_to_store(trips: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Trip times with the month they are stored by, and what adds their keys once they lie together."""
+    month = year_month("dropoff_datetime")
+    return (trip_times(trips).withColumn(DROPOFF_YM.name, month),
+            lambda rows: described_times(rows).withColumn(DROPOFF_YM.name, month))
+
+
 def partitioned_times(trips: DataFrame) -> DataFrame:
     """The trip-time dimension of harmonised trips, with the month it is stored by."""
     return dim_trip_time(trips).withColumn(DROPOFF_YM.name, year_month("dropoff_datetime"))

@@ -9,15 +9,16 @@ removes what it left. Versions published before stay until ``StarVersions.drop_o
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..model import DIM_TRIP_TIME, FACT_PARTITIONS, FACT_TRIP, TIME_PARTITIONS
-from ..operators.star import Star, dim_vendor, facts
-from ..sources.lake import TRUSTED, Lake
+from ..operators.star import Star, dim_vendor
+from ..sources.lake import CODEC, TRUSTED, Lake, placed
 from .concurrent import run_all
-from .pipeline import partitioned_times, sent_if_small
+from .pipeline import facts_to_store, sent_if_small, times_to_store
 
 
 class StarVersions:
@@ -41,14 +42,13 @@ class StarVersions:
         self.spark.sql(f"CREATE DATABASE {version} LOCATION '{self.lake.root}/star/{version}'")
         self.unpublished.append(version)
 
-        def write(table: str, rows: DataFrame, partitions: tuple = ()) -> None:
+        def write(table: str, partitions: tuple, rows: DataFrame, finish: Callable | None = None) -> None:
             by = [field.name for field in partitions]
-            rows = rows.hint("rebalance", *map(F.col, by)) if by else rows
-            rows.write.partitionBy(*by).format("parquet").saveAsTable(f"{version}.{table}")
+            placed(rows, by, finish).write.partitionBy(*by).format("parquet").option("compression", CODEC).saveAsTable(f"{version}.{table}")
 
-        run_all([lambda: write("dim_vendor", dim_vendor(trips)),
-                 lambda: write("dim_trip_time", partitioned_times(trips), TIME_PARTITIONS),
-                 lambda: write("fact_trip", facts(trips, partitioned=True), FACT_PARTITIONS)])
+        run_all([lambda: write("dim_vendor", (), dim_vendor(trips)),
+                 lambda: write("dim_trip_time", TIME_PARTITIONS, *times_to_store(trips)),
+                 lambda: write("fact_trip", FACT_PARTITIONS, *facts_to_store(trips))])
         before = self.published()
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.pointer} AS SELECT '{version}' AS version")
         self.unpublished.remove(version)

@@ -21,7 +21,7 @@ Concurrent writers to one table are not supported.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -33,6 +33,7 @@ from ..model import (DIM_TRIP_TIME, DIM_VENDOR, FACT_PARTITIONS, FACT_TRIP, FLEE
 
 RAW, REFINED, TRUSTED = "raw", "refined", "trusted"
 LAYERS = (RAW, REFINED, TRUSTED)
+CODEC = "zstd"  # halves hexadecimal keys, which the default leaves as they are
 #: Columns of each star table, and those it is partitioned by.
 STAR_TABLES = {"dim_vendor": (DIM_VENDOR, ()), "dim_trip_time": (DIM_TRIP_TIME, TIME_PARTITIONS),
                "fact_trip": (FACT_TRIP, FACT_PARTITIONS)}
@@ -42,6 +43,12 @@ def _columns_ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def placed(rows: DataFrame, by: Sequence[str], finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Rows of a partition together, large partitions in several tasks; ``finish`` adds columns after the rows have moved."""
+    rows = rows.hint("rebalance", *map(F.col, by)) if by else rows
+    return finish(rows) if finish else rows
+
+
 class Lake:
     """A lake rooted at ``root`` whose tables live in catalog databases named ``<prefix>_<layer>``."""
 
@@ -93,7 +100,7 @@ class Lake:
         note = f" COMMENT '{comment}'" if comment else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} ({_columns_ddl(cols)}) "
-            f"USING parquet{parts} LOCATION '{location}'{note}"
+            f"USING parquet OPTIONS (compression '{CODEC}'){parts} LOCATION '{location}'{note}"
         )
 
     def register(self, fleets: tuple[Fleet, ...] | None = None) -> None:
@@ -191,20 +198,21 @@ class Lake:
     def _partition_columns(self, name: str) -> list[str]:
         return [c.name for c in self.spark.catalog.listColumns(name) if c.isPartition]
 
-    def _for_table(self, name: str, df: DataFrame) -> DataFrame:
-        """The table's columns of ``df``; rows of a partition are gathered, large partitions in several tasks."""
-        df = df.select(*self.spark.table(name).columns)
-        by = self._partition_columns(name)
-        return df.hint("rebalance", *map(F.col, by)) if by else df
+    def _for_table(self, name: str, df: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table's columns of ``df``, or of what ``finish`` makes of it once rows of a partition lie together."""
+        columns = self.spark.table(name).columns
+        df = df if finish else df.select(*columns)
+        return placed(df, self._partition_columns(name), finish).select(*columns)
 
     def _location(self, name: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
         return rows[0]["data_type"]
 
-    def _written_beside(self, layer: str, table: str, df: DataFrame) -> str:
+    def _written_beside(self, layer: str, table: str, df: DataFrame, finish: Callable | None = None) -> str:
         """The folder of a new version of the table's rows, or of some of its partitions."""
         name, folder = self.name(layer, table), f"{self.location(layer, table)}-{uuid.uuid4().hex[:12]}"
-        self._for_table(name, df).write.partitionBy(*self._partition_columns(name)).parquet(folder)
+        (self._for_table(name, df, finish).write.partitionBy(*self._partition_columns(name))
+         .parquet(folder, compression=CODEC))
         return folder
 
     def _point_partitions(self, name: str, folder: str, found: list[Row]) -> None:
@@ -222,12 +230,13 @@ class Lake:
         if new:
             self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(new)}")
 
-    def replace_partitions(self, layer: str, table: str, df: DataFrame, found: list[Row] | None = None) -> list[Row]:
+    def replace_partitions(self, layer: str, table: str, df: DataFrame, found: list[Row] | None = None,
+                           finish: Callable | None = None) -> list[Row]:
         """Replace the partitions that ``df`` has rows of, each whole and at once, and return them.
 
         A caller that knows these partitions can pass them as ``found``, which saves looking.
         """
-        name, folder = self.name(layer, table), self._written_beside(layer, table, df)
+        name, folder = self.name(layer, table), self._written_beside(layer, table, df, finish)
         if found is None:
             found = self.spark.read.parquet(folder).select(*self._partition_columns(name)).distinct().collect()
         self._point_partitions(name, folder, found)
@@ -240,7 +249,7 @@ class Lake:
         (df.write.mode("overwrite").option("path", self.location(layer, table)).format("parquet")
          .saveAsTable(self.name(layer, table)))
 
-    def overwrite(self, layer: str, table: str, df: DataFrame) -> None:
+    def overwrite(self, layer: str, table: str, df: DataFrame, finish: Callable | None = None) -> None:
         """Replace all rows of a table with ``df`` (matched to the table's columns by name).
 
         A table without partitions changes at once, others partition by partition.
@@ -249,22 +258,22 @@ class Lake:
         by = self._partition_columns(name)
         if by:
             known = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
-            found = self.replace_partitions(layer, table, df)
+            found = self.replace_partitions(layer, table, df, finish=finish)
             kept = {"/".join(f"{c}={v}" for c, v in row.asDict().items()) for row in found}
             gone = [", ".join(f"{c}='{v}'" for c, v in (part.split("=", 1) for part in path.split("/")))
                     for path in sorted(known - kept)]
             if gone:
                 self.spark.sql(f"ALTER TABLE {name} DROP {', '.join(f'PARTITION ({spec})' for spec in gone)}")
         else:
-            folder, old = self._written_beside(layer, table, df), self._location(name)
+            folder, old = self._written_beside(layer, table, df, finish), self._location(name)
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
             self.replaced.append(old)
         self.spark.catalog.refreshTable(name)
 
-    def append(self, layer: str, table: str, df: DataFrame) -> None:
+    def append(self, layer: str, table: str, df: DataFrame, finish: Callable | None = None) -> None:
         """Add the rows of ``df`` to a table without looking at the rows already stored."""
         name = self.name(layer, table)
-        self._for_table(name, df).write.insertInto(name)
+        self._for_table(name, df, finish).write.insertInto(name)
         self.spark.catalog.refreshTable(name)
 
     def counts(self) -> DataFrame:

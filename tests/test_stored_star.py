@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from triplake.functions import year_month
 from triplake.plans.pipeline import facts_to_store, times_to_store
 from triplake.sources.lake import placed
 
@@ -17,3 +20,15 @@ def test_trips_move_before_their_keys_are_made(spark, capsys):
         above, below = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("RebalancePartitions", 1)
         assert "sha2" in above and "sha2" not in below.split("== Physical Plan ==")[0]
         assert stored.count() == 1 and stored.first()["dropoff_ym"] == 202301
+
+
+def test_trip_times_move_once(spark, capsys):
+    start = dt.datetime(2023, 1, 31, 23)
+    trips = spark.createDataFrame([(start, start + dt.timedelta(minutes=n % 90)) for n in range(400)],
+                                  "pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz")
+    rows, finish = times_to_store(trips)
+    stored = placed(rows, ["dropoff_ym"], finish)
+    stored.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert stored.count() == stored.select("trip_time_id").distinct().count() == 90
+    assert stored.where(F.col("dropoff_ym") != year_month("dropoff_datetime")).count() == 0

@@ -119,25 +119,32 @@ def trip_times(trips: DataFrame) -> DataFrame:
     return trips.select("pickup_datetime", "dropoff_datetime").distinct()
 
 
-def described_times(pairs: DataFrame) -> DataFrame:
-    """The pairs with their key and month and hour parts."""
+def described_times(pairs: DataFrame, *kept: str) -> DataFrame:
+    """The pairs with their key and month and hour parts, and with the columns ``kept``."""
     return pairs.withColumns({
         "trip_time_id": time_key(),
         **calendar_parts("pickup", "pickup_datetime"),
         **calendar_parts("dropoff", "dropoff_datetime"),
-    }).select(*DIM_TRIP_TIME.fieldNames())
+    }).select(*DIM_TRIP_TIME.fieldNames(), *kept)
 
 
-def facts(trips: DataFrame, partitioned: bool = False) -> DataFrame:
-    """One fact per harmonised trip, no deduplication; ``partitioned`` adds the columns facts are stored by.
+def located(trips: DataFrame) -> DataFrame:
+    """Harmonised trips with the columns their facts are stored by."""
+    return trips.withColumns({"fleet": F.col("car_type"), DROPOFF_YM.name: year_month("dropoff_datetime")})
+
+
+def facts(trips: DataFrame, *kept: str) -> DataFrame:
+    """One fact per harmonised trip, no deduplication, with the trips' columns ``kept``.
 
     ``vendor_id`` is derived in a step of its own before ``fact_id`` reads it, so an input column of
     the same name can never be hashed by mistake.
     """
-    with_vendor = trips.withColumns({"vendor_id": vendor_key(), "trip_time_id": time_key()})
-    parts = [F.col("car_type").alias("fleet"), year_month("dropoff_datetime").alias(DROPOFF_YM.name)]
-    return (with_vendor.withColumn("fact_id", fact_key())
-            .select(*FACT_TRIP.fieldNames(), *(parts if partitioned else ())))
+    return with_trip_keys(trips.withColumn("vendor_id", vendor_key())).select(*FACT_TRIP.fieldNames(), *kept)
+
+
+def with_trip_keys(rows: DataFrame) -> DataFrame:
+    """Rows that know their vendor's key, with the two keys that tell trips apart."""
+    return rows.withColumns({"trip_time_id": time_key(), "fact_id": fact_key()})
 
 
 def split_star(trips: DataFrame) -> Star:

@@ -30,7 +30,7 @@ from ..model import DROPOFF_YM, FLEETS, STREET_HAIL, Fleet
 from ..operators.conform import conform
 from ..operators.dedup import TRIP_PREFERENCE, dedup
 from ..operators.merge import null_safe_on, upsert
-from ..operators.star import dim_vendor, facts, harmonise
+from ..operators.star import dim_vendor, facts, harmonise, located
 from ..sources.folder import SOURCE_FILE, SourceFolder, parse_source_file
 from ..sources.lake import REFINED, TRUSTED, Lake
 from .concurrent import run_all
@@ -107,7 +107,7 @@ def apply_to_star(lake: Lake, changes: list[ChangeSet]) -> None:
     touched = reduce(or_, ((F.col("fleet") == c.fleet.car_type)
                            & either(DROPOFF_YM.name, (row[DROPOFF_YM.name] for row in c.months)) for c in changes))
     # Within a fleet, vendor and times name a trip, also where the vendor is NULL.
-    facts_now = upsert(lake.table(TRUSTED, "fact_trip").where(touched), facts(trips, partitioned=True),
+    facts_now = upsert(lake.table(TRUSTED, "fact_trip").where(touched), facts(located(trips), "fleet", DROPOFF_YM.name),
                        ["fleet", "vendor_id", "trip_time_id"])
     lake.replace_partitions(TRUSTED, "fact_trip", facts_now, parts)
 

@@ -18,11 +18,12 @@ from ..operators.conform import conform
 from ..operators.dedup import TRIP_PREFERENCE, dedup
 from ..operators.hired import hired_trips
 from ..operators.merge import missing_copies
-from ..operators.star import Star, described_times, dim_trip_time, dim_vendor, facts, harmonise, trip_times
-from ..sources.lake import REFINED, TRUSTED, Lake
+from ..operators.star import Star, described_times, dim_trip_time, dim_vendor, facts, harmonise, located
+from ..sources.lake import REFINED, TOGETHER, TRUSTED, Lake
 from .concurrent import run_all
 
 FACT_MODES = ("append", "overwrite", "new_only")
+FACT_PLACE = [field.name for field in FACT_PARTITIONS]
 
 
 def refined_rows(raw: DataFrame, fleet: Fleet, prefer: Sequence[str] | None = TRIP_PREFERENCE) -> DataFrame:
@@ -93,7 +94,7 @@ def load_star(lake: Lake, fact_mode: str = "append", fleets: Sequence[Fleet] = S
         else:
             months = [r[0] for r in trips.select(year_month("dropoff_datetime")).distinct().collect()]
             stored = lake.table(TRUSTED, "fact_trip").where(F.col(DROPOFF_YM.name).isin(months))
-            lake.append(TRUSTED, "fact_trip", missing_copies(facts(trips, partitioned=True), stored))
+            lake.append(TRUSTED, "fact_trip", missing_copies(facts(located(trips), *FACT_PLACE), stored))
 
     # The three tables are written by independent jobs, side by side.
     run_all([lambda: lake.overwrite(TRUSTED, "dim_vendor", dim_vendor(trips)),
@@ -106,17 +107,25 @@ def facts_to_store(trips: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], D
 
     Keys are long and hardly compress, so they are worked out only after the trips have moved.
     """
-    parts = [F.col("car_type").alias(FACT_PARTITIONS[0].name), year_month("dropoff_datetime").alias(DROPOFF_YM.name)]
-    narrow = trips.select("vendor_code", "vendor_name", "car_type", "pickup_datetime", "dropoff_datetime",
-                          "total_amount", "passenger_count", *parts)
-    return narrow, lambda rows: facts(rows, partitioned=True)
+    narrow = located(trips).select("vendor_code", "vendor_name", "pickup_datetime", "dropoff_datetime",
+                                   "total_amount", "passenger_count", *FACT_PLACE)
+    return narrow, lambda rows: facts(rows.sortWithinPartitions(*FACT_PLACE).withColumn("car_type", F.col("fleet")), *FACT_PLACE)
 
 
 def times_to_store(trips: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """Trip times with the month they are stored by, and what adds their keys once they lie together."""
-    month = year_month("dropoff_datetime")
-    return (trip_times(trips).withColumn(DROPOFF_YM.name, month),
-            lambda rows: described_times(rows).withColumn(DROPOFF_YM.name, month))
+    """Times of all trips with the month they are stored by, and what makes them the dimension once they lie together.
+
+    Trips of a dropoff day move to one task, which drops repeated times, so they move only once.
+    """
+    times = trips.select("pickup_datetime", "dropoff_datetime", year_month("dropoff_datetime").alias(DROPOFF_YM.name),
+                         F.to_date("dropoff_datetime").alias(TOGETHER))
+
+    def finish(rows: DataFrame) -> DataFrame:
+        # In order, times take less space.
+        ordered = rows.distinct().sortWithinPartitions(DROPOFF_YM.name, "dropoff_datetime", "pickup_datetime")
+        return described_times(ordered, DROPOFF_YM.name)
+
+    return times, finish
 
 
 def partitioned_times(trips: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..model import DIM_TRIP_TIME, FACT_PARTITIONS, FACT_TRIP, TIME_PARTITIONS
 from ..operators.star import Star, dim_vendor
-from ..sources.lake import CODEC, TRUSTED, Lake, placed
+from ..sources.lake import STORAGE, TRUSTED, Lake, placed
 from .concurrent import run_all
 from .pipeline import facts_to_store, sent_if_small, times_to_store
 
@@ -44,7 +44,7 @@ class StarVersions:
 
         def write(table: str, partitions: tuple, rows: DataFrame, finish: Callable | None = None) -> None:
             by = [field.name for field in partitions]
-            placed(rows, by, finish).write.partitionBy(*by).format("parquet").option("compression", CODEC).saveAsTable(f"{version}.{table}")
+            placed(rows, by, finish).write.partitionBy(*by).format("parquet").options(**STORAGE).saveAsTable(f"{version}.{table}")
 
         run_all([lambda: write("dim_vendor", (), dim_vendor(trips)),
                  lambda: write("dim_trip_time", TIME_PARTITIONS, *times_to_store(trips)),

@@ -33,7 +33,10 @@ from ..model import (DIM_TRIP_TIME, DIM_VENDOR, FACT_PARTITIONS, FACT_TRIP, FLEE
 
 RAW, REFINED, TRUSTED = "raw", "refined", "trusted"
 LAYERS = (RAW, REFINED, TRUSTED)
-CODEC = "zstd"  # halves hexadecimal keys, which the default leaves as they are
+#: How tables are stored. zstd halves hexadecimal keys, which the default leaves as they are, and the newer
+#: encodings keep lengths and times as differences.
+STORAGE = {"compression": "zstd", "parquet.writer.version": "v2"}
+TOGETHER = "together"
 #: Columns of each star table, and those it is partitioned by.
 STAR_TABLES = {"dim_vendor": (DIM_VENDOR, ()), "dim_trip_time": (DIM_TRIP_TIME, TIME_PARTITIONS),
                "fact_trip": (FACT_TRIP, FACT_PARTITIONS)}
@@ -44,8 +47,11 @@ def _columns_ddl(schema: T.StructType) -> str:
 
 
 def placed(rows: DataFrame, by: Sequence[str], finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Rows of a partition together, large partitions in several tasks; ``finish`` adds columns after the rows have moved."""
-    rows = rows.hint("rebalance", *map(F.col, by)) if by else rows
+    """Rows of a partition together, large partitions in several tasks; ``finish`` works on the rows after they have moved.
+
+    A column named ``TOGETHER`` says which rows of a partition ``finish`` needs in one task.
+    """
+    rows = rows.hint("rebalance", *map(F.col, by), *(c for c in rows.columns if c == TOGETHER)) if by else rows
     return finish(rows) if finish else rows
 
 
@@ -98,9 +104,10 @@ class Lake:
         cols = T.StructType(schema.fields + added)
         parts = f" PARTITIONED BY ({', '.join(f.name for f in added)})" if added else ""
         note = f" COMMENT '{comment}'" if comment else ""
+        options = ", ".join(f"'{key}' '{value}'" for key, value in STORAGE.items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} ({_columns_ddl(cols)}) "
-            f"USING parquet OPTIONS (compression '{CODEC}'){parts} LOCATION '{location}'{note}"
+            f"USING parquet OPTIONS ({options}){parts} LOCATION '{location}'{note}"
         )
 
     def register(self, fleets: tuple[Fleet, ...] | None = None) -> None:
@@ -212,7 +219,7 @@ class Lake:
         """The folder of a new version of the table's rows, or of some of its partitions."""
         name, folder = self.name(layer, table), f"{self.location(layer, table)}-{uuid.uuid4().hex[:12]}"
         (self._for_table(name, df, finish).write.partitionBy(*self._partition_columns(name))
-         .parquet(folder, compression=CODEC))
+         .options(**STORAGE).parquet(folder))
         return folder
 
     def _point_partitions(self, name: str, folder: str, found: list[Row]) -> None:

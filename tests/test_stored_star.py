@@ -5,7 +5,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from triplake.functions import year_month
+from triplake.model import DIM_TRIP_TIME, DIM_VENDOR, FACT_TRIP
+from triplake.operators.star import Star
 from triplake.plans.pipeline import facts_to_store, times_to_store
+from triplake.plans.publish import matched_counts
 from triplake.sources.lake import placed
 
 
@@ -32,3 +35,16 @@ def test_trip_times_move_once(spark, capsys):
     assert capsys.readouterr().out.count("Exchange") == 1
     assert stored.count() == stored.select("trip_time_id").distinct().count() == 90
     assert stored.where(F.col("dropoff_ym") != year_month("dropoff_datetime")).count() == 0
+
+
+def test_unmatched_keys_are_counted_with_one_move_of_each_table(spark, capsys):
+    noon = dt.datetime(2023, 1, 1, 12)
+    facts = spark.createDataFrame([("f", vendor, time, 1, 1.0) for vendor, time in (
+        ("v", "t"), ("v", "t"), (None, "t"), ("lost", "t"), ("lost", "gone"), ("v", "gone"), ("v", None))], FACT_TRIP)
+    vendors = spark.createDataFrame([(key, 1, "a", "yellow") for key in ("v", "unused", None)], DIM_VENDOR)
+    times = spark.createDataFrame([(key, noon, 1, 12, noon, 1, 12) for key in ("t", "unused", "idle", None)], DIM_TRIP_TIME)
+    counts = matched_counts(Star(facts, F.broadcast(vendors), times))
+    counts.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 2
+    assert sorted(map(tuple, counts.collect())) == [("dim_trip_time", 4, 2), ("dim_vendor", 3, 1), ("fact_trip", 7, 4)]

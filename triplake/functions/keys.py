@@ -6,6 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def short_key(*keys: str) -> Column:
+    """128 bits that stand for the keys where these are only compared, a quarter of one key's text.
+
+    A single NULL key gives NULL. Of several keys, NULL counts as a value of its own.
+    """
+    if len(keys) == 1:
+        return F.unhex(F.md5(keys[0]))
+    return F.unhex(F.md5(F.concat_ws(",", *(F.coalesce(F.col(k), F.lit("null")) for k in keys))))
+
+
 def surrogate_key(*cols: str | Column) -> Column:
     """Lowercase-hex SHA-256 of the inputs' text, concatenated in order with no separator.
 

@@ -12,10 +12,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import calendar_parts, decode, in_months, surrogate_key, within, year_month
+from ..functions import calendar_parts, decode, in_months, short_key, surrogate_key, within, year_month
 from ..model import DIM_TRIP_TIME, DIM_VENDOR, DROPOFF_YM, FACT_TRIP, UNKNOWN_VENDOR, Fleet, Period
 
 HARMONISED_COLUMNS = [
@@ -147,6 +147,22 @@ def with_trip_keys(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"trip_time_id": time_key(), "fact_id": fact_key()})
 
 
+def is_held() -> Column:
+    """Of ``key_counts``: the dimension has the key."""
+    return F.col("key").isNotNull() & (F.col("held") > 0)
+
+
+def key_counts(facts: DataFrame, dimension: DataFrame, name: str, *sums: str) -> DataFrame:
+    """How many facts carry each value of the key ``name``, how many dimension rows hold it, and the facts' totals ``sums``.
+
+    Both sides are counted together, so each moves once, and with short keys.
+    """
+    key = short_key(name).alias("key")
+    carried = facts.select(key, F.lit(1).alias("facts"), F.lit(0).alias("held"), *sums)
+    held = dimension.select(key, F.lit(0).alias("facts"), F.lit(1).alias("held"), *(F.lit(0).alias(s) for s in sums))
+    return carried.unionByName(held).groupBy("key").agg(*(F.sum(c).alias(c) for c in ("facts", "held", *sums)))
+
+
 def split_star(trips: DataFrame) -> Star:
     """Split harmonised trips into fact, vendor dimension and trip-time dimension."""
     return Star(fact=facts(trips), dim_vendor=dim_vendor(trips), dim_trip_time=dim_trip_time(trips))

@@ -11,11 +11,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..model import DIM_TRIP_TIME, FACT_PARTITIONS, FACT_TRIP, TIME_PARTITIONS
-from ..operators.star import Star, dim_vendor
+from ..operators.star import Star, dim_vendor, is_held, key_counts
 from ..sources.lake import STORAGE, TRUSTED, Lake, placed
 from .concurrent import run_all
 from .pipeline import facts_to_store, sent_if_small, times_to_store
@@ -71,20 +71,26 @@ class StarVersions:
         self._drop(self.old)
 
 
+NAMES = ["table_name", "rows", "unmatched"]
+
+
+def total(of: str | Column) -> Column:
+    return F.coalesce(F.sum(of), F.lit(0)).cast("long")
+
+
 def matched_counts(star: Star) -> DataFrame:
     """``table_name``, ``rows`` and ``unmatched`` of each star table.
 
     Unmatched facts have a key without a dimension row, NULL vendors aside. Unmatched dimension rows have
     a key that no fact carries.
     """
-    vendor, time = (side.select(key, F.lit(1).alias(f"has_{key}")) for side, key in (
-        (star.dim_vendor, "vendor_id"), (star.dim_trip_time, "trip_time_id")))
-    lost = F.col("has_trip_time_id").isNull() | (F.col("vendor_id").isNotNull() & F.col("has_vendor_id").isNull())
-    counted = [star.fact.join(vendor, "vendor_id", "left").join(time, "trip_time_id", "left")
-               .select(F.lit("fact_trip").alias("table_name"), lost.alias("lost"))]
-    for table, key in (("dim_vendor", "vendor_id"), ("dim_trip_time", "trip_time_id")):
-        used = star.fact.select(key).distinct().withColumn("used", F.lit(1))
-        counted.append(getattr(star, table).join(used, key, "left")
-                       .select(F.lit(table).alias("table_name"), (F.col(key).isNotNull() & F.col("used").isNull()).alias("lost")))
-    return (counted[0].unionByName(counted[1]).unionByName(counted[2])
-            .groupBy("table_name").agg(F.count("*").alias("rows"), F.count_if("lost").alias("unmatched")))
+    vendors = star.dim_vendor.select("vendor_id", F.lit(1).alias("known"))
+    no_vendor = (F.col("vendor_id").isNotNull() & F.col("known").isNull()).cast("long").alias("no_vendor")
+    facts = star.fact.join(vendors, "vendor_id", "left").select("trip_time_id", no_vendor)
+    unused = F.when(F.col("key").isNotNull() & (F.col("facts") == 0), F.col("held"))
+    times = key_counts(facts, star.dim_trip_time, "trip_time_id", "no_vendor").agg(
+        total("facts"), total(F.when(is_held(), F.col("no_vendor")).otherwise(F.col("facts"))), total("held"), total(unused))
+    codes = key_counts(star.fact, star.dim_vendor, "vendor_id").agg(total("held"), total(unused))
+    return (times.toDF("facts", "lost", "times", "unused")
+            .select(F.expr("stack(2, 'fact_trip', facts, lost, 'dim_trip_time', times, unused)").alias(*NAMES))
+            .unionByName(codes.toDF(*NAMES[1:]).select(F.lit("dim_vendor").alias(NAMES[0]), *NAMES[1:])))

@@ -18,7 +18,8 @@ from ..operators.conform import conform
 from ..operators.dedup import TRIP_PREFERENCE, dedup
 from ..operators.hired import hired_trips
 from ..operators.merge import missing_copies
-from ..operators.star import Star, described_times, dim_trip_time, dim_vendor, facts, harmonise, located
+from ..operators.star import (Star, described_times, dim_trip_time, dim_vendor, facts, harmonise, is_held,
+                              key_counts, located)
 from ..sources.lake import REFINED, TOGETHER, TRUSTED, Lake
 from .concurrent import run_all
 
@@ -171,7 +172,8 @@ def star_integrity(lake: Lake, fleets: Sequence[Fleet] = STREET_HAIL) -> DataFra
         metric("null_vendor_facts", fact, F.col("vendor_id").isNull()),
         metric("orphan_vendor_facts", fact.where(F.col("vendor_id").isNotNull())
                .join(star.dim_vendor.select("vendor_id"), "vendor_id", "left_anti")),
-        metric("orphan_time_facts", fact.join(star.dim_trip_time.select("trip_time_id"), "trip_time_id", "left_anti")),
+        key_counts(fact, star.dim_trip_time, "trip_time_id").where(~is_held())
+        .agg(F.sum("facts").alias("n")).select(F.lit("orphan_time_facts").alias("metric"), "n"),
         metric("null_fact_ids", fact, F.col("fact_id").isNull()),
     ]
     names = ["refined_rows", "fact_rows", "null_vendor_facts", "orphan_vendor_facts", "orphan_time_facts",

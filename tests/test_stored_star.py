@@ -1,14 +1,16 @@
-"""How the star's tables are laid out when they are stored."""
+"""How the star's tables are laid out, loaded and counted. All trips and keys are made up."""
 
 import datetime as dt
 
 from pyspark.sql import functions as F
 
 from triplake.functions import year_month
-from triplake.model import DIM_TRIP_TIME, DIM_VENDOR, FACT_TRIP
+from triplake.model import DIM_TRIP_TIME, DIM_VENDOR, FACT_TRIP, YELLOW
 from triplake.operators.star import Star
+from triplake.plans import pipeline
 from triplake.plans.pipeline import facts_to_store, times_to_store
 from triplake.plans.publish import matched_counts
+from triplake.sources import REFINED, TRUSTED, Lake
 from triplake.sources.lake import placed
 
 
@@ -48,3 +50,19 @@ def test_unmatched_keys_are_counted_with_one_move_of_each_table(spark, capsys):
     plan = capsys.readouterr().out
     assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 2
     assert sorted(map(tuple, counts.collect())) == [("dim_trip_time", 4, 2), ("dim_vendor", 3, 1), ("fact_trip", 7, 4)]
+
+
+def test_loading_only_new_facts_keeps_keys_of_negative_zero(spark, scratch):
+    lake = Lake(spark, f"{scratch}/lake")
+    lake.register((YELLOW,))
+    noon = dt.datetime(2023, 1, 1, 12)
+    lake.append(REFINED, YELLOW.raw_table, spark.createDataFrame(
+        [(1, 2, -0.0, noon, noon), (2, 2, 0.0, noon, noon), (None, None, 3.5, noon, noon), (None, None, 3.5, noon, noon)],
+        YELLOW.refined_schema))
+    pipeline.load_star(lake, "new_only", (YELLOW,))
+    pipeline.load_star(lake, "new_only", (YELLOW,))
+    found = sorted(map(str, lake.star_table("fact_trip").collect()))
+    pipeline.load_star(lake, "overwrite", (YELLOW,))
+    assert found == sorted(map(str, lake.star_table("fact_trip").collect())) and len(found) == 4
+    assert lake.table(TRUSTED, "dim_trip_time").count() == 1
+    lake.drop()

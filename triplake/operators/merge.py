@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import short_key
+
 
 def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]):
     """Join condition matching ``cols`` with NULL equal to NULL (still an equi-join for Spark)."""
@@ -27,7 +29,8 @@ def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
 COPY_CHUNK = 100_000
 
 
-def missing_copies(new: DataFrame, stored: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
+def missing_copies(new: DataFrame, stored: DataFrame, chunk: int = COPY_CHUNK, keys: Sequence[str] = (),
+                   sources: Sequence[str] = ()) -> DataFrame:
     """Rows of ``new`` to append to ``stored`` so each distinct row then appears as many times as
     the larger of its two counts; rows compare over all columns with NULL equal to NULL.
 
@@ -35,15 +38,24 @@ def missing_copies(new: DataFrame, stored: DataFrame, chunk: int = COPY_CHUNK) -
     as equal to NULL, so no join is needed), combined per task before the shuffle. A row needing
     more than ``chunk`` extra copies is expanded in chunks spread over tasks, so a row repeated a
     billion times is written by many tasks, not one; other rows expand where they are.
+
+    Of ``keys``, long hashed columns, only 128 bits move. The result has the columns ``sources`` of ``new``
+    in their place, from which the caller can work them out again.
     """
-    cols = new.columns
-    both = (new.select(*cols, F.lit(1).alias("_is_new"))
-            .unionByName(stored.select(*cols, F.lit(0).alias("_is_new"))))
-    counts = both.groupBy(*cols).agg(F.sum("_is_new").alias("_new"), F.count(F.lit(1)).alias("_all"))
+    cols = [c for c in new.columns if c not in (*keys, *sources)]
+    short = [short_key(*keys).alias("_keys")] if keys else []
+    types = dict(new.select(*sources).dtypes) if sources else {}
+    both = (new.select(*cols, *short, *sources, F.lit(1).alias("_is_new"))
+            .unionByName(stored.select(*cols, *short, *(F.lit(None).cast(types[c]).alias(c) for c in sources),
+                                       F.lit(0).alias("_is_new"))))
+    counts = both.groupBy(*cols, *(["_keys"] if keys else [])).agg(
+        F.sum("_is_new").alias("_new"), F.count(F.lit(1)).alias("_all"), *(F.max(c).alias(c) for c in sources))
+    cols += sources
     extra = (counts.select(*cols, (2 * F.col("_new") - F.col("_all")).alias("_extra"))
              .where(F.col("_extra") > 0))
     chunks = F.sequence(F.lit(0).cast("long"), F.floor((F.col("_extra") - 1) / chunk))
-    parts = (extra.withColumn("_chunk", F.explode(chunks)).repartition(*cols, "_chunk")
+    parts = (extra.where(F.col("_extra") > chunk).withColumn("_chunk", F.explode(chunks)).repartition(*cols, "_chunk")
              .withColumn("_extra", F.least(F.lit(chunk).cast("long"), F.col("_extra") - F.col("_chunk") * chunk)))
+    parts = extra.where(F.col("_extra") <= chunk).unionByName(parts.drop("_chunk"))
     expand = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_extra").cast("long")))
     return parts.withColumn("_copy", expand).select(*cols)

@@ -19,7 +19,7 @@ from ..operators.dedup import TRIP_PREFERENCE, dedup
 from ..operators.hired import hired_trips
 from ..operators.merge import missing_copies
 from ..operators.star import (Star, described_times, dim_trip_time, dim_vendor, facts, harmonise, is_held,
-                              key_counts, located)
+                              key_counts, located, with_trip_keys)
 from ..sources.lake import REFINED, TOGETHER, TRUSTED, Lake
 from .concurrent import run_all
 
@@ -95,7 +95,12 @@ def load_star(lake: Lake, fact_mode: str = "append", fleets: Sequence[Fleet] = S
         else:
             months = [r[0] for r in trips.select(year_month("dropoff_datetime")).distinct().collect()]
             stored = lake.table(TRUSTED, "fact_trip").where(F.col(DROPOFF_YM.name).isin(months))
-            lake.append(TRUSTED, "fact_trip", missing_copies(facts(located(trips), *FACT_PLACE), stored))
+            # Keys tell an amount of -0.0 from 0.0, which are equal where amounts are compared.
+            exact = located(trips).withColumn("exact_amount", F.col("total_amount"))
+            sources = ["pickup_datetime", "dropoff_datetime", "exact_amount"]
+            added = missing_copies(facts(exact, *FACT_PLACE, *sources), stored, keys=["trip_time_id", "fact_id"], sources=sources)
+            lake.append(TRUSTED, "fact_trip", added.withColumn("total_amount", F.col("exact_amount")).drop("exact_amount"),
+                        lambda rows: with_trip_keys(rows.sortWithinPartitions(*FACT_PLACE)))
 
     # The three tables are written by independent jobs, side by side.
     run_all([lambda: lake.overwrite(TRUSTED, "dim_vendor", dim_vendor(trips)),

@@ -63,7 +63,8 @@ def mixed(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Training sequences of token ids."""
-    return pack_documents(docs, vocabulary("word_bpe_49k.json"), end_id=2)
+    # Workers still hold what earlier stages remember, so they keep fewer words than packing alone would.
+    return pack_documents(docs, vocabulary("word_bpe_49k.json"), end_id=2, remembered=150_000)
 
 
 STAGES = [

@@ -18,12 +18,13 @@ import corpus_pipeline
 from triplake.llm import grades, neighbours, passages, similar
 from triplake.llm.fertility import judge, measures
 from triplake.llm.mixing import mix_sources, source_targets
-from triplake.llm.packing import pack_documents
+from triplake.llm.packing import encoded_words, pack_documents
 from triplake.llm.passages import without_repeats
 from triplake.llm.secret_scan import best_entropy, redacted, secret_spans, spelled
 from triplake.llm.shards import Shard, even_tree, shard_of, with_slots
 from triplake.llm.similar import similar_documents
 from triplake.llm.token_counts import counter, token_count
+from triplake.llm.queries import vocabulary
 from triplake.llm.words import word_count
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -393,3 +394,11 @@ def test_pipeline_stages_take_odd_documents(spark, odd, scratch):
         if number < 4:
             assert docs.columns == columns
             assert docs.select(*names).distinct().collect() == [names]
+
+
+def test_packing_keeps_no_more_words_than_told():
+    with open(vocabulary("word_bpe_49k.json"), encoding="utf-8") as file:
+        words = encoded_words(file.read(), 3)
+    first = [words[word] for word in (b"one", b"two", b"three", b"four")]
+    words.trim()
+    assert len(words) == 0 and [words[word] for word in (b"one", b"two", b"three", b"four")] == first

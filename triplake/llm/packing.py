@@ -49,14 +49,14 @@ class Piece(NamedTuple):
 
 
 @lru_cache(maxsize=1)
-def encoded_words(vocabulary: str) -> Memo:
-    """Token ids of UTF-8 words as little-endian unsigned 32-bit bytes."""
+def encoded_words(vocabulary: str, remembered: int) -> Memo:
+    """Token ids of UTF-8 words as little-endian unsigned 32-bit bytes, about ``remembered`` of them kept."""
     encode = Tokenizer.from_str(vocabulary).encode
 
     def ids(word: bytes) -> bytes:
         return np.array(encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
 
-    return Memo(ids)
+    return Memo(ids, remembered)
 
 
 def balance(pieces: list[Piece], capacities: list[int]) -> Iterator[tuple[int, int, Piece]]:
@@ -87,11 +87,13 @@ def lengths(tokens: int, capacity: int, last: bool) -> list[int]:
 
 
 def pack_documents(docs: DataFrame, vocabulary_path: str, end_id: int, capacity: int = 4096,
-                   key: str = "doc_id", text: str = "text", window: int = 1 << 20) -> DataFrame:
+                   key: str = "doc_id", text: str = "text", window: int = 1 << 20,
+                   remembered: int = 800_000) -> DataFrame:
     """One row per piece: key, start, length, ids, doc_tokens, sequence_id, offset.
 
     ``ids`` holds little-endian unsigned 32-bit token ids. The vocabulary, in tokenizer JSON form,
-    must be one that drops white space before it splits, so that words can be encoded one by one.
+    must be one that drops white space before it splits, so that words can be encoded one by one. A worker
+    keeps the ids of about ``remembered`` words: fewer take less memory and more time.
     """
     with open(vocabulary_path, encoding="utf-8") as file:
         vocabulary = file.read()
@@ -104,7 +106,7 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, end_id: int, capacity:
         T.StructField("offset", T.LongType())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, held, tokens = encoded_words(vocabulary), [], 0
+        words, held, tokens = encoded_words(vocabulary, remembered), [], 0
         next_id = TaskContext.get().partitionId() << 33
         key_type = None
 

@@ -80,6 +80,24 @@ def test_a_month_stopped_before_refined_is_applied_whole_again(lake, months, mon
     assert lake.star_table("dim_trip_time").count() == 4
 
 
+@pytest.mark.parametrize("few", [0, changes.FEW])
+def test_facts_that_stay_do_not_move(lake, months, monkeypatch, few):
+    monkeypatch.setattr(changes, "FEW", few)  # beyond it, replaced rows are found by moving the others too
+    plans, replace = {}, lake.replace_partitions
+
+    def watched(layer, table, df, found=None, finish=None, kept=None):
+        plans[table] = kept._jdf.queryExecution().executedPlan().toString()
+        return replace(layer, table, df, found, finish, kept)
+
+    monkeypatch.setattr(lake, "replace_partitions", watched)
+    for month in months:
+        changes.apply_month(lake, month)
+    assert facts(lake) == [(1, 6.0), (1, 7.0), (1, 9.0), (2, 5.0), (3, 5.0), (None, 12.0)]
+    assert lake.refined(YELLOW).count() == 5
+    for table in ("fact_trip", "yellow_taxi"):
+        assert ("partitioning(" in plans[table]) == (few == 0)
+
+
 def test_a_stopped_overwrite_leaves_the_old_rows(spark, lake):
     vendor = spark.createDataFrame([("a", 1, "one", "yellow_taxi")], "vendor_id string, vendor_code long, vendor_name string, car_type string")
     lake.overwrite(TRUSTED, "dim_vendor", vendor)

@@ -11,13 +11,14 @@ Refined comes last, as it decides what counts as a change: a run that stops midw
 set again, and every step gives the same rows when it is repeated. Months are written beside the old
 ones and switched in the catalog, so readers never meet a half-written month.
 
-The work of a month grows with the months its rows touch, not with the lake.
+The work of a month grows with the months its rows touch, not with the lake. In these months only short keys
+of stored facts move between tasks: facts and trips that stay as they are get written where they were read.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from operator import and_, or_
 from typing import NamedTuple
@@ -25,19 +26,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ..functions import year_month
+from ..functions import short_key, year_month
 from ..model import DROPOFF_YM, FLEETS, STREET_HAIL, Fleet
 from ..operators.conform import conform
 from ..operators.dedup import TRIP_PREFERENCE, dedup
-from ..operators.merge import null_safe_on, upsert
+from ..operators.merge import null_safe_on
 from ..operators.star import dim_vendor, facts, harmonise, located
 from ..sources.folder import SOURCE_FILE, SourceFolder, parse_source_file
-from ..sources.lake import REFINED, TRUSTED, Lake
+from ..sources.lake import REFINED, TRUSTED, Lake, placed
 from .concurrent import run_all
-from .pipeline import partitioned_times
+from .pipeline import FACT_PLACE, facts_to_store, times_to_store
 from .upsert import MONTH_PARTITION
 
 MEASURES = ("passenger_count", "total_amount")
+FEW = 1_000_000  # keys of replaced rows that may be broadcast, some 50 MB
 
 
 def register(lake: Lake, fleets: tuple[Fleet, ...] = STREET_HAIL) -> None:
@@ -62,6 +64,13 @@ def either(column: str, values: Iterable[int]) -> Column:
     return F.col(column).isin(sorted(set(values)))
 
 
+def kept_aside(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
+    """The same rows, stored beside the lake's tables and read from there."""
+    path = f"{lake.root}/changes/{name}-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(path)
+    return lake.spark.read.schema(rows.schema).parquet(path)
+
+
 def trip_changes(lake: Lake, fleet: Fleet, rows: DataFrame) -> ChangeSet:
     """Trips of ``rows`` that refined lacks or holds with other measures, stored as the lake's next change set.
 
@@ -76,18 +85,24 @@ def trip_changes(lake: Lake, fleet: Fleet, rows: DataFrame) -> ChangeSet:
     equal = reduce(and_, (F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in MEASURES))
     changed = (trips.join(stored, same, "left").where(F.col("held").isNull() | ~equal)
                .select(*trips.columns, F.col("held").isNull().alias("is_new")))
-    path = f"{lake.root}/changes/{fleet.name}-{uuid.uuid4().hex[:12]}"
-    changed.write.parquet(path)
-    changed = lake.spark.read.schema(changed.schema).parquet(path)
+    changed = kept_aside(lake, fleet.name, changed)
     dropoff = year_month(fleet.dropoff).alias(DROPOFF_YM.name)
     months = changed.select(F.lit(fleet.car_type).alias("fleet"), MONTH_PARTITION, dropoff).distinct().collect()
     return ChangeSet(fleet, changed, months)
 
 
-def add_missing(lake: Lake, table: str, rows: DataFrame, keys: list[str], stored: DataFrame) -> None:
-    """Append the dimension rows whose ``keys`` are not stored yet."""
+def add_missing(lake: Lake, table: str, rows: DataFrame, keys: list[str], stored: DataFrame,
+                finish: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Append the dimension rows whose ``keys`` are not stored yet; ``finish`` completes them once they have moved."""
     known = stored.select(*keys)
-    lake.append(TRUSTED, table, rows.join(known, null_safe_on(rows, known, keys), "left_anti"))
+    lake.append(TRUSTED, table, rows.join(known, null_safe_on(rows, known, keys), "left_anti"), finish)
+
+
+def without(stored: DataFrame, gone: DataFrame, same: Column | list[Column], by: Iterable[str]) -> DataFrame:
+    """Stored rows that have no match in ``gone``. While few are gone, the others stay in the tasks that read them."""
+    if gone.count() <= FEW:
+        return stored.join(F.broadcast(gone), same, "left_anti")
+    return placed(stored.join(gone, same, "left_anti"), list(by))
 
 
 def apply_to_star(lake: Lake, changes: list[ChangeSet]) -> None:
@@ -98,7 +113,8 @@ def apply_to_star(lake: Lake, changes: list[ChangeSet]) -> None:
     def load_times() -> None:
         added = harmonise([(c.rows.where("is_new"), c.fleet) for c in changes])
         stored = lake.table(TRUSTED, "dim_trip_time").where(either(DROPOFF_YM.name, (row[1] for row in parts)))
-        add_missing(lake, "dim_trip_time", partitioned_times(added), ["pickup_datetime", "dropoff_datetime"], stored)
+        times, finish = times_to_store(added)
+        add_missing(lake, "dim_trip_time", times, ["pickup_datetime", "dropoff_datetime"], stored, finish)
 
     def load_vendors() -> None:
         add_missing(lake, "dim_vendor", dim_vendor(trips), ["vendor_code", "car_type"], lake.table(TRUSTED, "dim_vendor"))
@@ -106,17 +122,25 @@ def apply_to_star(lake: Lake, changes: list[ChangeSet]) -> None:
     run_all([load_times, load_vendors])
     touched = reduce(or_, ((F.col("fleet") == c.fleet.car_type)
                            & either(DROPOFF_YM.name, (row[DROPOFF_YM.name] for row in c.months)) for c in changes))
-    # Within a fleet, vendor and times name a trip, also where the vendor is NULL.
-    facts_now = upsert(lake.table(TRUSTED, "fact_trip").where(touched), facts(located(trips), "fleet", DROPOFF_YM.name),
-                       ["fleet", "vendor_id", "trip_time_id"])
-    lake.replace_partitions(TRUSTED, "fact_trip", facts_now, parts)
+    stored = lake.table(TRUSTED, "fact_trip").where(touched)
+    # Within a fleet, vendor and times name a trip, also where the vendor is NULL. New trips are looked for as
+    # well, as a run that stopped midway may have stored their facts.
+    key = short_key("fleet", "vendor_id", "trip_time_id")
+    changed = facts(located(trips), "fleet").select(key.alias("changed"))
+    outdated = kept_aside(lake, "facts", stored.select(key.alias("outdated")).join(
+        changed, F.col("outdated") == F.col("changed"), "left_semi"))
+    added, finish = facts_to_store(trips)
+    lake.replace_partitions(TRUSTED, "fact_trip", added, parts, finish,
+                            kept=without(stored, outdated, key == F.col("outdated"), FACT_PLACE))
 
 
 def apply_to_refined(lake: Lake, changes: ChangeSet) -> None:
     """Put the changed trips into refined, in place of those stored before."""
     fleet, parts = changes.fleet, changes.partitions(MONTH_PARTITION)
     stored = lake.refined(fleet).where(either(MONTH_PARTITION, (row[0] for row in parts)))
-    lake.replace_partitions(REFINED, fleet.raw_table, upsert(stored, changes.rows.drop("is_new"), fleet.key), parts)
+    corrected = changes.rows.where("not is_new").select(*fleet.key)
+    lake.replace_partitions(REFINED, fleet.raw_table, changes.rows.drop("is_new"), parts, kept=without(
+        stored, corrected, null_safe_on(stored, corrected, fleet.key), [MONTH_PARTITION]))
 
 
 def apply_month(lake: Lake, files: Mapping[str, DataFrame]) -> list[ChangeSet]:

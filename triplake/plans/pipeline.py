@@ -18,7 +18,7 @@ from ..operators.conform import conform
 from ..operators.dedup import TRIP_PREFERENCE, dedup
 from ..operators.hired import hired_trips
 from ..operators.merge import missing_copies
-from ..operators.star import (Star, described_times, dim_trip_time, dim_vendor, facts, harmonise, is_held,
+from ..operators.star import (Star, described_times, dim_vendor, facts, harmonise, is_held,
                               key_counts, located, with_trip_keys)
 from ..sources.lake import REFINED, TOGETHER, TRUSTED, Lake
 from .concurrent import run_all
@@ -134,11 +134,6 @@ def times_to_store(trips: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], D
     return times, finish
 
 
-def partitioned_times(trips: DataFrame) -> DataFrame:
-    """The trip-time dimension of harmonised trips, with the month it is stored by."""
-    return dim_trip_time(trips).withColumn(DROPOFF_YM.name, year_month("dropoff_datetime"))
-
-
 SMALL_DIMENSION = 10_000
 
 

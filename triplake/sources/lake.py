@@ -215,11 +215,15 @@ class Lake:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
         return rows[0]["data_type"]
 
-    def _written_beside(self, layer: str, table: str, df: DataFrame, finish: Callable | None = None) -> str:
+    def _written_beside(self, layer: str, table: str, df: DataFrame, finish: Callable | None = None,
+                        kept: DataFrame | None = None) -> str:
         """The folder of a new version of the table's rows, or of some of its partitions."""
         name, folder = self.name(layer, table), f"{self.location(layer, table)}-{uuid.uuid4().hex[:12]}"
-        (self._for_table(name, df, finish).write.partitionBy(*self._partition_columns(name))
-         .options(**STORAGE).parquet(folder))
+        parts = [self._for_table(name, df, finish)]
+        if kept is not None:
+            parts.append(kept.select(*self.spark.table(name).columns))
+        for rows in parts:
+            rows.write.mode("append").partitionBy(*self._partition_columns(name)).options(**STORAGE).parquet(folder)
         return folder
 
     def _point_partitions(self, name: str, folder: str, found: list[Row]) -> None:
@@ -238,12 +242,13 @@ class Lake:
             self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(new)}")
 
     def replace_partitions(self, layer: str, table: str, df: DataFrame, found: list[Row] | None = None,
-                           finish: Callable | None = None) -> list[Row]:
+                           finish: Callable | None = None, kept: DataFrame | None = None) -> list[Row]:
         """Replace the partitions that ``df`` has rows of, each whole and at once, and return them.
 
-        A caller that knows these partitions can pass them as ``found``, which saves looking.
+        A caller that knows these partitions can pass them as ``found``, which saves looking. Rows of theirs
+        that stay are passed as ``kept``: they lie together already and are written by the tasks that read them.
         """
-        name, folder = self.name(layer, table), self._written_beside(layer, table, df, finish)
+        name, folder = self.name(layer, table), self._written_beside(layer, table, df, finish, kept)
         if found is None:
             found = self.spark.read.parquet(folder).select(*self._partition_columns(name)).distinct().collect()
         self._point_partitions(name, folder, found)

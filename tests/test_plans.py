@@ -50,6 +50,15 @@ def test_refine_reads_only_refined_columns(spark, sf0001):
     assert "total_amount" in schema
 
 
+def test_copies_are_counted_by_keys_as_bytes(spark, sf0001):
+    copies = jobs.star_second_load(spark, sf0001)
+    assert "unhex(fact_id" in plan(copies)
+    facts = {r.fact_id for r in jobs.build_star(spark, sf0001).select("fact_id").distinct().collect()}
+    rows = copies.collect()
+    assert {r.fact_id for r in rows} == facts and len(rows) == len(facts)
+    assert all(r.copies % 2 == 0 for r in rows)
+
+
 def test_no_python_udfs(spark, sf0001):
     for name in ("avg_monthly_total_amount", "avg_hourly_passengers", "star_join", "null_profile",
                  "amount_outliers", "duplicate_report", "harmonised_trips"):

@@ -262,7 +262,9 @@ def star_second_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows per fact_id after two appending loads on unchanged input."""
     lake = loaded_lake(spark, source_dir)
     pipeline.load_star(lake, "append")
-    return lake.star_table("fact_trip").groupBy("fact_id").agg(F.count(F.lit(1)).alias("copies"))
+    # As bytes, keys take half the space while they move.
+    copies = lake.star_table("fact_trip").groupBy(F.unhex("fact_id").alias("key")).agg(F.count(F.lit(1)).alias("copies"))
+    return copies.select(F.lower(F.hex("key")).alias("fact_id"), "copies")
 
 
 def star_reload_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:

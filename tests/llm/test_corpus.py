@@ -7,6 +7,7 @@ import re
 import string
 import time
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from triplake.llm import grades, neighbours, passages, similar
+from triplake.llm import grades, neighbours, packing, passages, similar
 from triplake.llm.fertility import judge, measures
 from triplake.llm.mixing import mix_sources, source_targets
 from triplake.llm.packing import encoded_words, pack_documents
@@ -402,3 +403,31 @@ def test_packing_keeps_no_more_words_than_told():
     first = [words[word] for word in (b"one", b"two", b"three", b"four")]
     words.trim()
     assert len(words) == 0 and [words[word] for word in (b"one", b"two", b"three", b"four")] == first
+
+
+def test_simple_words_are_merged_directly_to_the_same_tokens(monkeypatch):
+    path = vocabulary("word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        content = file.read()
+    whole, made = Tokenizer.from_file(path), random.Random(3)
+    words = ["".join(made.choices("aZéÉßÿ×µΣİi'’s.,<|>_`9́\xa0-", k=made.randint(1, 6))) for _ in range(5000)]
+    words += ["Été", "naïve,", "don't", "dogs'", "<|endoftext|>", "a<|endoftext|>", "GROẞE", "end..."]
+    encoded_words.cache_clear()
+    ids = encoded_words(content, 10_000)
+    assert [ids[w.encode()] for w in words] == [
+        np.array(whole.encode(w, add_special_tokens=False).ids, "<u4").tobytes() for w in words]
+    calls = []
+
+    class Watched:
+        model = whole.model
+
+        def encode(self, word, **options):
+            calls.append(word)
+            return whole.encode(word, **options)
+
+    monkeypatch.setattr(packing, "Tokenizer", SimpleNamespace(from_str=lambda _: Watched()))
+    encoded_words.cache_clear()
+    ids = encoded_words(content, 10_000)
+    assert all(ids[w.encode()] for w in ("Été", "naïve,", "end...", "don't"))
+    assert calls == ["don't"]
+    encoded_words.cache_clear()

@@ -14,6 +14,8 @@ Repeated rows are packed once each. Null keys are kept. Other columns are not ca
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -26,9 +28,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from .token_counts import byte_symbols
 from .words import Memo, small_batches
 
 WIDTH = 4  # bytes of a token id
+#: Latin letters, then ASCII marks. Composed letters only, so that normal forms and lower case are plain.
+SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+#: How vocabularies that cut such words between letters and marks describe it.
+NORMALIZER = {"type": "Sequence", "normalizers": [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
+PRE_TOKENIZER = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+     "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
 #: Tokens at which the quadratic part of a piece's cost equals its linear part.
 BALANCE = 4096
 
@@ -48,13 +60,40 @@ class Piece(NamedTuple):
         return len(self.ids) // WIDTH
 
 
+def cuts_simply(spec: dict) -> bool:
+    """The vocabulary lower-cases a ``SIMPLE`` word and merges its letters and its marks apart, as they are."""
+    return (spec.get("normalizer") == NORMALIZER and spec.get("pre_tokenizer") == PRE_TOKENIZER
+            and not any(SIMPLE.fullmatch("a" + token["content"]) for token in spec.get("added_tokens", ())))
+
+
 @lru_cache(maxsize=1)
 def encoded_words(vocabulary: str, remembered: int) -> Memo:
-    """Token ids of UTF-8 words as little-endian unsigned 32-bit bytes, about ``remembered`` of them kept."""
-    encode = Tokenizer.from_str(vocabulary).encode
+    """Token ids of UTF-8 words as little-endian unsigned 32-bit bytes, about ``remembered`` of them kept.
+
+    Most words are letters with or without marks behind them. Where the vocabulary cuts these simply, they go
+    straight to its merges, which takes less than half the time.
+    """
+    tokenizer = Tokenizer.from_str(vocabulary)
+    encode, merge = tokenizer.encode, tokenizer.model.tokenize
+    simple = SIMPLE.fullmatch if cuts_simply(json.loads(vocabulary)) else lambda word: None
+    shown = str.maketrans({chr(byte): symbol for byte, symbol in enumerate(byte_symbols())})
+
+    @lru_cache(maxsize=10_000)
+    def merged_marks(marks: str) -> list[int]:
+        return [token.id for token in merge(marks)]
 
     def ids(word: bytes) -> bytes:
-        return np.array(encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        text = word.decode()
+        if not (parts := simple(text)):
+            return np.array(encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        letters, marks = parts.groups()
+        letters = letters.lower()
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(shown)
+        found = [token.id for token in merge(letters)]
+        if marks:
+            found += merged_marks(marks)
+        return np.array(found, "<u4").tobytes()
 
     return Memo(ids, remembered)
 

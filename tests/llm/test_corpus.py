@@ -352,6 +352,23 @@ def test_repeated_passages_equal_brute_force(docs, empty, monkeypatch, shard, sh
     assert without_repeats(empty).count() == 0
 
 
+def test_only_stretches_that_may_recur_move(spark, docs, monkeypatch):
+    expected = sorted(without_repeats(docs).collect())
+    sent, keep = [], passages.marked_stretches
+    monkeypatch.setattr(passages, "SMALL", 0)
+    monkeypatch.setattr(passages, "marked_stretches", lambda bits: sent.append(bits) or keep(bits))
+    assert sorted(without_repeats(docs).collect()) == expected
+    anchors = [0, 5, -1, -(1 << 63), (1 << 63) - 1, 123456789012345]
+    bits = passages.marked(spark.createDataFrame([(a,) for a in anchors], "anchor long"))
+    places = {a % passages.MARKED for a in anchors}
+    assert {int(i) for i in np.flatnonzero(np.unpackbits(bits, bitorder="little"))} == places
+    batch = pa.RecordBatch.from_pydict({"key": [1], "text_hash": [1], "text": [" ".join(map(str, range(200))).encode()]})
+    every = next(passages.stretches(iter([batch])))["anchor"].to_pylist()
+    bits = passages.marked(spark.createDataFrame([(every[3],)], "anchor long"))
+    assert len(every) > 9 and next(keep(bits)(iter([batch])))["anchor"].to_pylist() == [every[3]]
+    assert len(sent) == 1 and sent[0].any()
+
+
 @pytest.mark.parametrize("key", [None, 7])
 def test_repeated_passages_of_texts_under_one_key(spark, key):
     words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))

@@ -39,7 +39,8 @@ RUN, PHRASE = 20, 8
 ID = "key", "text_hash"  # what ranges belong to; the key alone tells which document is earlier
 SMALL = 500_000  # anchors or shards that may be broadcast, a few numbers each
 BROADCAST = 50_000_000  # bytes of ranges that may be broadcast
-SHARD = 50_000  # passages an automaton holds, about 100 MB
+SHARD = 5_000  # passages an automaton holds; it looks for a word among all their first words, so small ones are quicker
+MARKED = 1 << 27  # bits that say which anchors may recur, 16 MB, sent to every task
 SHARE = 2_000_000  # runs of text that one task looks through with an automaton
 
 
@@ -76,6 +77,27 @@ def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              [*ID, "anchor", "first", "last", "content"])
 
 
+def marked(anchors: DataFrame) -> np.ndarray:
+    """``MARKED`` bits, set where the last bits of one of the anchors point."""
+    at = F.pmod("anchor", F.lit(MARKED)) + 1
+    bits = np.zeros(MARKED // 8, np.uint8)
+    found = anchors.groupBy(F.bitmap_bucket_number(at)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)))
+    for bucket, part in found.collect():
+        bits[(bucket - 1) * len(part):bucket * len(part)] = np.frombuffer(part, np.uint8)
+    return bits
+
+
+def marked_stretches(bits: np.ndarray):
+    """Stretches whose anchor is marked: all that recur and few others, so that the rest needn't move."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in stretches(batches):
+            at = batch["anchor"].to_numpy() & (MARKED - 1)
+            yield batch.filter(pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)))
+
+    return keep
+
+
 def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hashes of the runs that start within a document's ranges."""
     for batch in batches:
@@ -234,13 +256,18 @@ def joined(texts: DataFrame, others: DataFrame, how: str) -> DataFrame:
 def passages(texts: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
     """Recurring stretches (anchor, first, last), and ranges of each text: ``ranges`` that hold them, and
     the first places of passages, as whole stretches (``alike``) and as runs (``runs``)."""
-    found = texts.mapInArrow(stretches, f"key {kind}, text_hash long, anchor long, first int, last int, content long")
+    columns = f"key {kind}, text_hash long, anchor long, first int, last int, content long"
+    found = texts.mapInArrow(stretches, columns)
     marks = stored(
         found.groupBy("anchor").agg(F.min(F.struct("key", "first", "last", "text_hash")).alias("place"), F.count("*").alias("times"),
                                     (F.min("content") == F.max("content")).alias("alike"))
         .filter("times > 1").drop("times"))
     known = marks.select("anchor", "alike")
-    recurring = stored(found.drop("content").join(F.broadcast(known) if known.count() <= SMALL else known, "anchor"))
+    if known.count() <= SMALL:
+        known = F.broadcast(known)
+    else:
+        found = texts.mapInArrow(marked_stretches(marked(known)), columns)
+    recurring = stored(found.drop("content").join(known, "anchor"))
     first_runs = (beside(texts, stored(joined_ranges(recurring.filter("not alike"))), "inner")
                   .mapInArrow(runs, f"key {kind}, text_hash long, start int, run long")
                   .groupBy("run").agg(F.min(F.struct("key", "start", "text_hash")).alias("place"), F.count("*").alias("times"))

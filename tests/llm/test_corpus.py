@@ -5,7 +5,9 @@ import os
 import random
 import re
 import string
+import sys
 import time
+import weakref
 from collections import Counter
 from types import SimpleNamespace
 
@@ -17,7 +19,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from triplake.llm import grades, neighbours, packing, passages, similar
-from triplake.llm.fertility import judge, measures
+from triplake.llm.fertility import gauge, judge, measures
 from triplake.llm.mixing import mix_sources, source_targets
 from triplake.llm.packing import encoded_words, pack_documents
 from triplake.llm.passages import without_repeats
@@ -422,6 +424,25 @@ def test_packing_keeps_no_more_words_than_told():
     assert len(words) == 0 and [words[word] for word in (b"one", b"two", b"three", b"four")] == first
 
 
+def test_packed_pieces_are_freed():
+    ids = np.arange(1000, dtype="<u4").tobytes()
+    held = sys.getrefcount(ids)
+    rows = packing.piece_rows([(5, 7, packing.Piece(1, 0, memoryview(ids), 1000))], pa.int64(), list("abcdefg"))
+    assert rows.to_pylist() == [dict(zip("abcdefg", (1, 0, 1000, ids, 1000, 5, 7)))]
+    del rows
+    assert sys.getrefcount(ids) == held
+
+
+def test_a_worker_remembers_its_latest_step_only():
+    with open(vocabulary("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    kept = weakref.ref(gauge(model))
+    assert gauge(model) is kept()
+    with open(vocabulary("word_bpe_49k.json"), encoding="utf-8") as file:
+        encoded_words(file.read(), 3)
+    assert kept() is None
+
+
 def test_simple_words_are_merged_directly_to_the_same_tokens(monkeypatch):
     path = vocabulary("word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:

@@ -18,9 +18,7 @@ Null and empty texts have no words and are rejected. Repeated rows are judged al
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from .words import Memo
+from .words import Memo, kept_by_worker
 
 FAR, JOINTLY = 8.0, 5.0
 LEAST_SPREAD = 0.02  # of what is usual, or of all tokens for byte fallback
@@ -69,13 +67,9 @@ class Gauge:
         pieces = SentencePieceProcessor(model_proto=model)
         self.is_byte = np.array([pieces.is_byte(i) for i in range(pieces.get_piece_size())])
         self.tokens = Memo(lambda word: np.array(pieces.encode(word.decode()), "<u4").tobytes(), limit=REMEMBERED)
-        self.numbers: defaultdict[bytes, int] = defaultdict()
-        self.numbers.default_factory = self.numbers.__len__
 
     def measure(self, text: bytes) -> tuple:
         self.tokens.trim()
-        if len(self.numbers) > self.tokens.limit:
-            self.numbers.clear()
         words = text.split()
         lines = [line for line in text.split(b"\n") if line and not line.isspace()]
         tokens = np.frombuffer(b"".join(map(self.tokens.__getitem__, words)), "<u4")
@@ -84,14 +78,14 @@ class Gauge:
             shares = np.unique(tokens.astype(np.uint16 if len(self.is_byte) <= 1 << 16 else np.uint32),
                                return_counts=True)[1] / len(tokens)
             byte_share, entropy = float(self.is_byte[tokens].mean()), float(-(shares * np.log2(shares)).sum())
-        numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        places = dict(zip(words, range(len(words))))
+        numbers = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
         return (len(words), len(text.translate(None, NOT_COUNTED)), len(text) - len(text.translate(None, SYMBOLS)),
                 len(lines) - len(set(lines)), words_in_repeats(numbers), len(tokens), byte_share, entropy)
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def gauge(model: bytes) -> Gauge:
-    """Kept between the tasks of one worker process."""
     return Gauge(model)
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from .token_counts import byte_symbols
-from .words import Memo, small_batches
+from .words import Memo, kept_by_worker, small_batches
 
 WIDTH = 4  # bytes of a token id
 #: Latin letters, then ASCII marks. Composed letters only, so that normal forms and lower case are plain.
@@ -66,7 +66,7 @@ def cuts_simply(spec: dict) -> bool:
             and not any(SIMPLE.fullmatch("a" + token["content"]) for token in spec.get("added_tokens", ())))
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def encoded_words(vocabulary: str, remembered: int) -> Memo:
     """Token ids of UTF-8 words as little-endian unsigned 32-bit bytes, about ``remembered`` of them kept.
 
@@ -125,6 +125,14 @@ def lengths(tokens: int, capacity: int, last: bool) -> list[int]:
     return [capacity] * full + [1 << b for b in reversed(range(rest.bit_length())) if last and rest >> b & 1]
 
 
+def piece_rows(dealt: list[tuple[int, int, Piece]], key_type: pa.DataType, names: list[str]) -> pa.RecordBatch:
+    """A row for each (sequence, offset, piece)."""
+    # Ids go as bytes: Arrow never frees a memoryview that it made an array from.
+    rows = [(p.key, p.start, p.length, bytes(p.ids), p.doc_tokens, to, offset) for to, offset, p in dealt]
+    types = [key_type, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+
 def pack_documents(docs: DataFrame, vocabulary_path: str, end_id: int, capacity: int = 4096,
                    key: str = "doc_id", text: str = "text", window: int = 1 << 20,
                    remembered: int = 800_000) -> DataFrame:
@@ -152,13 +160,10 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, end_id: int, capacity:
         def packed(pieces: list[Piece], last: bool) -> Iterator[pa.RecordBatch]:
             nonlocal next_id
             sizes = lengths(sum(p.length for p in pieces), capacity, last)
-            rows = [(p.key, p.start, p.length, p.ids, p.doc_tokens, next_id + to, offset)
-                    for to, offset, p in balance(pieces, sizes)]
+            dealt = [(next_id + to, offset, piece) for to, offset, piece in balance(pieces, sizes)]
             next_id += len(sizes)
-            for i in range(0, len(rows), 4096):
-                columns = zip(*rows[i:i + 4096])
-                types = [key_type, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], schema.names)
+            for i in range(0, len(dealt), 4096):
+                yield piece_rows(dealt[i:i + 4096], key_type, schema.names)
 
         for batch in small_batches(batches):
             key_type = batch.schema.field(0).type

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from .storage import stored
-from .words import mixed, window_hashes, word_hashes
+from .words import forget, mixed, window_hashes, word_hashes
 
 SHINGLE = 5
 SKETCH_WORDS = 16  # 64-bit words of a bit sketch
@@ -92,6 +92,7 @@ def per_text(docs: DataFrame, rows_of, schema: str) -> DataFrame:
     """``rows_of(batch of texts)`` gives columns for each batch of the documents' key and binary text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 yield rows_of(batch.slice(start, 512))

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
@@ -22,7 +21,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .words import Memo
+from .words import Memo, kept_by_worker
 
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: The byte-level vocabularies' split pattern, with white space spelled out.
@@ -98,9 +97,8 @@ class MergeCounter:
         return total
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def counter(vocabulary: str) -> MergeCounter:
-    """Kept between the tasks of one worker process."""
     return MergeCounter(vocabulary)
 
 

@@ -6,7 +6,9 @@ cuts UTF-8 text in exactly these places, so Python code takes texts as binary co
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
+from functools import lru_cache, wraps
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +45,31 @@ class Memo(dict):
             self.clear()
 
 
+_latest: list[Callable] = []  # clears what this process remembers
+
+
+def forget() -> None:
+    """Free what this process remembers of earlier steps, which a worker would otherwise hold for good."""
+    while _latest:
+        _latest.pop()()
+        gc.collect()  # memories may refer to themselves
+
+
+def kept_by_worker(make: Callable) -> Callable:
+    """Keep what ``make`` gave last between the tasks of one worker process, until a step needs another memory."""
+    kept = lru_cache(maxsize=1)(make)
+
+    @wraps(make)
+    def latest(*args):
+        if kept.cache_clear not in _latest:
+            forget()
+            _latest.append(kept.cache_clear)
+        return kept(*args)
+
+    latest.cache_clear = kept.cache_clear
+    return latest
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``rows``, so few texts are Python objects at a time."""
     for batch in batches:
